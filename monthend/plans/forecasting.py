@@ -19,6 +19,7 @@ from monthend.operators import aggregates as agg
 from monthend.operators import holt_winters as hw
 from monthend.operators import series as S
 from monthend.operators.filters import SALES_DETAILS
+from monthend.plans.sqlparts import slash_day as _sd
 from monthend.sources import read_sales_records, read_table
 
 KEYS = S.SERIES_KEYS
@@ -399,3 +400,88 @@ def forecast_vs_upstream_projection(spark: SparkSession, folder: str, as_of: str
     j = fc.join(proj, ["date", "product", "management"], "full_outer")
     return j.select("date", "product", "management", "forecast", "projection",
                     (F.col("forecast") - F.col("projection")).alias("diff"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HIST = f"(SELECT {_sd('date_text')} AS date, qty, indicator, product, unit, management FROM series_history)"
+_GRID = " UNION ALL ".join(
+    f"SELECT '{i}' AS indicator, '{p}' AS product, '{u}' AS unit, '{m}' AS management"
+    for i in GRID["indicator"] for p in GRID["product"] for u in GRID["unit"] for m in GRID["management"]
+)
+_POINTS = f"""(
+  SELECT indicator, product, unit, management, date, sum(qty) AS qty FROM {_HIST}
+  WHERE date IS NOT NULL GROUP BY ALL
+)"""
+_DENSE = f"""(
+  SELECT s.indicator, s.product, s.unit, s.management, CAST(d.day AS DATE) AS date, coalesce(p.qty, 0) AS qty
+  FROM (SELECT indicator, product, unit, management, min(date) AS lo, max(date) AS hi FROM {_POINTS} GROUP BY ALL) AS s,
+       LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 DAY)) AS day) AS d
+  LEFT JOIN {_POINTS} AS p
+    ON p.indicator = s.indicator AND p.product = s.product AND p.unit = s.unit
+   AND p.management IS NOT DISTINCT FROM s.management AND p.date = CAST(d.day AS DATE)
+)"""
+
+HISTORY_SINCE_SQL = f"SELECT * FROM {_HIST} WHERE date >= DATE '{HISTORY_START}'"
+
+TRAINING_HISTORY_SQL = f"""
+SELECT date, indicator, product, unit, management, sum(qty) AS qty FROM {_HIST}
+WHERE date >= DATE '{HISTORY_START}' GROUP BY ALL
+"""
+
+SLICE_SERIES_SQL = f"""
+SELECT date, coalesce(sum(qty), 0) AS qty FROM {_HIST} WHERE date IS NOT NULL AND indicator = 'VL' GROUP BY date
+"""
+
+SERIES_GRID_RESTRICT_SQL = f"""
+SELECT h.date, h.qty, h.indicator, h.product, h.unit, h.management FROM {_HIST} AS h
+WHERE (h.indicator, h.product, h.unit, h.management) IN (SELECT (indicator, product, unit, management) FROM ({_GRID}))
+"""
+
+SERIES_GRID_MISSING_SQL = f"""
+SELECT g.* FROM ({_GRID}) AS g WHERE NOT EXISTS (
+  SELECT 1 FROM {_HIST} AS h WHERE h.date >= DATE '{HISTORY_START}' AND h.indicator = g.indicator
+    AND h.product = g.product AND h.unit = g.unit AND h.management = g.management)
+"""
+
+STALE_SERIES_REPORT_SQL = f"""
+SELECT indicator, product, unit, management, last_date,
+       CAST(DATE '{reference_day_of(AS_OF)}' - last_date AS INTEGER) AS days_stale
+FROM (SELECT indicator, product, unit, management, max(date) AS last_date FROM {_HIST}
+      WHERE date >= DATE '{HISTORY_START}' AND date <= DATE '{reference_day_of(AS_OF)}' GROUP BY ALL)
+WHERE last_date < DATE '{reference_day_of(AS_OF)}'
+"""
+
+SERIES_HEAD_TAIL_SQL = f"""
+SELECT indicator, product, unit, management, 'head' AS "end", date, qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date) AS r FROM {_POINTS}
+) WHERE r <= 5
+UNION ALL
+SELECT indicator, product, unit, management, 'tail' AS "end", date, qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date DESC) AS r FROM {_POINTS}
+) WHERE r <= 5
+"""
+
+DENSIFY_DAILY_SQL = f"SELECT * FROM {_DENSE}"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT *, CASE WHEN date < DATE '{CUTOFF}' THEN 'train' ELSE 'test' END AS part FROM {_DENSE}
+"""
+
+DECOMPOSE_WEEKLY_SQL = f"""
+WITH d AS (
+  SELECT *, row_number() OVER w - 1 AS t, count(*) OVER (PARTITION BY indicator, product, unit, management) AS n,
+         avg(qty) OVER (w ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS ma
+  FROM {_DENSE} WINDOW w AS (PARTITION BY indicator, product, unit, management ORDER BY date)
+), tr AS (
+  SELECT *, CASE WHEN t >= 3 AND t < n - 3 THEN ma END AS trend, t % 7 AS phase FROM d WHERE n >= 14
+), pm AS (
+  SELECT indicator, product, unit, management, phase, avg(qty - trend) AS m FROM tr GROUP BY ALL
+), sh AS (
+  SELECT *, m - avg(m) OVER (PARTITION BY indicator, product, unit, management) AS seasonal FROM pm
+)
+SELECT tr.indicator, tr.product, tr.unit, tr.management, tr.date, tr.qty AS observed, tr.trend, sh.seasonal,
+       tr.qty - tr.trend - sh.seasonal AS residual
+FROM tr JOIN sh ON tr.indicator = sh.indicator AND tr.product = sh.product AND tr.unit = sh.unit
+ AND tr.management IS NOT DISTINCT FROM sh.management AND tr.phase = sh.phase
+"""

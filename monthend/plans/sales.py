@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthend.functions import code, format_si as si_label, format_thousands as thousands_label, parse_day
 from monthend.operators import aggregates as agg
 from monthend.operators import enrich, filters, quality
+from monthend.plans.sqlparts import SALES_DETAILS as _DET, code as _c, day as _day, enriched as _enriched, week as _week
 from monthend.sources import read_sales_records, read_table
 
 # Month of the daily actuals and the deflator's base month when none is given.
@@ -202,3 +203,209 @@ def dashboard_feed(spark: SparkSession, folder: str, month: str = DASHBOARD_MONT
     return per_product.withColumn("day_total", F.sum("qty").over(day)).withColumn(
         "label", thousands_label("day_total")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+DAILY_ACTUALS_SQL = f"""
+SELECT {_day('date_text')} AS date, {_c('indicator')} AS indicator, {_c('product')} AS product,
+       {_c('unit')} AS unit, management, sum(qty) AS qty
+FROM {_enriched(f"(SELECT * FROM sales_records WHERE month = '{BASE_MONTH}' AND {_c('indicator')} = 'VL' AND {_c('detail')} IN {_DET})")}
+GROUP BY ALL
+"""
+
+DEFLATOR_SQL = f"""
+SELECT product, unit, management, week, qty_vl, qty_vll,
+       CASE WHEN qty_vl = 0 THEN NULL ELSE qty_vll / qty_vl - 1 END AS pct
+FROM (
+  SELECT {_c('product')} AS product, {_c('unit')} AS unit, management, {_week(_day('date_text'))} AS week,
+         coalesce(sum(CASE WHEN {_c('indicator')} = 'VL' THEN qty END), 0) AS qty_vl,
+         coalesce(sum(CASE WHEN {_c('indicator')} = 'VLL' THEN qty END), 0) AS qty_vll
+  FROM {_enriched(f"(SELECT * FROM sales_records WHERE month IN ('{BASE_MONTH}') AND {_c('indicator')} IN ('VL', 'VLL') AND {_c('detail')} IN {_DET})")}
+  GROUP BY ALL
+)
+"""
+
+INDICATOR_SUMS_SQL = f"""
+SELECT {_c('product')} AS product, {_c('unit')} AS unit, {_c('territory')} AS territory,
+       coalesce(sum(CASE WHEN {_c('indicator')} = 'VL' THEN qty END), 0) AS qty_a,
+       coalesce(sum(CASE WHEN {_c('indicator')} = 'VLL' THEN qty END), 0) AS qty_b
+FROM sales_records WHERE {_c('indicator')} IN ('VL', 'VLL')
+GROUP BY ALL
+"""
+
+STUDY_EXTRACT_SQL = f"""
+SELECT {_day('date_text')} AS date, {_c('product')} AS product, {_c('indicator')} AS indicator, {_c('unit')} AS unit,
+       {_c('territory')} AS territory, rtrim(city) AS city, {_c('channel')} AS channel, sum(qty) AS qty
+FROM sales_records WHERE month >= '202301' AND month <= '202308' AND {_c('detail')} IN {_DET}
+GROUP BY ALL
+"""
+
+MONTH_EXTRACT_SQL = f"""
+SELECT kind_code, product, indicator, detail, date_text, speed, month, unit, segmentation, cell_class, sum(qty) AS qty
+FROM sales_records WHERE month = '{DASHBOARD_MONTH}'
+GROUP BY ALL
+"""
+
+DAILY_BY_PRODUCT_SQL = f"""
+SELECT indicator, date, product, coalesce(sum(qty), 0) AS qty FROM (
+  SELECT {_c('indicator')} AS indicator, {_day('date_text')} AS date, {_c('product')} AS product, qty
+  FROM sales_records WHERE {_c('indicator')} IN ('VL', 'VLL', 'GROSS')
+) WHERE date IS NOT NULL AND product IS NOT NULL
+GROUP BY ALL
+"""
+
+DAILY_TOTAL_SQL = f"""
+SELECT indicator, date, coalesce(sum(qty), 0) AS qty, count(*) AS rows FROM (
+  SELECT {_c('indicator')} AS indicator, {_day('date_text')} AS date, qty FROM sales_records
+) WHERE date IS NOT NULL
+GROUP BY ALL
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT indicator, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS days, avg(qty) AS mean_qty FROM (
+  {DAILY_TOTAL_SQL}
+) GROUP BY ALL
+"""
+
+PARSE_DAY_FIRST_DATES_SQL = f"""
+SELECT date_text, {_day('date_text')} AS date FROM (SELECT DISTINCT date_text FROM sales_records WHERE date_text IS NOT NULL)
+"""
+
+_DAYS = f"(SELECT DISTINCT {_day('date_text')} AS date FROM sales_records WHERE {_day('date_text')} IS NOT NULL)"
+
+RUN_CALENDAR_SQL = f"""
+SELECT date AS as_of, CAST(date - 1 AS DATE) AS reference_day, last_day(CAST(date - 1 AS DATE)) AS month_end,
+       CAST(last_day(CAST(date - 1 AS DATE)) - CAST(date - 1 AS DATE) AS INTEGER) AS days_left,
+       strftime(date, '%Y%m') AS month_key, strftime(date - INTERVAL 1 MONTH, '%Y%m') AS prev_month_key,
+       strftime(date, '%Y%m%d') AS run_key
+FROM {_DAYS}
+"""
+
+DATE_KEYS_SQL = f"""
+SELECT date, strftime(date, '%Y%m%d') AS ymd, strftime(date, '%Y%m') AS ym, strftime(date, '%Y-%m-%d') AS iso,
+       strftime(date, '%d/%m/%Y') AS dmy
+FROM {_DAYS}
+"""
+
+WEEK_BUCKET_TOTALS_SQL = f"""
+SELECT month, {_week(_day('date_text'))} AS week, {_c('indicator')} AS indicator,
+       coalesce(sum(qty), 0) AS qty, count(*) AS rows
+FROM sales_records GROUP BY ALL
+"""
+
+FORMAT_THOUSANDS_SQL = f"""
+SELECT indicator, date, qty,
+       replace(format('{{:,.0f}}', CASE WHEN round_even(qty, 0) = 0 THEN 0.0 ELSE round_even(qty, 0) END), ',', '.') AS text
+FROM ({DAILY_TOTAL_SQL})
+"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT month, {_c('indicator')} AS indicator, {_c('product')} AS product, coalesce(sum(qty), 0) AS qty
+  FROM sales_records WHERE month IS NOT NULL GROUP BY ALL
+)
+SELECT a.month, a.indicator, a.product, a.qty, b.qty AS prev_qty,
+       CASE WHEN b.qty IS NULL OR b.qty = 0 THEN NULL ELSE a.qty / b.qty - 1 END AS change
+FROM m AS a LEFT JOIN m AS b
+  ON b.month = strftime(strptime(a.month, '%Y%m') - INTERVAL 1 MONTH, '%Y%m')
+ AND a.indicator = b.indicator AND a.product IS NOT DISTINCT FROM b.product
+"""
+
+LATE_ROWS_REPORT_SQL = f"""
+SELECT sale_month, count(*) AS rows, count(*) FILTER (WHERE delay > 1) AS late_rows,
+       (count(*) FILTER (WHERE delay > 1)) / count(*) AS late_share, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (
+  SELECT strftime(d, '%Y%m') AS sale_month, CAST(loaded_at AS DATE) - d AS delay
+  FROM (SELECT {_day('date_text')} AS d, loaded_at FROM sales_records) WHERE d IS NOT NULL
+) GROUP BY ALL
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = """
+SELECT record_id, count(*) AS copies, any_value(qty) AS qty FROM sales_records GROUP BY record_id HAVING count(*) > 1
+"""
+
+UNMATCHED_LOOKUP_KEYS_SQL = f"""
+SELECT 'channel' AS lookup, {_c('channel')} AS value, count(*) AS rows, coalesce(sum(qty), 0) AS qty
+FROM sales_records
+WHERE channel IS NOT NULL AND {_c('channel')} NOT IN (SELECT {_c('raw_channel')} FROM channel_map WHERE raw_channel IS NOT NULL)
+GROUP BY ALL
+UNION ALL
+SELECT 'territory' AS lookup, {_c('territory')} AS value, count(*) AS rows, coalesce(sum(qty), 0) AS qty
+FROM sales_records
+WHERE territory IS NOT NULL AND {_c('territory')} NOT IN (SELECT {_c('territory')} FROM region_map WHERE territory IS NOT NULL)
+GROUP BY ALL
+"""
+
+SCOPE_SALES_SQL = f"""
+SELECT record_id, date_text, month, qty, indicator, detail, product, unit, territory, city, channel, loaded_at
+FROM sales_records
+WHERE month >= '202301' AND month <= '202312' AND {_c('detail')} IN {_DET} AND {_c('indicator')} IN ('VL')
+"""
+
+ENRICH_MANAGEMENT_SQL = f"""
+SELECT record_id, channel, territory, management_type, final_channel, region_code, management
+FROM {_enriched("(SELECT record_id, channel, territory FROM sales_records)")}
+"""
+
+CHANNEL_LOOKUP_JOIN_SQL = f"""
+SELECT f.record_id, f.channel, {_c('c.management_type')} AS management_type, {_c('c.final_channel')} AS final_channel
+FROM sales_records AS f LEFT JOIN channel_map AS c ON {_c('f.channel')} = {_c('c.raw_channel')}
+"""
+
+REGION_LOOKUP_JOIN_SQL = f"""
+SELECT f.record_id, f.territory, {_c('r.region_code')} AS region_code
+FROM sales_records AS f LEFT JOIN region_map AS r ON {_c('f.territory')} = {_c('r.territory')}
+"""
+
+NET_TO_GROSS_DAILY_RATIO_SQL = f"""
+SELECT date, product, qty_vl, qty_vll, CASE WHEN qty_vl = 0 THEN NULL ELSE qty_vll / qty_vl END AS ratio FROM (
+  SELECT date, product,
+         coalesce(sum(CASE WHEN ind = 'VL' THEN qty END), 0) AS qty_vl,
+         coalesce(sum(CASE WHEN ind = 'VLL' THEN qty END), 0) AS qty_vll
+  FROM (
+    SELECT {_day('date_text')} AS date, {_c('product')} AS product, {_c('indicator')} AS ind, qty FROM sales_records
+    WHERE {_c('detail')} IN {_DET} AND {_c('indicator')} IN ('VL', 'VLL')
+  ) WHERE date IS NOT NULL AND product IS NOT NULL
+  GROUP BY ALL
+)
+"""
+
+TOP_CITIES_BY_QTY_SQL = f"""
+SELECT territory, CAST(rank AS INTEGER) AS rank, city, qty FROM (
+  SELECT territory, city, qty,
+         row_number() OVER (PARTITION BY territory ORDER BY qty DESC NULLS LAST, city ASC) AS rank
+  FROM (
+    SELECT {_c('territory')} AS territory, upper(rtrim(city)) AS city, sum(qty) AS qty
+    FROM sales_records WHERE {_c('indicator')} = 'VL' AND territory IS NOT NULL AND city IS NOT NULL
+    GROUP BY ALL
+  )
+) WHERE rank <= 5
+"""
+
+SALES_RECORDS_QUARANTINE_SQL = f"""
+SELECT record_id, date_text, month, qty, indicator, reason FROM (
+  SELECT *, CASE
+      WHEN d IS NULL THEN 'bad_date'
+      WHEN month IS NULL OR NOT (month = strftime(d, '%Y%m') OR month = strftime(d + INTERVAL 1 MONTH, '%Y%m')) THEN 'bad_month'
+      WHEN qty IS NULL THEN 'null_qty'
+      WHEN upper(trim(indicator)) NOT IN ('VL', 'VLL', 'GROSS') OR indicator IS NULL THEN 'bad_indicator'
+    END AS reason
+  FROM (SELECT *, {_day('date_text')} AS d FROM sales_records)
+) WHERE reason IS NOT NULL
+"""
+
+DASHBOARD_FEED_SQL = f"""
+SELECT indicator, date, product, qty, day_total,
+       replace(format('{{:,.0f}}', CASE WHEN round_even(day_total, 0) = 0 THEN 0.0 ELSE round_even(day_total, 0) END), ',', '.') AS label
+FROM (
+  SELECT indicator, date, product, qty, sum(qty) OVER (PARTITION BY indicator, date) AS day_total FROM (
+    SELECT indicator, date, product, coalesce(sum(qty), 0) AS qty FROM (
+      SELECT {_c('indicator')} AS indicator, {_day('date_text')} AS date, {_c('product')} AS product, qty
+      FROM sales_records WHERE month = '{DASHBOARD_MONTH}' AND {_c('indicator')} IN ('VL', 'VLL', 'GROSS')
+    ) WHERE date IS NOT NULL AND product IS NOT NULL
+    GROUP BY ALL
+  )
+)
+"""

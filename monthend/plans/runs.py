@@ -28,6 +28,7 @@ from monthend.sources import (
     read_sales_records,
     read_table,
     refresh_table,
+    read_written,
     replace_partitions,
     snapshot,
     stamp_load,
@@ -83,7 +84,7 @@ def month_to_date_actuals_refresh(
     month = as_date(as_of).strftime("%Y%m")
     rows = month_to_date_rows(spark, folder, as_of).withColumn("month", F.lit(month))
     replace_partitions(rows, f"{root}/staging", ["month"])
-    staged = spark.read.parquet(f"{root}/staging").filter(F.col("month") == month).drop("month")
+    staged = read_written(spark, f"{root}/staging", rows.schema).filter(F.col("month") == month).drop("month")
     export_csv(staged, f"{root}/export", f"tendencia_{_key(as_of)}", ["date", "indicator", "product", "unit", "management"])
     return staged.select(*STAGING_COLUMNS)
 
@@ -116,7 +117,7 @@ def combine_to_staging(
     month = as_date(as_of).strftime("%Y%m")
     combined = FC.combine_actuals_forecasts(spark, folder, as_of).withColumn("month", F.lit(month))
     replace_partitions(combined, f"{root}/staging", ["month"])
-    return spark.read.parquet(f"{root}/staging").filter(F.col("month") == month).drop("month")
+    return read_written(spark, f"{root}/staging", combined.schema).filter(F.col("month") == month).drop("month")
 
 
 def projection_tables(spark: SparkSession, folder: str, month: str) -> dict[str, DataFrame]:
@@ -174,9 +175,10 @@ def daily_projection_run(
     )
     staged = combined.join(net.dropDuplicates(["date", "product", "unit", "management"]),
                            ["date", "product", "unit", "management"], "left")
-    replace_partitions(staged.withColumn("month", F.lit(month)), f"{root}/staging", ["month"])
+    staged = staged.withColumn("month", F.lit(month))
+    replace_partitions(staged, f"{root}/staging", ["month"])
     write_report(projection_tables(spark, folder, month), f"{root}/reports", as_date(as_of))
-    return spark.read.parquet(f"{root}/staging").filter(F.col("month") == month).drop("month")
+    return read_written(spark, f"{root}/staging", staged.schema).filter(F.col("month") == month).drop("month")
 
 
 def model_study(
@@ -282,7 +284,7 @@ def actuals_history_upsert(
     cm, rm = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")
     rows = agg.daily_actuals(fact.filter(F.col("month").isNotNull()), cm, rm, None, with_month=True)
     upsert_month_actuals(rows, f"{root}/actuals")
-    return spark.read.parquet(f"{root}/actuals").select(
+    return read_written(spark, f"{root}/actuals", rows.schema).select(
         "month", "date", "indicator", "product", "unit", "management", "qty"
     )
 
@@ -297,4 +299,4 @@ def sales_records_ingest(spark: SparkSession, folder: str, out: str | None = Non
     checked.filter(F.col("reason").isNotNull()).select(
         "record_id", "date_text", "month", "qty", "indicator", "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/clean").select(*quality.CLEAN_COLUMNS)
+    return read_written(spark, f"{root}/clean", clean.schema).select(*quality.CLEAN_COLUMNS)

@@ -17,6 +17,7 @@ from monthend.sources.sinks import (
     stamp_load,
     append_changes,
     read_latest,
+    read_written,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "stamp_load",
     "append_changes",
     "read_latest",
+    "read_written",
 ]

@@ -77,6 +77,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table this library wrote, with its schema declared.
+
+    Partition values are text in folder names; declaring the schema keeps a
+    ``month`` such as ``202401`` a string instead of an inferred integer.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
     """Append rows to a table by column name (never by position)."""
     df.select(*columns).write.mode("append").parquet(path)
@@ -115,6 +124,7 @@ def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current state of a merge-on-read table: the newest row of every key."""
     log = spark.read.parquet(path)
+    log = log.withColumn("batch_id", F.col("batch_id").cast("long"))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

@@ -26,8 +26,13 @@ from monthend.operators import quality
 from monthend.operators.enrich import with_management
 from monthend.operators.filters import SALES_DETAILS, scope
 from monthend.session import run_dir
-from monthend.sources import SALES_RECORDS_SCHEMA, append_changes, read_latest, read_table, replace_partitions
+from monthend.sources import SALES_RECORDS_SCHEMA, append_changes, read_latest, read_table, read_written, replace_partitions
 
+# Layout of the clean table written by the validated ingest.
+CLEAN_SCHEMA = (
+    "record_id bigint, date date, qty double, indicator string, detail string, product string, unit string, "
+    "territory string, city string, channel string, loaded_at timestamp_ntz, month string"
+)
 ACTUAL_KEYS = ["month", "date", "indicator", "product", "unit", "management"]
 TOTAL_KEYS = ["indicator", "date"]
 # Days after a sale day's end until the day closes.
@@ -42,11 +47,12 @@ def read_sales_stream(spark: SparkSession, path: str, files_per_trigger: int = 1
     return reader.parquet(path)
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path).schema
     except AnalysisException:
         return None
+    return read_written(spark, path, schema)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -71,7 +77,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
         )
         replace_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_path, ["batch_id"])
         clean = quality.clean_rows(checked).dropDuplicates(["record_id"])
-        existing = _table_or_none(spark, clean_path)
+        existing = _table_or_none(spark, clean_path, clean.schema)
         if existing is not None:
             clean = clean.join(existing.select("month", "record_id"), ["month", "record_id"], "left_anti")
         clean.write.mode("append").partitionBy("month").parquet(clean_path)
@@ -90,7 +96,7 @@ def stream_validated_ingest(spark: SparkSession, folder: str, out: str | None =
     """Stream the fact through validated ingest; returns the clean table."""
     root = out or run_dir(spark, "stream_validated_ingest")
     run_validated_ingest(read_sales_stream(spark, folder, glob="sales_records.parquet"), root)
-    return spark.read.parquet(f"{root}/clean").select(*quality.CLEAN_COLUMNS)
+    return read_written(spark, f"{root}/clean", CLEAN_SCHEMA).select(*quality.CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- month-to-date actuals

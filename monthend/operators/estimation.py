@@ -74,33 +74,31 @@ def _sse(y: np.ndarray, params: np.ndarray, m: int) -> np.ndarray:
     return _solve(_responses(y, params, m))[1]
 
 
-_STEPS = np.array([(da, db, dg) for da in (-1, 0, 1) for db in (-1, 0, 1) for dg in (-1, 0, 1) if (da, db, dg) != (0, 0, 0)], dtype=float)
+def _zoom(best: np.ndarray, step: float) -> np.ndarray:
+    offs = np.arange(-2, 3) * step
+    grid = np.stack(np.meshgrid(offs, offs, offs, indexing="ij"), axis=-1).reshape(-1, 3)
+    return np.unique(_project(np.concatenate([best[None, :] + grid for best in best], axis=0)), axis=0)
 
 
-def estimate(y: np.ndarray, m: int = PERIOD, starts: int = 2, min_step: float = 1e-3, max_moves: int = 12) -> dict:
-    """Parameters and initial states minimising the squared one-step error."""
+def estimate(y: np.ndarray, m: int = PERIOD, starts: int = 2, zooms: int = 4) -> dict:
+    """Parameters and initial states minimising the squared one-step error.
+
+    A grid of step 0.1 that includes the bounds, then ``zooms`` rounds of a
+    5 x 5 x 5 grid around the best ``starts`` points, each four times finer.
+    Every round contains the previous best, so the error never grows.
+    """
     y = np.asarray(y, dtype=float)
-    grid = np.array(
+    cands = np.array(
         [(i / 10, j / 10, k / 10) for i in range(11) for j in range(i + 1) for k in range(11 - i)]
     )
-    sse = _sse(y, grid, m)
-    order = np.argsort(sse, kind="stable")[:starts]
-    points = grid[order].copy()
-    best = sse[order].copy()
-    step = 0.05
-    while step >= min_step:
-        for _ in range(max_moves):
-            cands = _project((points[:, None, :] + step * _STEPS[None, :, :]).reshape(-1, 3))
-            cs = _sse(y, cands, m).reshape(len(points), -1)
-            j = np.argmin(cs, axis=1)
-            gain = cs[np.arange(len(points)), j] < best - 1e-12 * np.maximum(1.0, best)
-            if not gain.any():
-                break
-            points[gain] = cands.reshape(len(points), -1, 3)[gain, j[gain]]
-            best[gain] = cs[gain, j[gain]]
-        step /= 2
-    w = int(np.argmin(best))
-    params = points[w:w + 1]
+    step = 0.1
+    for _ in range(zooms + 1):
+        sse = _sse(y, cands, m)
+        order = np.argsort(sse, kind="stable")[:starts]
+        best = cands[order]
+        step /= 4
+        cands = _zoom(best, step)
+    params = best[:1]
     E = _responses(y, params, m)[0]
     x, *_ = np.linalg.lstsq(E[:, 1:], -E[:, 0], rcond=None)
     seasons = np.append(x[2:], -x[2:].sum())
@@ -131,3 +129,63 @@ def estimate_frame(pdf: pd.DataFrame, m: int = PERIOD) -> pd.DataFrame:
     for k, v in cols.items():
         out[k] = pd.Series(v, index=pdf.index, dtype=object if k in ("status", "s0") else float)
     return out
+
+
+def fold_many(ys: list, a: float, c: float, g: float, m: int = PERIOD, horizon: int = 0) -> dict:
+    """Given-parameter recurrence with the simple start for many series at once.
+
+    The series of one batch are laid side by side (each from its own first
+    day) and every time step updates all of them with one vector operation;
+    a series stops updating after its last value.  The arithmetic is the
+    same, in the same order, as the Spark fold, so results agree bit for bit.
+    Series under two cycles get NaN results.
+    """
+    n = np.array([len(y) for y in ys], dtype=np.int64)
+    B = len(ys)
+    L = int(n.max()) if B else 0
+    Y = np.zeros((B, max(L, 2 * m)))
+    for i, y in enumerate(ys):
+        Y[i, : n[i]] = y
+    level = Y[:, :m].sum(axis=1) / m
+    trend = (Y[:, m:2 * m].sum(axis=1) / m - level) / m
+    seas = Y[:, :m] - level[:, None]
+    sse = np.zeros(B)
+    for t in range(L):
+        active = t < n
+        p = t % m
+        y = Y[:, t]
+        sp = seas[:, p]
+        err = y - level - trend - sp
+        new_level = a * (y - sp) + (1.0 - a) * (level + trend)
+        new_trend = c * (new_level - level) + (1.0 - c) * trend
+        new_sp = g * (y - level - trend) + (1.0 - g) * sp
+        sse = np.where(active, sse + err * err, sse)
+        seas[:, p] = np.where(active, new_sp, sp)
+        level = np.where(active, new_level, level)
+        trend = np.where(active, new_trend, trend)
+    rows = np.arange(B)[:, None]
+    ahead = seas[rows, (n[:, None] - 1 + np.arange(1, m + 1)[None, :]) % m]
+    ks = np.arange(1, horizon + 1)[None, :]
+    fc = level[:, None] + ks * trend[:, None] + seas[rows, (n[:, None] - 1 + ks) % m] if horizon > 0 else np.zeros((B, 0))
+    short = n < 2 * m
+    for arr in (level, trend, sse):
+        arr[short] = np.nan
+    return {"n": n, "level": level, "trend": trend, "sse": sse, "season": ahead, "forecast": fc, "short": short}
+
+
+def fold_frame(pdf: pd.DataFrame, a: float, c: float, g: float, m: int = PERIOD, horizon: int = 0) -> pd.DataFrame:
+    """``mapInPandas`` body for :func:`fold_many`: adds status, level, trend, season, sse, forecast."""
+    out = pdf.copy()
+    if len(pdf) == 0:
+        for col in ("status", "level", "trend", "season", "sse", "forecast"):
+            out[col] = pd.Series([], dtype=object)
+        return out
+    r = fold_many(list(pdf["ys"]), a, c, g, m, horizon)
+    short = r["short"]
+    out["status"] = np.where(short, "too_short", "ok")
+    out["level"] = np.where(short, None, r["level"])
+    out["trend"] = np.where(short, None, r["trend"])
+    out["sse"] = np.where(short, None, r["sse"])
+    out["season"] = [None if s else list(v) for s, v in zip(short, r["season"])]
+    out["forecast"] = [None if s else list(v) for s, v in zip(short, r["forecast"])]
+    return out

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthend.operators.series import array_sum
+from monthend.operators.series import array_sum, spread
 
 PERIOD = 7
 # Grid of the search: a, c, g in tenths from 0.1 to 0.9 with c <= a and g <= 1 - a.
@@ -163,7 +163,9 @@ def fit_grid(arrays: DataFrame, keys: list[str], m: int = PERIOD) -> DataFrame:
         )
 
     short = _too_short(F.col("n"), m)
-    out = with_simple_start(arrays, m).withColumn("_best", F.when(~short, F.array_min(F.transform(grid, score))))
+    out = with_simple_start(spread(arrays, keys), m).withColumn(
+        "_best", F.when(~short, F.array_min(F.transform(grid, score)))
+    )
     return out.select(
         *keys, "first", "n", "ys", _status(short),
         F.col("_best.a").alias("alpha"), F.col("_best.c").alias("beta"), F.col("_best.g").alias("gamma"),
@@ -182,12 +184,12 @@ def refold(params: DataFrame, m: int = PERIOD, horizon: Column | int | None = No
     return out.withColumn("sse", F.col("_state.sse"))
 
 
-def fit_estimated(arrays: DataFrame, keys: list[str], m: int = PERIOD, partitions: int | None = None,
+def fit_estimated(arrays: DataFrame, keys: list[str], m: int = PERIOD,
                   horizon: Column | int | None = None) -> DataFrame:
     """Estimate parameters and initial states per series, then refold in Spark.
 
     The estimation is CPU-bound per series, so the (small) series rows are
-    spread over ``partitions`` tasks by key before ``mapInPandas``; the
+    spread over the cores by key before ``mapInPandas``; the
     reported ``sse`` and forecasts come from the same fold as the other fits.
     """
     from pyspark import cloudpickle
@@ -197,8 +199,6 @@ def fit_estimated(arrays: DataFrame, keys: list[str], m: int = PERIOD, partition
 
     # Ship the estimator's code with the task so executors need no install.
     cloudpickle.register_pickle_by_value(estimation)
-    spark = arrays.sparkSession
-    parts = partitions or max(2 * spark.sparkContext.defaultParallelism, 1)
     base = arrays.select(*keys, "first", "n", "ys")
     schema = T.StructType(
         list(base.schema.fields)
@@ -218,5 +218,46 @@ def fit_estimated(arrays: DataFrame, keys: list[str], m: int = PERIOD, partition
         for pdf in batches:
             yield estimate_frame(pdf, m)
 
-    est = base.repartition(parts, *keys).mapInPandas(run, schema)
+    est = spread(base, keys).mapInPandas(run, schema)
     return refold(est, m, horizon)
+
+
+def fit_given_batched(arrays: DataFrame, keys: list[str], a=0.5, c=0.1, g=0.2, m: int = PERIOD,
+                      horizon: int = 0) -> DataFrame:
+    """:func:`fit_given` for many series: one vectorised recurrence per Arrow batch.
+
+    Same results as the fold (same arithmetic in the same order), for jobs
+    with thousands of series where the per-step interpreted lambdas of the
+    fold dominate.  Output has the same columns, ``_state.forecast`` included.
+    """
+    from pyspark import cloudpickle
+    from pyspark.sql import types as T
+
+    from monthend.operators import estimation
+
+    cloudpickle.register_pickle_by_value(estimation)
+    base = arrays.select(*keys, "first", "n", "ys")
+    dbl = T.DoubleType()
+    schema = T.StructType(
+        list(base.schema.fields)
+        + [
+            T.StructField("status", T.StringType()),
+            T.StructField("level", dbl),
+            T.StructField("trend", dbl),
+            T.StructField("season", T.ArrayType(dbl)),
+            T.StructField("sse", dbl),
+            T.StructField("forecast", T.ArrayType(dbl)),
+        ]
+    )
+    fold_frame = estimation.fold_frame
+    a, c, g, h = float(a), float(c), float(g), int(horizon)
+
+    def run(batches):
+        for pdf in batches:
+            yield fold_frame(pdf, a, c, g, m, h)
+
+    out = base.mapInPandas(run, schema)
+    return out.withColumn("_state", F.when(F.col("status") == "ok", F.struct(
+        F.col("level").alias("l"), F.col("trend").alias("b"), F.col("sse").alias("sse"),
+        F.col("n").alias("t"), F.col("season").alias("season"), F.col("forecast").alias("forecast"),
+    ))).drop("forecast")

@@ -63,6 +63,16 @@ def series_arrays(points: DataFrame, keys: Sequence[str], end: dt.date | str | N
     return grouped.select(*keys, "first", "n", ys.alias("ys"))
 
 
+def spread(arrays: DataFrame, keys: Sequence[str], per_core: int = 2) -> DataFrame:
+    """Hash-partition series rows over ``per_core`` tasks per core.
+
+    Series rows are few and small, so adaptive execution would pack them into
+    one task; the CPU-heavy fits that follow need them spread out instead.
+    """
+    n = max(arrays.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    return arrays.repartition(n, *keys)
+
+
 def at(arr: Column, i: Column) -> Column:
     """0-based element access."""
     return F.element_at(arr, i + 1)

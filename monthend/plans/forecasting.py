@@ -238,7 +238,7 @@ def city_series_month_end_forecast(spark: SparkSession, folder: str, as_of: str
         .filter(F.col("date") <= F.lit(r))
     )
     arrays = S.series_arrays(S.daily_points(pts, keys), keys, r)
-    fit = hw.fit_given(arrays, keys, a, c, g, horizon=month_end_horizon(as_of))
+    fit = hw.fit_given_batched(arrays, keys, a, c, g, horizon=month_end_horizon(as_of))
     return hw.forecast_rows(fit, keys).drop("step")
 
 

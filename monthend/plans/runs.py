@@ -132,9 +132,11 @@ def projection_tables(spark: SparkSession, folder: str, month: str) -> dict[str,
     }
 
 
-def _report_index(spark: SparkSession, paths: dict[str, str], run_date) -> DataFrame:
+def _report_index(spark: SparkSession, tables: dict[str, DataFrame], paths: dict[str, str], run_date) -> DataFrame:
+    """Row count of every published report table for the run date, read back."""
     parts = [
-        spark.read.parquet(p).filter(F.col("run_date") == F.lit(as_date(run_date)))
+        read_written(spark, p, tables[name].schema.add("run_date", "date"))
+        .filter(F.col("run_date") == F.lit(as_date(run_date)))
         .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         for name, p in paths.items()
     ]
@@ -150,8 +152,9 @@ def projection_report(
 ) -> DataFrame:
     """Publish the four projection report tables for the run date; returns their row counts."""
     root = _out(spark, out, "projection_report")
-    paths = write_report(projection_tables(spark, folder, month), root, as_date(run_date))
-    return _report_index(spark, paths, run_date)
+    tables = projection_tables(spark, folder, month)
+    paths = write_report(tables, root, as_date(run_date))
+    return _report_index(spark, tables, paths, run_date)
 
 
 def daily_projection_run(
@@ -223,11 +226,9 @@ def gross_statement(
     from monthend.sources import parse_gross_lines
 
     rows = parse_gross_lines(lines)
-    paths = write_report(
-        {"installation": gross.installation_table(rows), "migration": gross.migration_table(rows)},
-        f"{root}/reports", as_date(run_date),
-    )
-    return _report_index(spark, paths, run_date)
+    tables = {"installation": gross.installation_table(rows), "migration": gross.migration_table(rows)}
+    paths = write_report(tables, f"{root}/reports", as_date(run_date))
+    return _report_index(spark, tables, paths, run_date)
 
 
 def gross_extract_snapshot(
@@ -237,7 +238,8 @@ def gross_extract_snapshot(
     root = _out(spark, out, "gross_extract_snapshot")
     lines = read_table(spark, folder, "gross_lines").filter(F.col("file_month") == month).select("line_no", "line")
     snapshot(lines, f"{root}/snapshot", as_date(run_date))
-    return spark.read.parquet(f"{root}/snapshot").filter(F.col("run_date") == F.lit(as_date(run_date)))
+    schema = lines.schema.add("run_date", "date")
+    return read_written(spark, f"{root}/snapshot", schema).filter(F.col("run_date") == F.lit(as_date(run_date)))
 
 
 def load_status_stamp(

@@ -121,10 +121,19 @@ def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
     replace_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current state of a merge-on-read table: the newest row of every key."""
-    log = spark.read.parquet(path)
-    log = log.withColumn("batch_id", F.col("batch_id").cast("long"))
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Current state of a merge-on-read table: the newest row of every key.
+
+    ``schema`` declares the logged rows (``batch_id`` included); a table with
+    no batch yet reads as empty.
+    """
+    try:
+        log = read_written(spark, path, schema)
+        log.limit(0).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log = spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

@@ -33,6 +33,15 @@ CLEAN_SCHEMA = (
     "record_id bigint, date date, qty double, indicator string, detail string, product string, unit string, "
     "territory string, city string, channel string, loaded_at timestamp_ntz, month string"
 )
+# Rows of the merge-on-read change logs.
+ACTUALS_LOG_SCHEMA = (
+    "month string, date date, indicator string, product string, unit string, management string, qty double, "
+    "batch_id bigint"
+)
+TOTALS_LOG_SCHEMA = (
+    "indicator string, date date, qty double, rows bigint, late_rows bigint, last_loaded_at timestamp_ntz, "
+    "batch_id bigint"
+)
 ACTUAL_KEYS = ["month", "date", "indicator", "product", "unit", "management"]
 TOTAL_KEYS = ["indicator", "date"]
 # Days after a sale day's end until the day closes.
@@ -135,7 +144,7 @@ def stream_month_to_date_actuals(spark: SparkSession, folder: str, out: str | No
     root = out or run_dir(spark, "stream_month_to_date_actuals")
     cm, rm = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")
     run_month_to_date_actuals(read_sales_stream(spark, folder, glob="sales_records.parquet"), cm, rm, root)
-    cur = read_latest(spark, f"{root}/actuals", ACTUAL_KEYS)
+    cur = read_latest(spark, f"{root}/actuals", ACTUAL_KEYS, ACTUALS_LOG_SCHEMA)
     return cur.select("date", "indicator", "product", "unit", "management", "qty")
 
 
@@ -172,14 +181,14 @@ def run_daily_totals(stream: DataFrame, root: str, after_days: int = CLOSE_AFTER
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current daily totals: one row per indicator and day."""
-    cur = read_latest(spark, f"{root}/totals", TOTAL_KEYS)
+    cur = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
     return cur.select("indicator", "date", F.coalesce("qty", F.lit(0.0)).alias("qty"), "rows", "late_rows")
 
 
 def closed_days(spark: SparkSession, root: str, after_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
     """Daily totals of the days already closed: the stream has seen a load
     at or after the day's close."""
-    cur = read_latest(spark, f"{root}/totals", TOTAL_KEYS)
+    cur = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
     seen = cur.agg(F.max("last_loaded_at").alias("_seen"))
     return (
         cur.join(F.broadcast(seen), close_time(F.col("date"), after_days) <= F.col("_seen"), "inner")

@@ -176,3 +176,17 @@ def test_timeline_dates_do_not_overlap(spark, sf001):
     t = forecasting.forecast_timeline(spark, sf001)
     dup = t.groupBy(*forecasting.KEYS, "date").count().filter(F.col("count") > 1).count()
     assert dup == 0
+
+
+def test_batched_fold_equals_spark_fold(spark, sf001):
+    arrays = forecasting.history_arrays(spark, sf001)
+    keys = forecasting.KEYS
+    a = {tuple(r[k] for k in keys): r for r in hw.fit_given(arrays, keys, horizon=9).collect()}
+    b = {tuple(r[k] for k in keys): r for r in hw.fit_given_batched(arrays, keys, horizon=9).collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        s = b[k]
+        assert r.status == s.status
+        if r.status == "ok":
+            assert r.sse == s.sse and r.level == s.level and list(r.season) == list(s.season)
+            assert list(r._state.forecast) == list(s._state.forecast)

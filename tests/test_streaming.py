@@ -45,7 +45,7 @@ def test_month_to_date_actuals_stream_matches_batch(spark, odd):
     root = tmp_folder()
     cm, rm = read_table(spark, odd, "channel_map"), read_table(spark, odd, "region_map")
     jobs.run_month_to_date_actuals(_stream(spark, src), cm, rm, root)
-    got = jobs.read_latest(spark, f"{root}/actuals", jobs.ACTUAL_KEYS)
+    got = jobs.read_latest(spark, f"{root}/actuals", jobs.ACTUAL_KEYS, jobs.ACTUALS_LOG_SCHEMA)
     fact = read_sales_records(spark, odd).filter(F.col("month").isNotNull())
     want = agg.daily_actuals(fact, cm, rm, None, with_month=True)
     cols = ["month", "date", "indicator", "product", "unit", "management", "qty"]

@@ -173,14 +173,33 @@ def fold_many(ys: list, a: float, c: float, g: float, m: int = PERIOD, horizon:
     return {"n": n, "level": level, "trend": trend, "sse": sse, "season": ahead, "forecast": fc, "short": short}
 
 
+def dense_from_sparse(n, days, vals) -> list:
+    """Dense daily values from day offsets and values (missing days 0)."""
+    out = []
+    for length, d, v in zip(n, days, vals):
+        y = np.zeros(int(length))
+        y[np.asarray(d, dtype=np.int64)] = np.asarray(v, dtype=float)
+        out.append(y)
+    return out
+
+
 def fold_frame(pdf: pd.DataFrame, a: float, c: float, g: float, m: int = PERIOD, horizon: int = 0) -> pd.DataFrame:
-    """``mapInPandas`` body for :func:`fold_many`: adds status, level, trend, season, sse, forecast."""
-    out = pdf.copy()
+    """``mapInPandas`` body for :func:`fold_many`: adds status, level, trend, season, sse, forecast.
+
+    Series come dense (``ys``) or sparse (``_days``, ``_vals``); the input
+    series columns are not returned.
+    """
+    if "ys" in pdf.columns:
+        ys = list(pdf["ys"])
+        out = pdf.drop(columns=["ys"])
+    else:
+        ys = dense_from_sparse(pdf["n"], pdf["_days"], pdf["_vals"])
+        out = pdf.drop(columns=["_days", "_vals"])
     if len(pdf) == 0:
         for col in ("status", "level", "trend", "season", "sse", "forecast"):
             out[col] = pd.Series([], dtype=object)
         return out
-    r = fold_many(list(pdf["ys"]), a, c, g, m, horizon)
+    r = fold_many(ys, a, c, g, m, horizon)
     short = r["short"]
     out["status"] = np.where(short, "too_short", "ok")
     out["level"] = np.where(short, None, r["level"])
@@ -189,3 +208,39 @@ def fold_frame(pdf: pd.DataFrame, a: float, c: float, g: float, m: int = PERIOD,
     out["season"] = [None if s else list(v) for s, v in zip(short, r["season"])]
     out["forecast"] = [None if s else list(v) for s, v in zip(short, r["forecast"])]
     return out
+
+
+def _round_half_up(x: float, digits: int = 6) -> float:
+    """Decimal rounding of a double's shortest text, halves away from zero (as Spark's ``round``)."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+
+
+def grid_search(y: np.ndarray, grid: np.ndarray, m: int = PERIOD) -> tuple[float, float, float, float]:
+    """Best ``(a, c, g, sse)`` of ``grid`` for one series with the simple start.
+
+    All candidates run as lanes of one vectorised recurrence.  The winner has
+    the least error rounded to 6 decimals, then the smallest a, c and g.
+    """
+    y = np.asarray(y, dtype=float)
+    r = fold_many([y] * len(grid), grid[:, 0], grid[:, 1], grid[:, 2], m)
+    rounded = np.array([_round_half_up(v) for v in r["sse"]])
+    w = int(np.lexsort((grid[:, 2], grid[:, 1], grid[:, 0], rounded))[0])
+    return float(grid[w, 0]), float(grid[w, 1]), float(grid[w, 2]), float(r["sse"][w])
+
+
+def grid_frame(pdf: pd.DataFrame, grid: np.ndarray, m: int = PERIOD) -> pd.DataFrame:
+    """``mapInPandas`` body for :func:`grid_search`: adds status, alpha, beta, gamma, sse."""
+    out = pdf.copy()
+    res = {k: [] for k in ("status", "alpha", "beta", "gamma", "sse")}
+    for n, ys in zip(pdf["n"], pdf["ys"]):
+        if int(n) < 2 * m:
+            vals = ("too_short", None, None, None, None)
+        else:
+            vals = ("ok", *grid_search(np.asarray(ys, dtype=float), grid, m))
+        for k, v in zip(res, vals):
+            res[k].append(v)
+    for k, v in res.items():
+        out[k] = pd.Series(v, index=pdf.index, dtype=object if k == "status" else float)
+    return out

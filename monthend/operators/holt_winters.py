@@ -145,17 +145,20 @@ def forecast_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def fit_grid(arrays: DataFrame, keys: list[str], m: int = PERIOD) -> DataFrame:
-    """Grid search over (a, c, g) on squared one-step error, simple start.
-
-    The winner has the least error rounded to 6 decimals, then the smallest
-    a, c and g.  All candidates are folded inside one row per series.
-    """
-    grid = F.array(*[
+def grid_array() -> Column:
+    """The search grid as a literal array of ``struct(a, c, g)``."""
+    return F.array(*[
         F.struct(F.lit(i / 10).alias("a"), F.lit(j / 10).alias("c"), F.lit(k / 10).alias("g"))
         for i, j, k in GRID_TENTHS
     ])
 
+
+def fit_grid_fold(arrays: DataFrame, keys: list[str], m: int = PERIOD) -> DataFrame:
+    """Grid search as Spark folds: every candidate folded inside one row per series.
+
+    Pure JVM expressions, so it runs wherever Spark does; the higher-order
+    lambdas are interpreted, which makes it the slower of the two engines.
+    """
     def score(p: Column) -> Column:
         sse = fold(F.col("ys"), F.col("_l0"), F.col("_b0"), F.col("_s0"), p["a"], p["c"], p["g"], m)["sse"]
         return F.struct(
@@ -164,7 +167,7 @@ def fit_grid(arrays: DataFrame, keys: list[str], m: int = PERIOD) -> DataFrame:
 
     short = _too_short(F.col("n"), m)
     out = with_simple_start(spread(arrays, keys), m).withColumn(
-        "_best", F.when(~short, F.array_min(F.transform(grid, score)))
+        "_best", F.when(~short, F.array_min(F.transform(grid_array(), score)))
     )
     return out.select(
         *keys, "first", "n", "ys", _status(short),
@@ -173,6 +176,41 @@ def fit_grid(arrays: DataFrame, keys: list[str], m: int = PERIOD) -> DataFrame:
     )
 
 
+def fit_grid(arrays: DataFrame, keys: list[str], m: int = PERIOD, keep_series: bool = False) -> DataFrame:
+    """Grid search over (a, c, g) in tenths on squared one-step error, simple start.
+
+    The winner has the least error rounded to 6 decimals, then the smallest
+    a, c and g.  Each series runs all 165 candidates as lanes of one
+    vectorised recurrence inside ``mapInPandas`` (the same arithmetic as the
+    fold, see :func:`fit_grid_fold`), with series spread over the cores.
+    The series values come back only with ``keep_series``.
+    """
+    import numpy as np
+    from pyspark import cloudpickle
+    from pyspark.sql import types as T
+
+    from monthend.operators import estimation
+
+    cloudpickle.register_pickle_by_value(estimation)
+    base = arrays.select(*keys, "first", "n", "ys")
+    dbl = T.DoubleType()
+    kept = base.schema.fields if keep_series else [f for f in base.schema.fields if f.name != "ys"]
+    schema = T.StructType(
+        list(kept)
+        + [T.StructField("status", T.StringType())]
+        + [T.StructField(c, dbl) for c in ("alpha", "beta", "gamma", "sse")]
+    )
+    grid = np.array([(i / 10, j / 10, k / 10) for i, j, k in GRID_TENTHS])
+    grid_frame = estimation.grid_frame
+
+    def run(batches):
+        for pdf in batches:
+            out = grid_frame(pdf, grid, m)
+            yield out if keep_series else out.drop(columns=["ys"])
+
+    return spread(base, keys).mapInPandas(run, schema)
+
+
 def refold(params: DataFrame, m: int = PERIOD, horizon: Column | int | None = None) -> DataFrame:
     """Run the fold from estimated parameters and initial states.
 
@@ -226,9 +264,14 @@ def fit_given_batched(arrays: DataFrame, keys: list[str], a=0.5, c=0.1, g=0.2, m
                       horizon: int = 0) -> DataFrame:
     """:func:`fit_given` for many series: one vectorised recurrence per Arrow batch.
 
+    ``arrays`` holds dense series (``ys``) or sparse ones from
+    :func:`~monthend.operators.series.sparse_series`, which keeps mostly-empty
+    series small on the way to Python.
+
     Same results as the fold (same arithmetic in the same order), for jobs
     with thousands of series where the per-step interpreted lambdas of the
-    fold dominate.  Output has the same columns, ``_state.forecast`` included.
+    fold dominate.  Output has the same columns except the series values
+    ``ys``, which are not sent back; ``_state.forecast`` is included.
     """
     from pyspark import cloudpickle
     from pyspark.sql import types as T
@@ -236,10 +279,11 @@ def fit_given_batched(arrays: DataFrame, keys: list[str], a=0.5, c=0.1, g=0.2, m
     from monthend.operators import estimation
 
     cloudpickle.register_pickle_by_value(estimation)
-    base = arrays.select(*keys, "first", "n", "ys")
+    values = ["ys"] if "ys" in arrays.columns else ["_days", "_vals"]
+    base = arrays.select(*keys, "first", "n", *values)
     dbl = T.DoubleType()
     schema = T.StructType(
-        list(base.schema.fields)
+        [f for f in base.schema.fields if f.name not in values]
         + [
             T.StructField("status", T.StringType()),
             T.StructField("level", dbl),
@@ -256,7 +300,7 @@ def fit_given_batched(arrays: DataFrame, keys: list[str], a=0.5, c=0.1, g=0.2, m
         for pdf in batches:
             yield fold_frame(pdf, a, c, g, m, h)
 
-    out = base.mapInPandas(run, schema)
+    out = spread(base, keys).mapInPandas(run, schema)
     return out.withColumn("_state", F.when(F.col("status") == "ok", F.struct(
         F.col("level").alias("l"), F.col("trend").alias("b"), F.col("sse").alias("sse"),
         F.col("n").alias("t"), F.col("season").alias("season"), F.col("forecast").alias("forecast"),

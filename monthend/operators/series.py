@@ -63,6 +63,28 @@ def series_arrays(points: DataFrame, keys: Sequence[str], end: dt.date | str | N
     return grouped.select(*keys, "first", "n", ys.alias("ys"))
 
 
+def sparse_series(points: DataFrame, keys: Sequence[str], end: dt.date | str | None = None) -> DataFrame:
+    """One row per series without densifying: ``first``, length ``n`` and the
+    days that have points as offsets ``_days`` with their values ``_vals``.
+
+    The compact form of :func:`series_arrays` for many sparse series (a small
+    town sells on few days); consumers fill the missing days with 0.
+    """
+    keys = list(keys)
+    grouped = points.groupBy(*keys).agg(
+        F.min("date").alias("first"),
+        F.max("date").alias("_last"),
+        F.collect_list(F.struct("date", "qty")).alias("_pts"),
+    )
+    last = F.col("_last") if end is None else F.greatest(F.col("_last"), F.lit(end).cast("date"))
+    return grouped.select(
+        *keys, "first",
+        (F.datediff(last, F.col("first")) + 1).cast("int").alias("n"),
+        F.transform("_pts", lambda p: F.datediff(p["date"], F.col("first"))).alias("_days"),
+        F.transform("_pts", lambda p: F.coalesce(p["qty"], F.lit(0.0))).alias("_vals"),
+    )
+
+
 def spread(arrays: DataFrame, keys: Sequence[str], per_core: int = 2) -> DataFrame:
     """Hash-partition series rows over ``per_core`` tasks per core.
 

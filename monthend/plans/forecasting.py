@@ -237,32 +237,34 @@ def city_series_month_end_forecast(spark: SparkSession, folder: str, as_of: str
         )
         .filter(F.col("date") <= F.lit(r))
     )
-    arrays = S.series_arrays(S.daily_points(pts, keys), keys, r)
-    fit = hw.fit_given_batched(arrays, keys, a, c, g, horizon=month_end_horizon(as_of))
+    series = S.sparse_series(S.daily_points(pts, keys), keys, r)
+    fit = hw.fit_given_batched(series, keys, a, c, g, horizon=month_end_horizon(as_of))
     return hw.forecast_rows(fit, keys).drop("step")
 
 
 # ---------------------------------------------------------------- backtests
 
 
-def training_part(arrays: DataFrame, keys: list[str], cutoff: Column) -> DataFrame:
-    """Each series cut before ``cutoff`` (``ys``, ``n``), with the full series
-    kept as ``_all`` / ``_n_all`` to look up the held-out actuals."""
+def training_part(arrays: DataFrame, keys: list[str], cutoff: Column, horizon: int) -> DataFrame:
+    """Each series cut before ``cutoff`` (``ys``, ``n``), with the ``horizon``
+    held-out actuals after it as ``_act`` (NULL past the series' last day)."""
     ntr = F.least(F.greatest(F.datediff(cutoff, F.col("first")), F.lit(0)), F.col("n")).cast("int")
-    return arrays.select(
-        *keys, "first", ntr.alias("n"), F.slice("ys", 1, ntr).alias("ys"),
-        F.col("ys").alias("_all"), F.col("n").alias("_n_all"),
+    cut = arrays.select(*keys, "first", ntr.alias("_ntr"), "n", "ys")
+    act = F.transform(
+        F.sequence(F.lit(0), F.lit(horizon - 1)),
+        lambda k: F.when(F.col("_ntr") + k < F.col("n"), S.at(F.col("ys"), F.col("_ntr") + k)),
+    ) if horizon > 0 else F.array().cast("array<double>")
+    return cut.select(
+        *keys, "first", F.col("_ntr").alias("n"), F.slice("ys", 1, F.col("_ntr")).alias("ys"), act.alias("_act"),
     )
 
 
 def aligned_forecasts(fit: DataFrame, keys: list[str]) -> DataFrame:
-    """Forecast rows of a fitted training part next to the held-out actuals
-    (NULL past the series' last day) and their error."""
+    """Forecast rows of a fitted training part next to the held-out actuals and their error."""
     def row(f: Column, k: Column) -> Column:
-        idx = F.col("n") + k
-        actual = F.when(idx < F.col("_n_all"), S.at(F.col("_all"), idx))
+        actual = F.element_at(F.col("_act"), k + 1)
         return F.struct(
-            F.date_add(F.col("first"), idx).alias("date"),
+            F.date_add(F.col("first"), F.col("n") + k).alias("date"),
             f.alias("forecast"),
             actual.alias("actual"),
             (actual - f).alias("error"),
@@ -272,11 +274,16 @@ def aligned_forecasts(fit: DataFrame, keys: list[str]) -> DataFrame:
     return rows.filter(F.col("date").isNotNull())
 
 
-def holdout(arrays: DataFrame, keys: list[str], cutoff: Column, horizon: int, a, c, g) -> DataFrame:
+def holdout(arrays: DataFrame, keys: list[str], cutoff: Column, horizon: int, a, c, g, batched: bool = False) -> DataFrame:
     """Fit on days before ``cutoff``, forecast ``horizon`` days after the last
-    training day, and align each forecast with the dense actual."""
-    train = training_part(arrays, keys, cutoff).filter(F.col("n") >= 2 * hw.PERIOD)
-    fit = hw.fit_given(train, keys + ["_all", "_n_all"], a, c, g, horizon=horizon)
+    training day, and align each forecast with the dense actual.
+
+    ``batched`` runs the fits as vectorised recurrences (same results), for
+    many fits at once such as one per series and cutoff.
+    """
+    train = training_part(arrays, keys, cutoff, horizon).filter(F.col("n") >= 2 * hw.PERIOD)
+    fitter = hw.fit_given_batched if batched else hw.fit_given
+    fit = fitter(train, keys + ["_act"], a, c, g, horizon=horizon)
     return aligned_forecasts(fit, keys)
 
 
@@ -314,14 +321,14 @@ def rolling_origin_backtest(
     arrays = history_arrays(spark, folder).withColumn(
         "cutoff", F.explode(F.array(*[F.lit(d) for d in cutoffs]))
     )
-    aligned = holdout(arrays, KEYS + ["cutoff"], F.col("cutoff"), h, a, c, g)
+    aligned = holdout(arrays, KEYS + ["cutoff"], F.col("cutoff"), h, a, c, g, batched=True)
     return error_summary(aligned, KEYS + ["cutoff"]).drop("bias")
 
 
 def backtest_holdout_estimated(spark: SparkSession, folder: str, cutoff: str = CUTOFF, h: int = HOLDOUT_DAYS) -> DataFrame:
     """Hold-out backtest with parameters estimated on the training part."""
-    train = training_part(history_arrays(spark, folder), KEYS, F.lit(as_date(cutoff)))
-    fit = hw.fit_estimated(train.filter(F.col("n") >= 2 * hw.PERIOD), KEYS + ["_all", "_n_all"], horizon=h)
+    train = training_part(history_arrays(spark, folder), KEYS, F.lit(as_date(cutoff)), h)
+    fit = hw.fit_estimated(train.filter(F.col("n") >= 2 * hw.PERIOD), KEYS + ["_act"], horizon=h)
     rows = aligned_forecasts(fit.withColumn("_p", F.struct("alpha", "beta", "gamma")), KEYS + ["_p"])
     return rows.select(*KEYS, "_p.alpha", "_p.beta", "_p.gamma", "date", "forecast", "actual", "error")
 
@@ -485,3 +492,70 @@ SELECT tr.indicator, tr.product, tr.unit, tr.management, tr.date, tr.qty AS obse
 FROM tr JOIN sh ON tr.indicator = sh.indicator AND tr.product = sh.product AND tr.unit = sh.unit
  AND tr.management IS NOT DISTINCT FROM sh.management AND tr.phase = sh.phase
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def month_end_forecast_grid(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Month-end forecast of every grid series with grid-searched parameters.
+
+    The middle ground between given and estimated parameters: each series
+    takes the 0.1-grid triple with the least one-step error (simple start),
+    and the same fold then runs once more with it to produce the forecasts.
+    """
+    arrays = month_end_arrays(spark, folder, as_of)
+    best = hw.fit_grid(arrays, KEYS, keep_series=True).select(*KEYS, "first", "n", "ys", "status", "alpha", "beta", "gamma")
+    start = hw.with_simple_start(best)
+    st = hw.fold(F.col("ys"), F.col("_l0"), F.col("_b0"), F.col("_s0"), F.col("alpha"), F.col("beta"),
+                 F.col("gamma"), horizon=month_end_horizon(as_of))
+    fit = start.withColumn("_state", F.when(F.col("status") == "ok", st)).withColumn(
+        "_p", F.struct("alpha", "beta", "gamma")
+    )
+    rows = hw.forecast_rows(fit, KEYS + ["_p"])
+    return rows.select(*KEYS, "date", "forecast", "_p.alpha", "_p.beta", "_p.gamma")
+
+
+def net_projection_report(spark: SparkSession, folder: str, as_of: str = AS_OF, base_month: str = "202308") -> DataFrame:
+    """The run month per day and series: actual VL up to the reference day, then
+    the estimated VL forecast, each with the deflator-implied net quantity.
+
+    ``kind`` tells actual from forecast; ``qty_vll`` is NULL where the series
+    has no deflator for that week bucket.
+    """
+    from monthend.plans.sales import deflator
+
+    actual = month_to_date(spark, folder, as_of).select("date", *KEYS, F.col("qty").alias("forecast"))
+    fit = hw.fit_estimated(month_end_arrays(spark, folder, as_of), KEYS, horizon=month_end_horizon(as_of))
+    fc = hw.forecast_rows(fit, KEYS).drop("step")
+    both = actual.withColumn("kind", F.lit("actual")).unionByName(fc.withColumn("kind", F.lit("forecast")))
+    net = apply_deflator_table(both, deflator(spark, folder, [base_month]))
+    keyed = both.join(net.select("date", "product", "unit", "management", "week", "pct").dropDuplicates(
+        ["date", "product", "unit", "management"]), ["date", "product", "unit", "management"], "left")
+    return keyed.select(
+        "date", *KEYS, "kind", F.col("forecast").alias("qty_vl"), "week", "pct",
+        (F.col("forecast") * (F.lit(1.0) + F.col("pct"))).alias("qty_vll"),
+    )
+
+
+def forecast_accuracy_by_management(
+    spark: SparkSession, folder: str, cutoff: str = CUTOFF, h: int = HOLDOUT_DAYS
+) -> DataFrame:
+    """Hold-out accuracy of the estimated fit per indicator and management unit.
+
+    Forecast and actual are summed over the unit's series per day before
+    scoring, so the error is the one a channel manager sees.
+    """
+    rows = backtest_holdout_estimated(spark, folder, cutoff, h).filter(F.col("actual").isNotNull())
+    daily = rows.groupBy("indicator", "management", "date").agg(
+        F.sum("forecast").alias("forecast"), F.sum("actual").alias("actual"), F.count(F.lit(1)).alias("series")
+    )
+    err = F.col("actual") - F.col("forecast")
+    return daily.groupBy("indicator", "management").agg(
+        F.max("series").alias("series"),
+        F.count(F.lit(1)).alias("points"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+        (F.sum(F.abs(err)) / F.sum(F.abs("actual"))).alias("wape"),
+    )

@@ -202,8 +202,8 @@ def model_study(
                                                        F.col("seasonal").alias("seasonal_7"))
     mth = S.decompose_rows(arrays, ["series"], 30).select("date", F.col("trend").alias("trend_30"),
                                                           F.col("seasonal").alias("seasonal_30"))
-    train = FC.training_part(arrays, ["series"], F.lit(as_date(cutoff))).filter(F.col("n") >= 14)
-    back = FC.aligned_forecasts(hw.fit_estimated(train, ["series", "_all", "_n_all"], horizon=horizon), ["series"])
+    train = FC.training_part(arrays, ["series"], F.lit(as_date(cutoff)), horizon).filter(F.col("n") >= 14)
+    back = FC.aligned_forecasts(hw.fit_estimated(train, ["series", "_act"], horizon=horizon), ["series"])
     refit = hw.forecast_rows(hw.fit_estimated(arrays, ["series"], horizon=ahead), ["series"])
     days = S.series_rows(arrays, ["series"]).select("date", F.col("qty").alias("observed_dense"))
     out = (

@@ -190,3 +190,25 @@ def test_batched_fold_equals_spark_fold(spark, sf001):
         if r.status == "ok":
             assert r.sse == s.sse and r.level == s.level and list(r.season) == list(s.season)
             assert list(r._state.forecast) == list(s._state.forecast)
+
+
+def test_grid_engines_agree(spark, sf001):
+    arrays = forecasting.history_arrays(spark, sf001)
+    keys = forecasting.KEYS
+    a = {tuple(r[k] for k in keys): r for r in hw.fit_grid(arrays, keys).collect()}
+    b = {tuple(r[k] for k in keys): r for r in hw.fit_grid_fold(arrays, keys).collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        s = b[k]
+        assert (r.status, r.alpha, r.beta, r.gamma) == (s.status, s.alpha, s.beta, s.gamma)
+        assert r.sse == s.sse
+
+
+def test_sparse_series_fold_equals_dense(spark, sf001):
+    points = S.history_points(spark.read.parquet(f"{sf001}/series_history.parquet"))
+    keys = forecasting.KEYS
+    dense = hw.fit_given_batched(S.series_arrays(points, keys), keys, horizon=5)
+    sparse = hw.fit_given_batched(S.sparse_series(points, keys), keys, horizon=5)
+    a = {tuple(r[k] for k in keys): (r.status, r.sse, r._state) for r in dense.collect()}
+    b = {tuple(r[k] for k in keys): (r.status, r.sse, r._state) for r in sparse.collect()}
+    assert a == b

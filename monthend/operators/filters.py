@@ -83,3 +83,12 @@ def split_at(series: DataFrame, cutoff: dt.date | str, date_col: str = "date") -
         "part",
         F.when(F.col(date_col) < F.lit(cutoff).cast("date"), F.lit("train")).otherwise(F.lit("test")),
     )
+
+
+def label_series(df: DataFrame, columns: dict[str, str] | None = None, **labels: str) -> DataFrame:
+    """Select and rename columns (``columns`` maps old to new names) and tag
+    every row with constant series labels (``labels``)."""
+    out = df.select(*[F.col(old).alias(new) for old, new in columns.items()]) if columns else df
+    for name, value in labels.items():
+        out = out.withColumn(name, F.lit(value))
+    return out

@@ -199,10 +199,18 @@ def holt_winters_fit_estimated(spark: SparkSession, folder: str) -> DataFrame:
     return fit.select(*KEYS, "n", "status", "alpha", "beta", "gamma", "l0", "b0", "s0", "sse")
 
 
-def month_end_arrays(spark: SparkSession, folder: str, as_of, start: str = HISTORY_START, grid=None) -> DataFrame:
+def month_end_arrays(spark: SparkSession, folder: str, as_of, start: str = HISTORY_START, grid=None,
+                     anchor: str = "reference_day") -> DataFrame:
+    """Grid series from ``start`` to the reference day.
+
+    ``anchor="reference_day"`` zero-fills every series through the reference
+    day, so forecasts start the day after it; ``"last_observation"`` keeps
+    each series ending at its last day with sales, as a plain refit does (a
+    stale series then stops short of month end).
+    """
     r = reference_day_of(as_of)
     points = restrict(S.history_points(_history(spark, folder), start, r), grid if grid is not None else series_grid(spark))
-    return S.series_arrays(points, KEYS, r)
+    return S.series_arrays(points, KEYS, r if anchor == "reference_day" else None)
 
 
 def month_end_horizon(as_of) -> int:
@@ -210,9 +218,11 @@ def month_end_horizon(as_of) -> int:
     return (month_end_of(r) - r).days
 
 
-def month_end_forecast_given(spark: SparkSession, folder: str, as_of: str = AS_OF, a=ALPHA, c=BETA, g=GAMMA) -> DataFrame:
+def month_end_forecast_given(spark: SparkSession, folder: str, as_of: str = AS_OF, a=ALPHA, c=BETA, g=GAMMA,
+                             anchor: str = "reference_day") -> DataFrame:
     """Given-parameter forecast of every grid series from the reference day to month end."""
-    fit = hw.fit_given(month_end_arrays(spark, folder, as_of), KEYS, a, c, g, horizon=month_end_horizon(as_of))
+    arrays = month_end_arrays(spark, folder, as_of, anchor=anchor)
+    fit = hw.fit_given(arrays, KEYS, a, c, g, horizon=month_end_horizon(as_of))
     return hw.forecast_rows(fit, KEYS).drop("step")
 
 

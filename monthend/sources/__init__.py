@@ -1,6 +1,7 @@
 """Table readers, declared schemas, text parsing and sinks."""
 
 from monthend.sources.tables import (
+    read_jdbc,
     read_table,
     read_sales_records,
     SALES_RECORDS_SCHEMA,
@@ -21,6 +22,7 @@ from monthend.sources.sinks import (
 )
 
 __all__ = [
+    "read_jdbc",
     "read_table",
     "read_sales_records",
     "SALES_RECORDS_SCHEMA",

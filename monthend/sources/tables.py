@@ -43,3 +43,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_sales_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read the sales fact with its declared schema (no inference)."""
     return spark.read.schema(SALES_RECORDS_SCHEMA).parquet(table_path(folder, "sales_records"))
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table or subquery through JDBC.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` parallel range queries instead of one connection.
+    Connection options (driver, user, password) come from the caller.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    return reader.load()

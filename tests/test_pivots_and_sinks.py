@@ -93,3 +93,24 @@ def test_deflator_refresh_export_matches_table(spark, odd):
     keys = [tuple(r)[:4] for r in exported.collect()]
     norm = [tuple("" if v is None else v for v in k) for k in keys]
     assert norm == sorted(norm)
+
+
+def test_locale_csv_decimal_commas(spark):
+    # Made-up extract rows: a quoted type holding the separator, a thousands dot, a missing value.
+    root = tmp_folder()
+    with open(f"{root}/extract.csv", "w", encoding="utf-8") as fh:
+        fh.write('type;market;produced\n"a;b";VAREJO;1234,5\nINSTALACAO;EMPRESARIAL;1.234,5\nX;VAREJO;n/d\n')
+    from monthend.sources import read_locale_csv
+
+    rows = read_locale_csv(spark, f"{root}/extract.csv", ["type", "market", "produced"], ["produced"]).collect()
+    assert [(r.type, r.market, r.produced) for r in rows] == [
+        ("a;b", "VAREJO", 1234.5), ("INSTALACAO", "EMPRESARIAL", 1234.5), ("X", "VAREJO", None)
+    ]
+
+
+def test_label_series(spark):
+    from monthend.operators.filters import label_series
+
+    df = spark.createDataFrame([(1, 2.0)], "d int, v double")
+    row = label_series(df, {"d": "date", "v": "value"}, indicator="VL", product="FIBRA").collect()[0]
+    assert row.asDict() == {"date": 1, "value": 2.0, "indicator": "VL", "product": "FIBRA"}

@@ -110,7 +110,7 @@ def test_spark_fold_matches_reference_recurrence(spark, sf001):
 
 def test_grid_search_matches_brute_force(spark, sf001):
     arrays = forecasting.history_arrays(spark, sf001)
-    fit = hw.fit_grid(arrays, forecasting.KEYS).filter(F.col("status") == "ok").limit(6).collect()
+    fit = hw.fit_grid(arrays, forecasting.KEYS, keep_series=True).filter(F.col("status") == "ok").limit(6).collect()
     for r in fit:
         y = list(r.ys)
         best = min(
@@ -212,3 +212,10 @@ def test_sparse_series_fold_equals_dense(spark, sf001):
     a = {tuple(r[k] for k in keys): (r.status, r.sse, r._state) for r in dense.collect()}
     b = {tuple(r[k] for k in keys): (r.status, r.sse, r._state) for r in sparse.collect()}
     assert a == b
+
+
+def test_last_observation_anchor_stops_stale_series_short(spark, sf001):
+    ref = forecasting.month_end_forecast_given(spark, sf001, as_of="2024-12-21")
+    last = forecasting.month_end_forecast_given(spark, sf001, as_of="2024-12-21", anchor="last_observation")
+    assert ref.count() == last.count()
+    assert last.agg(F.min("date")).collect()[0][0] <= ref.agg(F.min("date")).collect()[0][0]

@@ -86,13 +86,16 @@ def sparse_series(points: DataFrame, keys: Sequence[str], end: dt.date | str | N
 
 
 def spread(arrays: DataFrame, keys: Sequence[str], per_core: int = 2) -> DataFrame:
-    """Hash-partition series rows over ``per_core`` tasks per core.
+    """Spread series rows round-robin over ``per_core`` tasks per core.
 
     Series rows are few and small, so adaptive execution would pack them into
     one task; the CPU-heavy fits that follow need them spread out instead.
+    Round-robin (not by key): a key partitioning equal to the upstream
+    aggregate's would be taken as already satisfied and coalesced away.
+    ``keys`` is kept for callers that name the series.
     """
     n = max(arrays.sparkSession.sparkContext.defaultParallelism * per_core, 1)
-    return arrays.repartition(n, *keys)
+    return arrays.repartition(n)
 
 
 def at(arr: Column, i: Column) -> Column:

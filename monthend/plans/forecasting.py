@@ -199,7 +199,7 @@ def holt_winters_fit_estimated(spark: SparkSession, folder: str) -> DataFrame:
     return fit.select(*KEYS, "n", "status", "alpha", "beta", "gamma", "l0", "b0", "s0", "sse")
 
 
-def month_end_arrays(spark: SparkSession, folder: str, as_of, start: str = HISTORY_START, grid=None,
+def month_end_arrays(spark: SparkSession, folder: str, as_of=AS_OF, start: str = HISTORY_START, grid=None,
                      anchor: str = "reference_day") -> DataFrame:
     """Grid series from ``start`` to the reference day.
 
@@ -380,7 +380,7 @@ def apply_deflator(
     return apply_deflator_table(fc, deflator(spark, folder, [base_month]))
 
 
-def month_to_date(spark: SparkSession, folder: str, as_of) -> DataFrame:
+def month_to_date(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Daily actuals of ``as_of``'s month up to the reference day."""
     from monthend.plans.sales import daily_actuals
 

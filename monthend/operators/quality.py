@@ -57,9 +57,19 @@ def clean_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def drop_reloaded(clean: DataFrame) -> DataFrame:
+    """One row per ``record_id``.
+
+    A reloaded record repeats the whole row, so dropping repeated rows is the
+    same as keeping one row per id; it runs as a plain hash aggregate with a
+    map-side step, where keeping the first row per id would sort.
+    """
+    return clean.distinct()
+
+
 def clean_records(fact: DataFrame) -> DataFrame:
     """One row per distinct valid ``record_id`` (reloaded copies are identical)."""
-    return clean_rows(validated(fact)).dropDuplicates(["record_id"])
+    return drop_reloaded(clean_rows(validated(fact)))
 
 
 def quarantine(fact: DataFrame) -> DataFrame:

@@ -353,6 +353,17 @@ def forecast_timeline(spark: SparkSession, folder: str, h: int = 7, a=ALPHA, c=B
 # ---------------------------------------------------------------- projection pieces
 
 
+def with_net(rows: DataFrame, deflator: DataFrame, qty: str = "qty") -> DataFrame:
+    """Add ``week``, ``pct`` and ``qty_vll = qty * (1 + pct)`` to daily VL rows.
+
+    The deflator has one row per product, unit, management and week bucket,
+    so every input row stays one row; no deflator row gives NULL.
+    """
+    d = deflator.select("product", "unit", "management", "week", "pct")
+    j = rows.withColumn("week", week_bucket("date")).join(d, ["product", "unit", "management", "week"], "left")
+    return j.withColumn("qty_vll", F.col(qty) * (F.lit(1.0) + F.col("pct")))
+
+
 def apply_deflator_table(forecasts: DataFrame, deflator: DataFrame) -> DataFrame:
     """Net projection ``qty_vll = qty_vl * (1 + pct)`` on forecast days.
 
@@ -535,17 +546,12 @@ def net_projection_report(spark: SparkSession, folder: str, as_of: str = AS_OF,
     """
     from monthend.plans.sales import deflator
 
-    actual = month_to_date(spark, folder, as_of).select("date", *KEYS, F.col("qty").alias("forecast"))
+    actual = month_to_date(spark, folder, as_of).select("date", *KEYS, F.col("qty").alias("qty_vl"))
     fit = hw.fit_estimated(month_end_arrays(spark, folder, as_of), KEYS, horizon=month_end_horizon(as_of))
-    fc = hw.forecast_rows(fit, KEYS).drop("step")
+    fc = hw.forecast_rows(fit, KEYS).select("date", *KEYS, F.col("forecast").alias("qty_vl"))
     both = actual.withColumn("kind", F.lit("actual")).unionByName(fc.withColumn("kind", F.lit("forecast")))
-    net = apply_deflator_table(both, deflator(spark, folder, [base_month]))
-    keyed = both.join(net.select("date", "product", "unit", "management", "week", "pct").dropDuplicates(
-        ["date", "product", "unit", "management"]), ["date", "product", "unit", "management"], "left")
-    return keyed.select(
-        "date", *KEYS, "kind", F.col("forecast").alias("qty_vl"), "week", "pct",
-        (F.col("forecast") * (F.lit(1.0) + F.col("pct"))).alias("qty_vll"),
-    )
+    net = with_net(both, deflator(spark, folder, [base_month]), "qty_vl")
+    return net.select("date", *KEYS, "kind", "qty_vl", "week", "pct", "qty_vll")
 
 
 def forecast_accuracy_by_management(

@@ -173,11 +173,7 @@ def daily_projection_run(
     fit = hw.fit_estimated(FC.month_end_arrays(spark, folder, as_of), FC.KEYS, horizon=FC.month_end_horizon(as_of))
     fc = hw.forecast_rows(fit, FC.KEYS).withColumnRenamed("forecast", "qty")
     combined = S.combine(actual, fc, ["date", "indicator", "product", "unit", "management", "qty"])
-    net = FC.apply_deflator_table(combined.withColumnRenamed("qty", "forecast"), defl).select(
-        "date", "product", "unit", "management", "qty_vll"
-    )
-    staged = combined.join(net.dropDuplicates(["date", "product", "unit", "management"]),
-                           ["date", "product", "unit", "management"], "left")
+    staged = FC.with_net(combined, defl).drop("week", "pct")
     staged = staged.withColumn("month", F.lit(month))
     replace_partitions(staged, f"{root}/staging", ["month"])
     write_report(projection_tables(spark, folder, month), f"{root}/reports", as_date(as_of))
@@ -296,7 +292,7 @@ def sales_records_ingest(spark: SparkSession, folder: str, out: str | None = Non
     write the clean table partitioned by month and the failures to quarantine."""
     root = _out(spark, out, "sales_records_ingest")
     checked = quality.validated(read_sales_records(spark, folder))
-    clean = quality.clean_rows(checked).dropDuplicates(["record_id"])
+    clean = quality.drop_reloaded(quality.clean_rows(checked))
     clean.write.mode("overwrite").partitionBy("month").parquet(f"{root}/clean")
     checked.filter(F.col("reason").isNotNull()).select(
         "record_id", "date_text", "month", "qty", "indicator", "reason"

@@ -85,7 +85,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
             "record_id", "date_text", "month", "qty", "indicator", "reason"
         )
         replace_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_path, ["batch_id"])
-        clean = quality.clean_rows(checked).dropDuplicates(["record_id"])
+        clean = quality.drop_reloaded(quality.clean_rows(checked))
         existing = _table_or_none(spark, clean_path, clean.schema)
         if existing is not None:
             clean = clean.join(existing.select("month", "record_id"), ["month", "record_id"], "left_anti")

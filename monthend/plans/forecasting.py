@@ -575,3 +575,81 @@ def forecast_accuracy_by_management(
         F.avg(err).alias("bias"),
         (F.sum(F.abs(err)) / F.sum(F.abs("actual"))).alias("wape"),
     )
+
+
+def _hw_sql(dense: str, a: float = ALPHA, c: float = BETA, g: float = GAMMA) -> str:
+    """Recursive CTE running the given-parameter recurrence over ``dense``
+    (``indicator, product, unit, management, date, qty``); one final state per series."""
+    k = "indicator, product, unit, management"
+    on = ("r.indicator = d.indicator AND r.product = d.product AND r.unit = d.unit "
+          "AND r.management IS NOT DISTINCT FROM d.management")
+    seasons = ", ".join(f"s{j}" for j in range(7))
+    init_s = ", ".join(f"y{j} - l0 AS s{j}" for j in range(7))
+    rot = ", ".join(f"r.s{j} AS s{j - 1}" for j in range(1, 7))
+    one = "CAST(1 AS DOUBLE)"
+    a, c, g = (f"CAST({v} AS DOUBLE)" for v in (a, c, g))
+    new_l = f"({a} * (d.qty - r.s0) + ({one} - {a}) * (r.l + r.b))"
+    return f"""
+WITH RECURSIVE d AS (
+  SELECT {k}, date, qty, CAST(row_number() OVER (PARTITION BY {k} ORDER BY date) - 1 AS INTEGER) AS t,
+         count(*) OVER (PARTITION BY {k}) AS n, min(date) OVER (PARTITION BY {k}) AS first
+  FROM {dense}
+), st AS (
+  SELECT {k}, any_value(n) AS n, any_value(first) AS first,
+         {", ".join(f"sum(qty) FILTER (WHERE t = {j}) AS y{j}" for j in range(7))},
+         sum(qty) FILTER (WHERE t < 7) / CAST(7 AS DOUBLE) AS l0,
+         (sum(qty) FILTER (WHERE t >= 7 AND t < 14) / CAST(7 AS DOUBLE)
+          - sum(qty) FILTER (WHERE t < 7) / CAST(7 AS DOUBLE)) / CAST(7 AS DOUBLE) AS b0
+  FROM d GROUP BY ALL
+), r AS (
+  SELECT {k}, n, first, 0 AS t, l0 AS l, b0 AS b, {init_s}, CAST(0 AS DOUBLE) AS sse FROM st WHERE n >= 14
+  UNION ALL
+  SELECT r.indicator, r.product, r.unit, r.management, r.n, r.first, r.t + 1,
+         {new_l},
+         {c} * ({new_l} - r.l) + ({one} - {c}) * r.b,
+         {rot},
+         {g} * (d.qty - r.l - r.b) + ({one} - {g}) * r.s0,
+         r.sse + (d.qty - r.l - r.b - r.s0) * (d.qty - r.l - r.b - r.s0)
+  FROM r JOIN d ON {on} AND d.t = r.t
+)
+SELECT {k}, n, first, l, b, sse, [{seasons}] AS season FROM r WHERE t = n
+"""
+
+
+_FINAL = _hw_sql(_DENSE)
+
+HOLT_WINTERS_FIT_GIVEN_SQL = f"""
+WITH f AS ({_FINAL}), s AS (SELECT indicator, product, unit, management, count(*) AS n FROM {_DENSE} GROUP BY ALL)
+SELECT s.indicator, s.product, s.unit, s.management, CAST(s.n AS INTEGER) AS n,
+       CASE WHEN s.n < 14 THEN 'too_short' ELSE 'ok' END AS status,
+       f.l AS level, f.b AS trend, f.season, f.sse
+FROM s LEFT JOIN f ON s.indicator = f.indicator AND s.product = f.product AND s.unit = f.unit
+  AND s.management IS NOT DISTINCT FROM f.management
+"""
+
+HOLT_WINTERS_FORECAST_GIVEN_SQL = f"""
+SELECT indicator, product, unit, management, first + CAST(n - 1 + k AS INTEGER) AS date, CAST(k AS INTEGER) AS step,
+       l + k * b + season[((k - 1) % 7) + 1] AS forecast
+FROM ({_FINAL}), range(1, 8) AS h(k)
+"""
+
+_R = reference_day_of(AS_OF)
+_ME_POINTS = f"""(
+  SELECT h.indicator, h.product, h.unit, h.management, h.date, sum(h.qty) AS qty FROM {_HIST} AS h
+  WHERE h.date >= DATE '{HISTORY_START}' AND h.date <= DATE '{_R}'
+    AND (h.indicator, h.product, h.unit, h.management) IN (SELECT (indicator, product, unit, management) FROM ({_GRID}))
+  GROUP BY ALL
+)"""
+_ME_DENSE = f"""(
+  SELECT s.indicator, s.product, s.unit, s.management, CAST(dd.day AS DATE) AS date, coalesce(p.qty, 0) AS qty
+  FROM (SELECT indicator, product, unit, management, min(date) AS lo FROM {_ME_POINTS} GROUP BY ALL) AS s,
+       LATERAL (SELECT unnest(generate_series(s.lo, DATE '{_R}', INTERVAL 1 DAY)) AS day) AS dd
+  LEFT JOIN {_ME_POINTS} AS p ON p.indicator = s.indicator AND p.product = s.product AND p.unit = s.unit
+   AND p.management = s.management AND p.date = CAST(dd.day AS DATE)
+)"""
+
+MONTH_END_FORECAST_GIVEN_SQL = f"""
+SELECT indicator, product, unit, management, first + CAST(n - 1 + k AS INTEGER) AS date,
+       l + k * b + season[((k - 1) % 7) + 1] AS forecast
+FROM ({_hw_sql(_ME_DENSE)}), range(1, {month_end_horizon(AS_OF) + 1}) AS h(k)
+"""

@@ -48,6 +48,9 @@ CASES = {
     "densify_daily": (forecasting.densify_daily, forecasting.DENSIFY_DAILY_SQL),
     "split_train_test": (forecasting.split_train_test, forecasting.SPLIT_TRAIN_TEST_SQL),
     "decompose_weekly": (forecasting.decompose_weekly, forecasting.DECOMPOSE_WEEKLY_SQL),
+    "holt_winters_fit_given": (forecasting.holt_winters_fit_given, forecasting.HOLT_WINTERS_FIT_GIVEN_SQL),
+    "holt_winters_forecast_given": (forecasting.holt_winters_forecast_given, forecasting.HOLT_WINTERS_FORECAST_GIVEN_SQL),
+    "month_end_forecast_given": (forecasting.month_end_forecast_given, forecasting.MONTH_END_FORECAST_GIVEN_SQL),
 }
 
 

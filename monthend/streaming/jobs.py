@@ -11,8 +11,9 @@
 * Daily totals with lateness: a record counts for its day only if loaded
   before the day's close (midnight starting the fourth day after it); later
   ones are counted as late.  The split depends only on the row, so the result
-  does not depend on arrival order; a day is published as closed once the
-  stream has seen loads past its close.
+  does not depend on arrival order.  Totals are upserted every batch, and a
+  day is appended once to the closed-days table when the stream has seen a
+  load past its close.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ TOTALS_LOG_SCHEMA = (
     "indicator string, date date, qty double, rows bigint, late_rows bigint, last_loaded_at timestamp_ntz, "
     "batch_id bigint"
 )
+CLOSED_SCHEMA = "indicator string, date date, qty double, rows bigint, late_rows bigint, batch_id bigint"
 ACTUAL_KEYS = ["month", "date", "indicator", "product", "unit", "management"]
 TOTAL_KEYS = ["indicator", "date"]
 # Days after a sale day's end until the day closes.
@@ -57,6 +59,7 @@ def read_sales_stream(spark: SparkSession, path: str, files_per_trigger: int = 1
 
 
 def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path`` with ``schema``, or None before its first write."""
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -170,11 +173,31 @@ def totals_stream(stream: DataFrame, after_days: int = CLOSE_AFTER_DAYS) -> Data
     )
 
 
+def publish_totals(batch: DataFrame, batch_id: int, root: str, after_days: int = CLOSE_AFTER_DAYS) -> None:
+    """Upsert one batch of changed totals, then append the days that closed.
+
+    A day closes once the stream has seen a load at or after its close time;
+    it is appended to ``root/closed`` exactly once (replaying a batch replaces
+    its own partition).  Late rows keep updating the upserted totals.
+    """
+    spark = batch.sparkSession
+    append_changes(batch, f"{root}/totals", batch_id)
+    current = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
+    seen = current.agg(F.max("last_loaded_at").alias("_seen"))
+    closed = current.join(F.broadcast(seen), close_time(F.col("date"), after_days) <= F.col("_seen"), "inner")
+    published = _table_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
+    if published is not None:
+        earlier = published.filter(F.col("batch_id") != batch_id).select(*TOTAL_KEYS)
+        closed = closed.join(earlier, TOTAL_KEYS, "left_anti")
+    out = closed.select("indicator", "date", F.coalesce("qty", F.lit(0.0)).alias("qty"), "rows", "late_rows")
+    replace_partitions(out.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/closed", ["batch_id"])
+
+
 def run_daily_totals(stream: DataFrame, root: str, after_days: int = CLOSE_AFTER_DAYS, available_now: bool = True):
-    """Start the daily totals stream; changed totals are upserted under ``root/totals``."""
-    path = f"{root}/totals"
+    """Start the daily totals stream: totals upserted under ``root/totals``,
+    each closed day appended once under ``root/closed``."""
     writer = totals_stream(stream, after_days).writeStream.outputMode("update").foreachBatch(
-        lambda b, i: append_changes(b, path, i)
+        lambda b, i: publish_totals(b, i, root, after_days)
     )
     return _run(writer, f"{root}/_checkpoint", available_now)
 
@@ -185,15 +208,12 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return cur.select("indicator", "date", F.coalesce("qty", F.lit(0.0)).alias("qty"), "rows", "late_rows")
 
 
-def closed_days(spark: SparkSession, root: str, after_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
-    """Daily totals of the days already closed: the stream has seen a load
-    at or after the day's close."""
-    cur = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
-    seen = cur.agg(F.max("last_loaded_at").alias("_seen"))
-    return (
-        cur.join(F.broadcast(seen), close_time(F.col("date"), after_days) <= F.col("_seen"), "inner")
-        .select("indicator", "date", F.coalesce("qty", F.lit(0.0)).alias("qty"), "rows", "late_rows")
-    )
+def closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days published as closed, each once, with their counts at closing."""
+    pub = _table_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
+    if pub is None:
+        return spark.createDataFrame([], CLOSED_SCHEMA).drop("batch_id")
+    return pub.drop("batch_id")
 
 
 def stream_daily_totals_with_lateness(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -68,3 +68,7 @@ def test_daily_totals_independent_of_arrival(spark, odd):
     assert sums[0] + sums[1] == total_rows
     closed = jobs.closed_days(spark, root)
     assert 0 < closed.count() <= got.count()
+    assert closed.select("indicator", "date").distinct().count() == closed.count()
+    # A closed day's counted rows never change after it closed.
+    final = {(r.indicator, r.date): r.rows for r in got.collect()}
+    assert all(final[(r.indicator, r.date)] == r.rows for r in closed.collect())

@@ -259,13 +259,14 @@ def training_part(arrays: DataFrame, keys: list[str], cutoff: Column, horizon: i
     """Each series cut before ``cutoff`` (``ys``, ``n``), with the ``horizon``
     held-out actuals after it as ``_act`` (NULL past the series' last day)."""
     ntr = F.least(F.greatest(F.datediff(cutoff, F.col("first")), F.lit(0)), F.col("n")).cast("int")
-    cut = arrays.select(*keys, "first", ntr.alias("_ntr"), "n", "ys")
+    cut = arrays.select(*keys, "first", ntr.alias("_ntr"), F.col("n").alias("_n_all"), "ys")
     act = F.transform(
         F.sequence(F.lit(0), F.lit(horizon - 1)),
-        lambda k: F.when(F.col("_ntr") + k < F.col("n"), S.at(F.col("ys"), F.col("_ntr") + k)),
+        lambda k: F.when(F.col("_ntr") + k < F.col("_n_all"), S.at(F.col("ys"), F.col("_ntr") + k)),
     ) if horizon > 0 else F.array().cast("array<double>")
+    cut = cut.withColumn("_act", act)
     return cut.select(
-        *keys, "first", F.col("_ntr").alias("n"), F.slice("ys", 1, F.col("_ntr")).alias("ys"), act.alias("_act"),
+        *keys, "first", F.col("_ntr").alias("n"), F.slice("ys", 1, F.col("_ntr")).alias("ys"), "_act",
     )
 
 

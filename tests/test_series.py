@@ -160,6 +160,7 @@ def test_estimator_beats_grid_with_simple_start():
 
 def test_backtest_actuals_null_past_series_end(spark, sf001):
     rows = forecasting.backtest_holdout_given(spark, sf001)
+    assert rows.filter(F.col("actual").isNotNull()).count() > 0
     assert rows.filter(F.col("actual").isNull() & F.col("error").isNotNull()).count() == 0
     per_series = rows.groupBy(*forecasting.KEYS).count().collect()
     assert all(r["count"] == forecasting.HOLDOUT_DAYS for r in per_series)
@@ -219,3 +220,16 @@ def test_last_observation_anchor_stops_stale_series_short(spark, sf001):
     last = forecasting.month_end_forecast_given(spark, sf001, as_of="2024-12-21", anchor="last_observation")
     assert ref.count() == last.count()
     assert last.agg(F.min("date")).collect()[0][0] <= ref.agg(F.min("date")).collect()[0][0]
+
+
+def test_rolling_backtest_equals_separate_holdouts(spark, sf001):
+    got = forecasting.rolling_origin_backtest(spark, sf001, first="2024-03-04", last="2024-03-18")
+    keys = forecasting.KEYS
+    for cutoff in (dt.date(2024, 3, 4), dt.date(2024, 3, 11), dt.date(2024, 3, 18)):
+        one = forecasting.error_summary(
+            forecasting.holdout(forecasting.history_arrays(spark, sf001), keys, F.lit(cutoff), 7, 0.5, 0.1, 0.2), keys
+        ).drop("bias")
+        part = got.filter(F.col("cutoff") == F.lit(cutoff)).drop("cutoff")
+        a = sorted((tuple(str(r[k]) for k in keys), r.points, round(r.mae, 9), round(r.rmse, 9)) for r in part.collect())
+        b = sorted((tuple(str(r[k]) for k in keys), r.points, round(r.mae, 9), round(r.rmse, 9)) for r in one.collect())
+        assert a == b and a

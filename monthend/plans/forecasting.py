@@ -19,7 +19,12 @@ from monthend.operators import aggregates as agg
 from monthend.operators import holt_winters as hw
 from monthend.operators import series as S
 from monthend.operators.filters import SALES_DETAILS
+from monthend.plans import sales as _sales
 from monthend.plans.sqlparts import slash_day as _sd
+from monthend.plans.sqlparts import SALES_DETAILS as _DET
+from monthend.plans.sqlparts import code as _c
+from monthend.plans.sqlparts import day as _day
+from monthend.plans.sqlparts import week as _week
 from monthend.sources import read_sales_records, read_table
 
 KEYS = S.SERIES_KEYS
@@ -578,17 +583,25 @@ def forecast_accuracy_by_management(
     )
 
 
-def _hw_sql(dense: str, a: float = ALPHA, c: float = BETA, g: float = GAMMA) -> str:
-    """Recursive CTE running the given-parameter recurrence over ``dense``
-    (``indicator, product, unit, management, date, qty``); one final state per series."""
-    k = "indicator, product, unit, management"
-    on = ("r.indicator = d.indicator AND r.product = d.product AND r.unit = d.unit "
-          "AND r.management IS NOT DISTINCT FROM d.management")
+def _hw_sql(dense: str, a=ALPHA, c=BETA, g=GAMMA, keys: Sequence[str] = tuple(KEYS), lanes: str | None = None) -> str:
+    """Recursive CTE running the recurrence over ``dense`` (``keys..., date, qty``).
+
+    One final state per series; with ``lanes`` (a relation of ``pa, pc, pg``)
+    every series runs once per parameter row, carried in the state.
+    """
+    k = ", ".join(keys)
+    rk = ", ".join(f"r.{x}" for x in keys)
+    on = " AND ".join(f"r.{x} IS NOT DISTINCT FROM d.{x}" for x in keys)
     seasons = ", ".join(f"s{j}" for j in range(7))
     init_s = ", ".join(f"y{j} - l0 AS s{j}" for j in range(7))
     rot = ", ".join(f"r.s{j} AS s{j - 1}" for j in range(1, 7))
     one = "CAST(1 AS DOUBLE)"
-    a, c, g = (f"CAST({v} AS DOUBLE)" for v in (a, c, g))
+    if lanes is None:
+        a, c, g = (f"CAST({v} AS DOUBLE)" for v in (a, c, g))
+        carry, init_p, src = "", "", "st"
+    else:
+        a, c, g = "r.pa", "r.pc", "r.pg"
+        carry, init_p, src = "r.pa, r.pc, r.pg, ", "pa, pc, pg, ", f"st, {lanes}"
     new_l = f"({a} * (d.qty - r.s0) + ({one} - {a}) * (r.l + r.b))"
     return f"""
 WITH RECURSIVE d AS (
@@ -603,9 +616,9 @@ WITH RECURSIVE d AS (
           - sum(qty) FILTER (WHERE t < 7) / CAST(7 AS DOUBLE)) / CAST(7 AS DOUBLE) AS b0
   FROM d GROUP BY ALL
 ), r AS (
-  SELECT {k}, n, first, 0 AS t, l0 AS l, b0 AS b, {init_s}, CAST(0 AS DOUBLE) AS sse FROM st WHERE n >= 14
+  SELECT {k}, {init_p}n, first, 0 AS t, l0 AS l, b0 AS b, {init_s}, CAST(0 AS DOUBLE) AS sse FROM {src} WHERE n >= 14
   UNION ALL
-  SELECT r.indicator, r.product, r.unit, r.management, r.n, r.first, r.t + 1,
+  SELECT {rk}, {carry}r.n, r.first, r.t + 1,
          {new_l},
          {c} * ({new_l} - r.l) + ({one} - {c}) * r.b,
          {rot},
@@ -613,7 +626,7 @@ WITH RECURSIVE d AS (
          r.sse + (d.qty - r.l - r.b - r.s0) * (d.qty - r.l - r.b - r.s0)
   FROM r JOIN d ON {on} AND d.t = r.t
 )
-SELECT {k}, n, first, l, b, sse, [{seasons}] AS season FROM r WHERE t = n
+SELECT {k}, {init_p}n, first, l, b, sse, [{seasons}] AS season FROM r WHERE t = n
 """
 
 
@@ -654,3 +667,126 @@ SELECT indicator, product, unit, management, first + CAST(n - 1 + k AS INTEGER)
        l + k * b + season[((k - 1) % 7) + 1] AS forecast
 FROM ({_hw_sql(_ME_DENSE)}), range(1, {month_end_horizon(AS_OF) + 1}) AS h(k)
 """
+
+_KS = "indicator, product, unit, management"
+_ON = ("a.indicator = b.indicator AND a.product = b.product AND a.unit = b.unit "
+       "AND a.management IS NOT DISTINCT FROM b.management")
+
+RESIDUAL_ANOMALY_DAYS_SQL = f"""
+SELECT indicator, product, unit, management, date, observed, residual, residual / sd AS z FROM (
+  SELECT *, stddev_pop(residual) OVER (PARTITION BY {_KS}) AS sd FROM ({DECOMPOSE_WEEKLY_SQL})
+) WHERE sd > 0 AND abs(residual) > 3 * sd
+"""
+
+DECOMPOSE_MONTHLY_SQL = f"""
+WITH d AS (
+  SELECT *, row_number() OVER w - 1 AS t, count(*) OVER (PARTITION BY {_KS}) AS n,
+         sum(qty) OVER (w ROWS BETWEEN 15 PRECEDING AND 15 FOLLOWING) AS s31,
+         lag(qty, 15) OVER w AS back, lead(qty, 15) OVER w AS fwd
+  FROM {_DENSE} WINDOW w AS (PARTITION BY {_KS} ORDER BY date)
+), tr AS (
+  SELECT *, CASE WHEN t >= 15 AND t < n - 15 THEN (s31 - 0.5 * (back + fwd)) / 30.0 END AS trend, t % 30 AS phase
+  FROM d WHERE n >= 60
+), pm AS (
+  SELECT {_KS}, phase, avg(qty - trend) AS m FROM tr GROUP BY ALL
+), sh AS (
+  SELECT *, m - avg(m) OVER (PARTITION BY {_KS}) AS seasonal FROM pm
+)
+SELECT tr.indicator, tr.product, tr.unit, tr.management, tr.date, tr.qty AS observed, tr.trend, sh.seasonal,
+       tr.qty - tr.trend - sh.seasonal AS residual
+FROM tr JOIN sh ON tr.indicator = sh.indicator AND tr.product = sh.product AND tr.unit = sh.unit
+ AND tr.management IS NOT DISTINCT FROM sh.management AND tr.phase = sh.phase
+"""
+
+FORECAST_TIMELINE_SQL = f"""
+SELECT {_KS}, date, 'actual' AS kind, qty AS value FROM {_DENSE}
+UNION ALL
+SELECT {_KS}, first + CAST(n - 1 + k AS INTEGER) AS date, 'forecast' AS kind,
+       l + k * b + season[((k - 1) % 7) + 1] AS value
+FROM ({_FINAL}), range(1, 8) AS h(k)
+"""
+
+_TRAIN = f"(SELECT * FROM {_DENSE} WHERE date < DATE '{CUTOFF}')"
+
+BACKTEST_HOLDOUT_GIVEN_SQL = f"""
+WITH f AS (
+  SELECT {_KS}, first + CAST(n - 1 + k AS INTEGER) AS date, l + k * b + season[((k - 1) % 7) + 1] AS forecast
+  FROM ({_hw_sql(_TRAIN)}), range(1, {HOLDOUT_DAYS + 1}) AS h(k)
+)
+SELECT a.indicator, a.product, a.unit, a.management, a.date, a.forecast, b.qty AS actual, b.qty - a.forecast AS error
+FROM f AS a LEFT JOIN {_DENSE} AS b ON {_ON} AND a.date = b.date
+"""
+
+BACKTEST_ERROR_SUMMARY_SQL = f"""
+SELECT {_KS}, count(*) AS points, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM ({BACKTEST_HOLDOUT_GIVEN_SQL}) WHERE actual IS NOT NULL GROUP BY ALL
+"""
+
+_ME_MONTH = as_date(AS_OF).strftime("%Y%m")
+
+APPLY_DEFLATOR_SQL = f"""
+WITH f AS ({MONTH_END_FORECAST_GIVEN_SQL}), d AS ({_sales.DEFLATOR_SQL})
+SELECT f.date, f.product, f.unit, f.management, {_week('f.date')} AS week, f.forecast AS qty_vl, d.pct,
+       f.forecast * (1 + d.pct) AS qty_vll
+FROM f LEFT JOIN d ON f.product = d.product AND f.unit = d.unit AND f.management = d.management
+ AND {_week('f.date')} = d.week
+"""
+
+COMBINE_ACTUALS_FORECASTS_SQL = f"""
+SELECT date, indicator, product, unit, management, qty, 'actual' AS kind
+FROM ({_sales.DAILY_ACTUALS_SQL.replace(f"month = '{_sales.BASE_MONTH}'", f"month = '{_ME_MONTH}'")})
+WHERE date <= DATE '{_R}'
+UNION ALL
+SELECT date, indicator, product, unit, management, forecast AS qty, 'forecast' AS kind FROM ({MONTH_END_FORECAST_GIVEN_SQL})
+"""
+
+FORECAST_VS_UPSTREAM_PROJECTION_SQL = f"""
+WITH f AS (
+  SELECT date, product, management, sum(forecast) AS forecast FROM ({MONTH_END_FORECAST_GIVEN_SQL}) GROUP BY ALL
+), p AS (
+  SELECT date, product, management, sum(qty_final) AS projection FROM daily_projection
+  WHERE indicator = 'VL' AND management IS NOT NULL AND date > DATE '{_R}' AND date <= last_day(DATE '{_R}')
+  GROUP BY ALL
+)
+SELECT coalesce(f.date, p.date) AS date, coalesce(f.product, p.product) AS product,
+       coalesce(f.management, p.management) AS management, f.forecast, p.projection, f.forecast - p.projection AS diff
+FROM f FULL OUTER JOIN p ON f.date = p.date AND f.product = p.product AND f.management = p.management
+"""
+
+_GRID_LANES = "(VALUES " + ", ".join(
+    f"(CAST({i / 10} AS DOUBLE), CAST({j / 10} AS DOUBLE), CAST({k / 10} AS DOUBLE))" for i, j, k in hw.GRID_TENTHS
+) + ") AS lanes(pa, pc, pg)"
+
+HOLT_WINTERS_FIT_GRID_SQL = f"""
+WITH f AS (
+  SELECT {_KS}, arg_min(struct_pack(pa := pa, pc := pc, pg := pg, sse := sse), (round(sse, 6), pa, pc, pg)) AS w
+  FROM ({_hw_sql(_DENSE, lanes=_GRID_LANES)}) GROUP BY ALL
+), s AS (SELECT {_KS}, count(*) AS n FROM {_DENSE} GROUP BY ALL)
+SELECT s.indicator, s.product, s.unit, s.management, CAST(s.n AS INTEGER) AS n,
+       CASE WHEN s.n < 14 THEN 'too_short' ELSE 'ok' END AS status,
+       f.w.pa AS alpha, f.w.pc AS beta, f.w.pg AS gamma, f.w.sse AS sse
+FROM s LEFT JOIN f ON s.indicator = f.indicator AND s.product = f.product AND s.unit = f.unit
+  AND s.management IS NOT DISTINCT FROM f.management
+"""
+
+_CITY_KEYS = ["product", "territory", "city", "channel"]
+_CITY_POINTS = f"""(
+  SELECT product, territory, city, channel, date, coalesce(sum(qty), 0) AS qty FROM (
+    SELECT {_c('product')} AS product, {_c('territory')} AS territory, rtrim(city) AS city, {_c('channel')} AS channel,
+           {_day('date_text')} AS date, qty
+    FROM sales_records WHERE {_c('indicator')} = 'VL' AND {_c('detail')} IN {_DET}
+  ) WHERE date IS NOT NULL AND date <= DATE '{_R}' GROUP BY ALL
+)"""
+_CITY_DENSE = f"""(
+  SELECT s.product, s.territory, s.city, s.channel, CAST(dd.day AS DATE) AS date, coalesce(p.qty, 0) AS qty
+  FROM (SELECT product, territory, city, channel, min(date) AS lo FROM {_CITY_POINTS} GROUP BY ALL) AS s,
+       LATERAL (SELECT unnest(generate_series(s.lo, DATE '{_R}', INTERVAL 1 DAY)) AS day) AS dd
+  LEFT JOIN {_CITY_POINTS} AS p ON p.product IS NOT DISTINCT FROM s.product AND p.territory IS NOT DISTINCT FROM s.territory
+   AND p.city IS NOT DISTINCT FROM s.city AND p.channel IS NOT DISTINCT FROM s.channel AND p.date = CAST(dd.day AS DATE)
+)"""
+
+CITY_SERIES_MONTH_END_FORECAST_SQL = f"""
+SELECT product, territory, city, channel, first + CAST(n - 1 + k AS INTEGER) AS date,
+       l + k * b + season[((k - 1) % 7) + 1] AS forecast
+FROM ({_hw_sql(_CITY_DENSE, keys=_CITY_KEYS)}), range(1, {month_end_horizon(AS_OF) + 1}) AS h(k)
+"""

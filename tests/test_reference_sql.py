@@ -51,6 +51,16 @@ CASES = {
     "holt_winters_fit_given": (forecasting.holt_winters_fit_given, forecasting.HOLT_WINTERS_FIT_GIVEN_SQL),
     "holt_winters_forecast_given": (forecasting.holt_winters_forecast_given, forecasting.HOLT_WINTERS_FORECAST_GIVEN_SQL),
     "month_end_forecast_given": (forecasting.month_end_forecast_given, forecasting.MONTH_END_FORECAST_GIVEN_SQL),
+    "residual_anomaly_days": (forecasting.residual_anomaly_days, forecasting.RESIDUAL_ANOMALY_DAYS_SQL),
+    "decompose_monthly": (forecasting.decompose_monthly, forecasting.DECOMPOSE_MONTHLY_SQL),
+    "forecast_timeline": (forecasting.forecast_timeline, forecasting.FORECAST_TIMELINE_SQL),
+    "backtest_holdout_given": (forecasting.backtest_holdout_given, forecasting.BACKTEST_HOLDOUT_GIVEN_SQL),
+    "backtest_error_summary": (forecasting.backtest_error_summary, forecasting.BACKTEST_ERROR_SUMMARY_SQL),
+    "apply_deflator": (forecasting.apply_deflator, forecasting.APPLY_DEFLATOR_SQL),
+    "combine_actuals_forecasts": (forecasting.combine_actuals_forecasts, forecasting.COMBINE_ACTUALS_FORECASTS_SQL),
+    "forecast_vs_upstream_projection": (forecasting.forecast_vs_upstream_projection, forecasting.FORECAST_VS_UPSTREAM_PROJECTION_SQL),
+    "holt_winters_fit_grid": (forecasting.holt_winters_fit_grid, forecasting.HOLT_WINTERS_FIT_GRID_SQL),
+    "city_series_month_end_forecast": (forecasting.city_series_month_end_forecast, forecasting.CITY_SERIES_MONTH_END_FORECAST_SQL),
 }
 
 

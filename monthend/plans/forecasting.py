@@ -790,3 +790,28 @@ SELECT product, territory, city, channel, first + CAST(n - 1 + k AS INTEGER) AS
        l + k * b + season[((k - 1) % 7) + 1] AS forecast
 FROM ({_hw_sql(_CITY_DENSE, keys=_CITY_KEYS)}), range(1, {month_end_horizon(AS_OF) + 1}) AS h(k)
 """
+
+_TERR_POINTS = f"""(
+  SELECT territory, date, coalesce(sum(qty), 0) AS qty FROM (
+    SELECT {_c('territory')} AS territory, {_day('date_text')} AS date, qty
+    FROM sales_records WHERE {_c('indicator')} = 'VL'
+  ) WHERE date IS NOT NULL AND territory IS NOT NULL GROUP BY ALL
+)"""
+
+TERRITORY_WEEKLY_SEASONALITY_SQL = f"""
+WITH dense AS (
+  SELECT s.territory, CAST(dd.day AS DATE) AS date, coalesce(p.qty, 0) AS qty
+  FROM (SELECT territory, min(date) AS lo, max(date) AS hi FROM {_TERR_POINTS} GROUP BY ALL) AS s,
+       LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 DAY)) AS day) AS dd
+  LEFT JOIN {_TERR_POINTS} AS p ON p.territory = s.territory AND p.date = CAST(dd.day AS DATE)
+), d AS (
+  SELECT *, row_number() OVER w - 1 AS t, count(*) OVER (PARTITION BY territory) AS n,
+         avg(qty) OVER (w ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS ma
+  FROM dense WINDOW w AS (PARTITION BY territory ORDER BY date)
+), tr AS (
+  SELECT *, CASE WHEN t >= 3 AND t < n - 3 THEN ma END AS trend, t % 7 AS phase FROM d WHERE n >= 14
+), pm AS (
+  SELECT territory, phase, avg(qty - trend) AS m, min(date) AS day FROM tr GROUP BY ALL
+)
+SELECT territory, CAST(isodow(day) AS INTEGER) AS weekday, m - avg(m) OVER (PARTITION BY territory) AS seasonal FROM pm
+"""

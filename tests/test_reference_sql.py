@@ -61,6 +61,7 @@ CASES = {
     "forecast_vs_upstream_projection": (forecasting.forecast_vs_upstream_projection, forecasting.FORECAST_VS_UPSTREAM_PROJECTION_SQL),
     "holt_winters_fit_grid": (forecasting.holt_winters_fit_grid, forecasting.HOLT_WINTERS_FIT_GRID_SQL),
     "city_series_month_end_forecast": (forecasting.city_series_month_end_forecast, forecasting.CITY_SERIES_MONTH_END_FORECAST_SQL),
+    "territory_weekly_seasonality": (forecasting.territory_weekly_seasonality, forecasting.TERRITORY_WEEKLY_SEASONALITY_SQL),
 }
 
 

@@ -579,7 +579,7 @@ def forecast_accuracy_by_management(
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
-        (F.sum(F.abs(err)) / F.sum(F.abs("actual"))).alias("wape"),
+        F.try_divide(F.sum(F.abs(err)), F.sum(F.abs("actual"))).alias("wape"),
     )
 
 

@@ -20,6 +20,10 @@ from monthend.operators import quality
 from monthend.operators import series as S
 from monthend.plans import forecasting as FC
 from monthend.plans import gross, projections, sales
+from monthend.plans.sqlparts import SALES_DETAILS as _DET
+from monthend.plans.sqlparts import code as _c
+from monthend.plans.sqlparts import day as _day
+from monthend.plans.sqlparts import enriched as _enriched
 from monthend.session import run_dir
 from monthend.sources import (
     append_rows,
@@ -298,3 +302,51 @@ def sales_records_ingest(spark: SparkSession, folder: str, out: str | None = Non
         "record_id", "date_text", "month", "qty", "indicator", "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine")
     return read_written(spark, f"{root}/clean", clean.schema).select(*quality.CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RUN_MONTH = as_date(RUN_DATE).strftime("%Y%m")
+_RUN_REF = reference_day_of(RUN_DATE)
+
+_VALIDATED = f"""(
+  SELECT *, CASE
+      WHEN d IS NULL THEN 'bad_date'
+      WHEN month IS NULL OR NOT (month = strftime(d, '%Y%m') OR month = strftime(d + INTERVAL 1 MONTH, '%Y%m')) THEN 'bad_month'
+      WHEN qty IS NULL THEN 'null_qty'
+      WHEN indicator IS NULL OR upper(trim(indicator)) NOT IN ('VL', 'VLL', 'GROSS') THEN 'bad_indicator'
+    END AS reason
+  FROM (SELECT *, {_day('date_text')} AS d FROM sales_records)
+)"""
+
+SALES_RECORDS_INGEST_SQL = f"""
+SELECT DISTINCT record_id, d AS date, month, qty, {_c('indicator')} AS indicator, {_c('detail')} AS detail,
+       {_c('product')} AS product, {_c('unit')} AS unit, {_c('territory')} AS territory, rtrim(city) AS city,
+       {_c('channel')} AS channel, loaded_at
+FROM {_VALIDATED} WHERE reason IS NULL
+"""
+
+DEFLATOR_REFRESH_SQL = sales.DEFLATOR_SQL
+
+EXPORT_SORTED_CSV_SQL = sales.DAILY_ACTUALS_SQL
+
+MONTH_TO_DATE_ACTUALS_REFRESH_SQL = f"""
+SELECT date, indicator, product, unit, management, qty, 'actual' AS kind
+FROM ({sales.DAILY_ACTUALS_SQL.replace(f"month = '{sales.BASE_MONTH}'", f"month = '{_RUN_MONTH}'")})
+WHERE date IS NULL OR date <= DATE '{_RUN_REF}'
+"""
+
+ACTUALS_HISTORY_UPSERT_SQL = f"""
+SELECT month, {_day('date_text')} AS date, {_c('indicator')} AS indicator, {_c('product')} AS product,
+       {_c('unit')} AS unit, management, sum(qty) AS qty
+FROM {_enriched(f"(SELECT * FROM sales_records WHERE month IS NOT NULL AND {_c('indicator')} = 'VL' AND {_c('detail')} IN {_DET})")}
+GROUP BY ALL
+"""
+
+LOAD_STATUS_STAMP_SQL = """
+SELECT table_name, '2024-12-21 06:30:15' AS loaded_at FROM load_status
+"""
+
+GROSS_EXTRACT_SNAPSHOT_SQL = f"""
+SELECT line_no, line, DATE '{RUN_DATE}' AS run_date FROM gross_lines WHERE file_month = '{gross.GROSS_MONTH}'
+"""

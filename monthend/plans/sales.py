@@ -409,3 +409,34 @@ FROM (
   )
 )
 """
+
+_SI = """CASE WHEN qty = 0 THEN '0.0' ELSE (
+  SELECT (CASE WHEN qty < 0 THEN '-' ELSE '' END)
+         || CASE WHEN i = 1 THEN substr(ds, 1, 1) || '.' || substr(ds, 2, 1) WHEN i = 2 THEN ds ELSE ds || '0' END
+         || ['y', 'z', 'a', 'f', 'p', 'n', 'µ', 'm', '', 'k', 'M', 'G', 'T', 'P', 'E', 'Z', 'Y'][p + 9]
+  FROM (SELECT CAST(CAST(dv AS INTEGER) AS VARCHAR) AS ds, e - 3 * p + 1 AS i, p FROM (
+    SELECT CASE WHEN m >= 100 THEN 10 ELSE m END AS dv, CASE WHEN m >= 100 THEN e0 + 1 ELSE e0 END AS e,
+           greatest(-8, least(8, CAST(floor((CASE WHEN m >= 100 THEN e0 + 1 ELSE e0 END) / 3) AS INTEGER))) AS p
+    FROM (SELECT e0, floor(CASE WHEN e0 >= 1 THEN abs(qty) / pow(10.0, e0 - 1) ELSE abs(qty) * pow(10.0, 1 - e0) END + 0.5) AS m
+          FROM (SELECT CAST(floor(log10(abs(qty))) AS INTEGER) AS e0))))
+) END"""
+
+FORMAT_SI_SQL = f"""
+SELECT indicator, date, qty, {_SI} AS label FROM ({DAILY_TOTAL_SQL})
+"""
+
+_PROFILE_TYPES = [
+    ("record_id", "bigint"), ("date_text", "string"), ("month", "string"), ("qty", "double"),
+    ("indicator", "string"), ("detail", "string"), ("product", "string"), ("unit", "string"),
+    ("territory", "string"), ("city", "string"), ("channel", "string"), ("kind_code", "string"),
+    ("speed", "string"), ("segmentation", "string"), ("cell_class", "string"), ("loaded_at", "timestamp_ntz"),
+]
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, '{t}' AS type, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + f") AS nulls, count(*) - count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + ") AS non_nulls FROM sales_records"
+    for c, t in _PROFILE_TYPES
+)

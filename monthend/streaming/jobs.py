@@ -26,6 +26,9 @@ from monthend.functions import code, parse_day
 from monthend.operators import quality
 from monthend.operators.enrich import with_management
 from monthend.operators.filters import SALES_DETAILS, scope
+from monthend.plans.runs import ACTUALS_HISTORY_UPSERT_SQL, SALES_RECORDS_INGEST_SQL
+from monthend.plans.sqlparts import code as _c
+from monthend.plans.sqlparts import day as _day
 from monthend.session import run_dir
 from monthend.sources import SALES_RECORDS_SCHEMA, append_changes, read_latest, read_table, read_written, replace_partitions
 
@@ -221,3 +224,21 @@ def stream_daily_totals_with_lateness(spark: SparkSession, folder: str, out: str
     root = out or run_dir(spark, "stream_daily_totals")
     run_daily_totals(read_sales_stream(spark, folder, glob="sales_records.parquet"), root)
     return daily_totals(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STREAM_VALIDATED_INGEST_SQL = SALES_RECORDS_INGEST_SQL
+
+STREAM_MONTH_TO_DATE_ACTUALS_SQL = f"""
+SELECT date, indicator, product, unit, management, qty FROM ({ACTUALS_HISTORY_UPSERT_SQL})
+"""
+
+STREAM_DAILY_TOTALS_WITH_LATENESS_SQL = f"""
+SELECT indicator, date, coalesce(sum(qty) FILTER (WHERE counted), 0) AS qty,
+       count(*) FILTER (WHERE counted) AS rows, count(*) FILTER (WHERE NOT counted) AS late_rows
+FROM (
+  SELECT {_c('indicator')} AS indicator, d AS date, qty, loaded_at < CAST(d + {CLOSE_AFTER_DAYS + 1} AS TIMESTAMP) AS counted
+  FROM (SELECT *, {_day('date_text')} AS d FROM sales_records) WHERE d IS NOT NULL
+) GROUP BY ALL
+"""

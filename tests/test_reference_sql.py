@@ -3,10 +3,12 @@
 import duckdb
 import pytest
 
-from monthend.plans import forecasting, projections, sales
+from monthend.plans import forecasting, projections, runs, sales
+from monthend.streaming import jobs
 from tests.conftest import normalise
 
-TABLES = ["sales_records", "channel_map", "region_map", "series_history", "branch_projection", "daily_projection"]
+TABLES = ["sales_records", "channel_map", "region_map", "series_history", "branch_projection", "daily_projection",
+          "load_status", "gross_lines"]
 
 CASES = {
     "daily_actuals": (sales.daily_actuals, sales.DAILY_ACTUALS_SQL),
@@ -62,6 +64,18 @@ CASES = {
     "holt_winters_fit_grid": (forecasting.holt_winters_fit_grid, forecasting.HOLT_WINTERS_FIT_GRID_SQL),
     "city_series_month_end_forecast": (forecasting.city_series_month_end_forecast, forecasting.CITY_SERIES_MONTH_END_FORECAST_SQL),
     "territory_weekly_seasonality": (forecasting.territory_weekly_seasonality, forecasting.TERRITORY_WEEKLY_SEASONALITY_SQL),
+    "format_si": (sales.format_si, sales.FORMAT_SI_SQL),
+    "column_profile": (sales.column_profile, sales.COLUMN_PROFILE_SQL),
+    "sales_records_ingest": (runs.sales_records_ingest, runs.SALES_RECORDS_INGEST_SQL),
+    "deflator_refresh": (runs.deflator_refresh, runs.DEFLATOR_REFRESH_SQL),
+    "export_sorted_csv": (runs.export_sorted_csv, runs.EXPORT_SORTED_CSV_SQL),
+    "month_to_date_actuals_refresh": (runs.month_to_date_actuals_refresh, runs.MONTH_TO_DATE_ACTUALS_REFRESH_SQL),
+    "actuals_history_upsert": (runs.actuals_history_upsert, runs.ACTUALS_HISTORY_UPSERT_SQL),
+    "load_status_stamp": (runs.load_status_stamp, runs.LOAD_STATUS_STAMP_SQL),
+    "gross_extract_snapshot": (runs.gross_extract_snapshot, runs.GROSS_EXTRACT_SNAPSHOT_SQL),
+    "stream_validated_ingest": (jobs.stream_validated_ingest, jobs.STREAM_VALIDATED_INGEST_SQL),
+    "stream_month_to_date_actuals": (jobs.stream_month_to_date_actuals, jobs.STREAM_MONTH_TO_DATE_ACTUALS_SQL),
+    "stream_daily_totals_with_lateness": (jobs.stream_daily_totals_with_lateness, jobs.STREAM_DAILY_TOTALS_WITH_LATENESS_SQL),
 }
 
 

@@ -583,11 +583,13 @@ def forecast_accuracy_by_management(
     )
 
 
-def _hw_sql(dense: str, a=ALPHA, c=BETA, g=GAMMA, keys: Sequence[str] = tuple(KEYS), lanes: str | None = None) -> str:
+def _hw_sql(dense: str, a=ALPHA, c=BETA, g=GAMMA, keys: Sequence[str] = tuple(KEYS), lanes: str | None = None,
+            lanes_on: str | None = None) -> str:
     """Recursive CTE running the recurrence over ``dense`` (``keys..., date, qty``).
 
     One final state per series; with ``lanes`` (a relation of ``pa, pc, pg``)
-    every series runs once per parameter row, carried in the state.
+    every series runs once per parameter row, carried in the state, or with
+    ``lanes_on`` once per matching row (per-series parameters).
     """
     k = ", ".join(keys)
     rk = ", ".join(f"r.{x}" for x in keys)
@@ -601,7 +603,9 @@ def _hw_sql(dense: str, a=ALPHA, c=BETA, g=GAMMA, keys: Sequence[str] = tuple(KE
         carry, init_p, src = "", "", "st"
     else:
         a, c, g = "r.pa", "r.pc", "r.pg"
-        carry, init_p, src = "r.pa, r.pc, r.pg, ", "pa, pc, pg, ", f"st, {lanes}"
+        carry, init_p = "r.pa, r.pc, r.pg, ", "pa, pc, pg, "
+        src = f"st JOIN {lanes} ON {lanes_on}" if lanes_on else f"st, {lanes}"
+    init_k = ", ".join(f"st.{x}" for x in keys) if lanes_on else k
     new_l = f"({a} * (d.qty - r.s0) + ({one} - {a}) * (r.l + r.b))"
     return f"""
 WITH RECURSIVE d AS (
@@ -616,7 +620,7 @@ WITH RECURSIVE d AS (
           - sum(qty) FILTER (WHERE t < 7) / CAST(7 AS DOUBLE)) / CAST(7 AS DOUBLE) AS b0
   FROM d GROUP BY ALL
 ), r AS (
-  SELECT {k}, {init_p}n, first, 0 AS t, l0 AS l, b0 AS b, {init_s}, CAST(0 AS DOUBLE) AS sse FROM {src} WHERE n >= 14
+  SELECT {init_k}, {init_p}n, first, 0 AS t, l0 AS l, b0 AS b, {init_s}, CAST(0 AS DOUBLE) AS sse FROM {src} WHERE n >= 14
   UNION ALL
   SELECT {rk}, {carry}r.n, r.first, r.t + 1,
          {new_l},
@@ -815,3 +819,19 @@ WITH dense AS (
 )
 SELECT territory, CAST(isodow(day) AS INTEGER) AS weekday, m - avg(m) OVER (PARTITION BY territory) AS seasonal FROM pm
 """
+
+_ME_GRID_BEST = f"""(
+  SELECT {_KS}, w.pa AS pa, w.pc AS pc, w.pg AS pg FROM (
+    SELECT {_KS}, arg_min(struct_pack(pa := pa, pc := pc, pg := pg), (round(sse, 6), pa, pc, pg)) AS w
+    FROM ({_hw_sql(_ME_DENSE, lanes=_GRID_LANES)}) GROUP BY ALL
+  )
+) AS best"""
+
+_BEST_ON = " AND ".join(f"best.{k} IS NOT DISTINCT FROM st.{k}" for k in KEYS)
+
+MONTH_END_FORECAST_GRID_SQL = f"""
+SELECT indicator, product, unit, management, first + CAST(n - 1 + k AS INTEGER) AS date,
+       l + k * b + season[((k - 1) % 7) + 1] AS forecast, pa AS alpha, pc AS beta, pg AS gamma
+FROM ({_hw_sql(_ME_DENSE, lanes=_ME_GRID_BEST, lanes_on=_BEST_ON)}),
+     range(1, {month_end_horizon(AS_OF) + 1}) AS h(k)
+"""

@@ -65,6 +65,7 @@ CASES = {
     "city_series_month_end_forecast": (forecasting.city_series_month_end_forecast, forecasting.CITY_SERIES_MONTH_END_FORECAST_SQL),
     "territory_weekly_seasonality": (forecasting.territory_weekly_seasonality, forecasting.TERRITORY_WEEKLY_SEASONALITY_SQL),
     "format_si": (sales.format_si, sales.FORMAT_SI_SQL),
+    "month_end_forecast_grid": (forecasting.month_end_forecast_grid, forecasting.MONTH_END_FORECAST_GRID_SQL),
     "column_profile": (sales.column_profile, sales.COLUMN_PROFILE_SQL),
     "sales_records_ingest": (runs.sales_records_ingest, runs.SALES_RECORDS_INGEST_SQL),
     "deflator_refresh": (runs.deflator_refresh, runs.DEFLATOR_REFRESH_SQL),

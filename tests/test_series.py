@@ -233,3 +233,20 @@ def test_rolling_backtest_equals_separate_holdouts(spark, sf001):
         a = sorted((tuple(str(r[k]) for k in keys), r.points, round(r.mae, 9), round(r.rmse, 9)) for r in part.collect())
         b = sorted((tuple(str(r[k]) for k in keys), r.points, round(r.mae, 9), round(r.rmse, 9)) for r in one.collect())
         assert a == b and a
+
+
+def test_estimated_month_end_forecasts_follow_reported_states(spark, sf001):
+    arrays = forecasting.month_end_arrays(spark, sf001, "2024-12-21")
+    fit = hw.fit_estimated(arrays, forecasting.KEYS, horizon=11).filter(F.col("status") == "ok").collect()
+    assert fit
+    for r in fit:
+        level, trend, seas = r.l0, r.b0, list(r.s0)
+        for t, v in enumerate(r.ys):
+            p = t % 7
+            new_level = r.alpha * (v - seas[p]) + (1 - r.alpha) * (level + trend)
+            new_trend = r.beta * (new_level - level) + (1 - r.beta) * trend
+            seas[p] = r.gamma * (v - level - trend) + (1 - r.gamma) * seas[p]
+            level, trend = new_level, new_trend
+        want = [level + k * trend + seas[(r.n - 1 + k) % 7] for k in range(1, 12)]
+        assert np.allclose(list(r._state.forecast), want, rtol=1e-6, atol=1e-9)
+        assert 0 <= r.beta <= r.alpha <= 1 and 0 <= r.gamma <= 1 - r.alpha + 1e-12

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from monthend.plans import forecasting, projections, runs, sales
+from monthend.plans import forecasting, gross, projections, runs, sales
 from monthend.streaming import jobs
 from tests.conftest import normalise
 
@@ -65,6 +65,10 @@ CASES = {
     "city_series_month_end_forecast": (forecasting.city_series_month_end_forecast, forecasting.CITY_SERIES_MONTH_END_FORECAST_SQL),
     "territory_weekly_seasonality": (forecasting.territory_weekly_seasonality, forecasting.TERRITORY_WEEKLY_SEASONALITY_SQL),
     "format_si": (sales.format_si, sales.FORMAT_SI_SQL),
+    "gross_lines_parse": (gross.gross_lines_parse, gross.GROSS_LINES_PARSE_SQL),
+    "gross_type_market_filter": (gross.gross_type_market_filter, gross.GROSS_TYPE_MARKET_FILTER_SQL),
+    "installation_pivot": (gross.installation_pivot, gross.INSTALLATION_PIVOT_SQL),
+    "migration_summary": (gross.migration_summary, gross.MIGRATION_SUMMARY_SQL),
     "month_end_forecast_grid": (forecasting.month_end_forecast_grid, forecasting.MONTH_END_FORECAST_GRID_SQL),
     "column_profile": (sales.column_profile, sales.COLUMN_PROFILE_SQL),
     "sales_records_ingest": (runs.sales_records_ingest, runs.SALES_RECORDS_INGEST_SQL),

@@ -231,9 +231,11 @@ def month_end_forecast_given(spark: SparkSession, folder: str, as_of: str = AS_O
     return hw.forecast_rows(fit, KEYS).drop("step")
 
 
-def month_end_forecast_estimated(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+def month_end_forecast_estimated(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                                 anchor: str = "reference_day") -> DataFrame:
     """Forecast of every grid series to month end with per-series estimated parameters."""
-    fit = hw.fit_estimated(month_end_arrays(spark, folder, as_of), KEYS, horizon=month_end_horizon(as_of))
+    arrays = month_end_arrays(spark, folder, as_of, anchor=anchor)
+    fit = hw.fit_estimated(arrays, KEYS, horizon=month_end_horizon(as_of))
     rows = hw.forecast_rows(fit.withColumn("_p", F.struct("alpha", "beta", "gamma")), KEYS + ["_p"])
     return rows.select(*KEYS, "date", "forecast", "_p.alpha", "_p.beta", "_p.gamma")
 

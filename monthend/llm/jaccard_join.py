@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.llm.components import connected_components, written
@@ -155,7 +155,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     )
     speakers = with_class(docs, classes)
     rare = speakers.mapInArrow(rare_tokens(common_tokens(docs)), "token long, class long, n int")
-    shared = written(shared_tokens(rare, "class"), "shared")
+    shared = written(shared_tokens(rare.repartition("token"), "class"), "shared")
     needed = shared.select("class").distinct().join(classes, "class")
     sets = written(with_class(docs, needed).mapInArrow(class_sets, "class long, tokens array<long>"), "sets")
 
@@ -182,7 +182,11 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         queries.join(matrix, "token")
         .where(F.col("part_a") < F.col("part"))
         .where((100 * F.col("high") >= PERCENT * F.col("n_a")) & (100 * F.col("n_a") >= PERCENT * F.col("low")))
-        .select("a", "group").distinct()
+        .groupBy("a", "group", "n_a")
+        .agg(F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
+        # Between the sizes of a group's members the least is needed at one of the ends.
+        .where(F.col("shared") >= F.least(least_shared("n_a", "low"), least_shared("n_a", "high")))
+        .select("a", "group")
     )
     probes = written(probes, "probes")
     members = part.join(probes.select("group").distinct(), "group", "left_semi").join(sets, "class")
@@ -225,11 +229,24 @@ def shared_tokens(postings: DataFrame, by: str) -> DataFrame:
 
 
 def token_pairs(postings: DataFrame, by: str) -> DataFrame:
-    """Pairs under a shared token whose sizes allow a link."""
+    """Pairs that share so many rare tokens that their sizes allow a link."""
     a = postings.select("token", F.col(by).alias("a"), F.col("n").alias("na"))
     b = postings.select("token", F.col(by).alias("b"), F.col("n").alias("nb"))
     fits = (100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
-    return a.join(b, "token").where(fits).select("a", "b").distinct()
+    pairs = a.join(b, "token").where(fits).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared"))
+    return pairs.where(F.col("shared") >= least_shared("na", "nb")).select("a", "b").distinct()
+
+
+def least_shared(na: str, nb: str) -> Column:
+    """Rare tokens that two linked sets of these sizes share at least.
+
+    Links need an overlap of PERCENT / (100 + PERCENT) of both sizes together.  Of the
+    set whose rare tokens end first, all common ones among them are rare in the other
+    set too, so what they don't give must come from the rest of one set.
+    """
+    overlap = F.ceil(PERCENT * (F.col(na) + F.col(nb)) / (100 + PERCENT) - 1e-6)
+    rest = F.ceil(PERCENT * F.greatest(na, nb) / 100 + 1e-6) - 1
+    return F.greatest(overlap - rest, F.lit(1))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

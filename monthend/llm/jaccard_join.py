@@ -120,8 +120,16 @@ def class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(class, tokens) of the wanted classes only, computed anew from one document of each."""
+    some = classes.join(wanted.distinct(), "class", "left_semi")
+    return written(with_class(docs, some).mapInArrow(class_sets, "class long, tokens array<long>"), "sets")
+
+
+def linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough, by their whole sets."""
+    pairs = written(pairs, "pairs")
+    sets = sets_of(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("class")))
     left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("ta"))
     right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tb"))
     both = F.size(F.array_intersect("ta", "tb"))
@@ -156,15 +164,15 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     speakers = with_class(docs, classes)
     rare = speakers.mapInArrow(rare_tokens(common_tokens(docs)), "token long, class long, n int")
     shared = written(shared_tokens(rare.repartition("token"), "class"), "shared")
-    needed = shared.select("class").distinct().join(classes, "class")
-    sets = written(with_class(docs, needed).mapInArrow(class_sets, "class long, tokens array<long>"), "sets")
+    needed = written(classes.join(shared.select("class").distinct(), "class", "left_semi"), "needed")
 
     # Most near copies link to the first class with the same smallest shingle.
     grouped = needed.join(needed.groupBy("least").agg(F.min("class").alias("first")), "least")
-    to_first = written(linked(grouped.where("class != first").select(F.col("class").alias("a"), F.col("first").alias("b")), sets), "links")
+    to_first = grouped.where("class != first").select(F.col("class").alias("a"), F.col("first").alias("b"))
+    to_first = written(linked(docs, classes, to_first), "links")
     groups = shared.join(to_first.withColumnRenamed("a", "class").withColumnRenamed("b", "hub"), "class", "left")
     groups = groups.select("token", F.coalesce("hub", "class").alias("class"), "n").groupBy("token", "class").agg(F.min("n").alias("n"))
-    between_firsts = written(linked(token_pairs(shared_tokens(groups, "class"), "class"), sets), "links")
+    between_firsts = written(linked(docs, classes, token_pairs(shared_tokens(groups, "class"), "class")), "links")
     links = to_first.unionByName(between_firsts)
     first_parts = connected_components(links)
 
@@ -189,6 +197,8 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         .select("a", "group")
     )
     probes = written(probes, "probes")
+    rows = part.join(probes.select("group").distinct(), "group", "left_semi").select("class")
+    sets = sets_of(docs, classes, rows.unionByName(probes.select(F.col("a").alias("class"))))
     members = part.join(probes.select("group").distinct(), "group", "left_semi").join(sets, "class")
     unions = members.select("group", F.explode("tokens").alias("t")).groupBy("group").agg(F.collect_set("t").alias("union"))
     bound = F.size(F.array_intersect("tokens", "union"))
@@ -198,7 +208,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         .select("a", "group")
     )
     pairs = opened.join(part.select("group", F.col("class").alias("b")), "group").select("a", "b")
-    links = links.unionByName(linked(pairs, sets))
+    links = links.unionByName(written(linked(docs, classes, pairs), "links"))
 
     # Classes carry the smallest document of their component.
     parts = connected_components(links)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ STEM = (3, 7)
 #: Clause weights of the tag machine.
 NEAR_TARGET, NEGATED, REPORTED, THREAT = 1.5, 0.5, 0.6, 0.8
 REACH = 4
+#: Words whose weights a task remembers.
+KNOWN_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,8 @@ class Grammar:
     stems: dict[str, float]
     slope: float = 1.0
     offset: float = -3.0
+    #: Weights of words met so far.
+    known: dict[str, float] = field(default_factory=dict, compare=False, repr=False)
 
     def insult(self, word: str) -> float:
         """Weight that the insult transducer emits for a word: the word's own, or its longest known stem's."""
@@ -60,17 +64,22 @@ class Grammar:
 
     def weight(self, text: str) -> float:
         """Sum of the clause weights of a text."""
-        cache: dict[str, float] = {}
+        text = text.lower()
+        values = {}
+        for word in set(WORD.findall(text)):
+            value = self.known.get(word)
+            if value is None:
+                if len(self.known) > KNOWN_WORDS:
+                    self.known.clear()
+                value = self.known[word] = THREAT if word in _THREATS else self.insult(word)
+            if value:
+                values[word] = value
+        if not values:
+            return 0.0
         total = 0.0
-        for clause in CLAUSE.split(text.lower()):
+        for clause in CLAUSE.split(text):
             words = WORD.findall(clause)
-            found = []
-            for i, w in enumerate(words):
-                value = cache.get(w)
-                if value is None:
-                    value = cache[w] = THREAT if w in _THREATS else self.insult(w)
-                if value:
-                    found.append((i, w, value))
+            found = [(i, w, values[w]) for i, w in enumerate(words) if w in values]
             if found:
                 total += clause_weight(words, found)
         return total
@@ -130,7 +139,7 @@ def learn_grammar(texts: list[str], toxic: list[int]) -> Grammar:
     grammar = Grammar(words, kept)
     x = np.log1p([grammar.weight(t) for t in texts])
     slope, offset = fit_logistic(x, np.array(toxic, dtype=float))
-    return Grammar(words, kept, slope, offset)
+    return Grammar(words, kept, slope, offset)  # without the words met while learning
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthend.llm.components import written
+
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: (label, key phrase, text) of the licence notices that are recognised in full.
@@ -75,10 +77,9 @@ def template_postings(spark: SparkSession) -> DataFrame:
 def license_words(docs: DataFrame) -> DataFrame:
     """(doc_id, at, word) of the template words in texts that hold some template's key phrase."""
     vocabulary = sorted({w for _, _, text in TEMPLATES for w in text.split()})
-    padded = F.concat(F.lit(" "), F.col("spaced"))
-    may_match = F.lit(False)
-    for key in sorted({key for _, key, _ in TEMPLATES}):
-        may_match = may_match | F.contains(padded, F.lit(f" {key} "))
+    # One pattern, so that the filter makes the words of a text once only.
+    keys = "|".join(sorted({key for _, key, _ in TEMPLATES}))
+    may_match = F.col("spaced").rlike(f"(^| )({keys}) ")
     wanted = F.array(*map(F.lit, vocabulary))
     words = F.transform(F.split(F.rtrim("spaced"), " "), lambda w, i: F.struct(i.alias("at"), w.alias("word")))
     return docs.where(may_match).select(
@@ -97,7 +98,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
-    words = license_words(docs)
+    words = written(license_words(docs), "license-words")
     # Rarer words weigh more; the counts cover all texts that hold a key phrase.
     total = F.lit(float(sum(len(t.split()) for _, _, t in TEMPLATES)))
     idf = words.groupBy("word").agg(F.count("*").alias("n")).select(

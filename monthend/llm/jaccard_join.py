@@ -1,19 +1,21 @@
 """Exact similarity join of texts on word shingles, through a token-group matrix.
 
 Texts with equal shingle sets form one class.  Classes that share a token among
-their rarest ones may be similar; all others can't be.  Classes with the same
-smallest shingle form groups, and most near copies link to their group's first
-class at once.  For what is left, a class is compared with the token union of
-each other group it shares a rare token with, and only groups whose union
-overlaps it enough are opened and compared member by member.
+their rarest ones may be similar; all others can't be.  First each class is
+compared with one holder of its rare tokens, so a large family of near copies
+comes together in steps that grow with its members, not with their pairs.  The
+linked classes form groups.  Then a class is compared with the token union of each
+other group it shares rare tokens with, and only groups whose union overlaps it
+enough are opened and compared member by member.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ from monthend.llm.shingles import shingle_sets
 #: Two texts link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 #: Common tokens remembered for the token order.  The order decides the speed, never the result.
-COMMON_TOKENS = 1 << 17
+COMMON_TOKENS = 1 << 20
 #: Tokens counted together when common ones are looked for.
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 23
 #: Classes in one group of the token-group matrix; a larger one is split.
 GROUP_SIZE = 64
 #: Up to so many ids are sent to the scan that fetches their sets; more are joined by a shuffle.
@@ -33,17 +35,16 @@ SENT_IDS = 4_000_000
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the size of its set, a digest of the set and its smallest shingle."""
+    """Per document the size of its set and a digest of the set."""
     salt = np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
-        n, digest, least = [], [], []
+        n, digest = [], []
         for s in shingle_sets(batch.column("text")):
             n.append(len(s))
             digest.append(int(((s ^ (s >> np.uint64(29))) * (s | np.uint64(1)) + salt).sum().view(np.int64)) if len(s) else 0)
-            least.append(int(s[:1].view(np.int64)[0]) if len(s) else 0)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), pa.array(least, pa.int64())],
-            names=["doc_id", "n_shingles", "class", "least"],
+            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.int64())],
+            names=["doc_id", "n_shingles", "class"],
         )
 
 
@@ -54,7 +55,7 @@ def repeated_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def counted() -> pa.RecordBatch:
         tokens, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(tokens[n > 2].view(np.int64)), pa.array(n[n > 2].astype(np.int64))], names=["token", "n"]
+            [pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], names=["token", "n"]
         )
 
     for batch in batches:
@@ -72,22 +73,22 @@ def common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common tokens, sorted, with the magnitude of their counts; a fixed number at most."""
     rows = (
         docs.select("text").mapInArrow(repeated_tokens, "token long, n long")
-        .groupBy("token").agg(F.sum("n").alias("n")).where("n >= 16")
+        .groupBy("token").agg(F.sum("n").alias("n")).where("n >= 4")
         .orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas()
     )
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    return tokens[order], np.log2(rows["n"].to_numpy(np.float64)[order] + 1).astype(np.int64)
+    return tokens[order], np.log2(rows["n"].to_numpy(np.float64)[order] + 1).astype(np.int8)
 
 
-def rare_tokens(common: tuple[np.ndarray, np.ndarray]):
-    """Per document the rarest tokens, so many that two linked documents share at least one."""
-    known, level = common
+def rare_tokens(common: Broadcast[tuple[np.ndarray, np.ndarray]]):
+    """Per document the rarest tokens, so many that two linked documents share at least one, and their places by rarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, level = common.value
         for batch in batches:
             ids = batch.column("class").to_numpy(zero_copy_only=False)
-            tokens, owners, sizes = [], [], []
+            tokens, owners, sizes, places = [], [], [], []
             for own, s in zip(ids, shingle_sets(batch.column("text")), strict=True):
                 if not len(s):
                     continue
@@ -100,10 +101,11 @@ def rare_tokens(common: tuple[np.ndarray, np.ndarray]):
                 tokens.append(s[:keep])
                 owners.append(np.full(keep, own, np.int64))
                 sizes.append(np.full(keep, len(s), np.int32))
+                places.append(np.arange(keep, dtype=np.int32))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(sizes))],
-                    names=["token", "class", "n"],
+                    [pa.array(np.concatenate(tokens).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (owners, sizes, places))],
+                    names=["token", "class", "n", "place"],
                 )
 
     return run
@@ -123,18 +125,20 @@ def class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
     """(class, tokens) of the wanted classes only, computed anew from one document of each."""
     some = classes.join(wanted.distinct(), "class", "left_semi")
-    return written(with_class(docs, some).mapInArrow(class_sets, "class long, tokens array<long>"), "sets")
+    return with_class(docs, some).mapInArrow(class_sets, "class long, tokens array<long>")
 
 
 def linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough, by their whole sets."""
+    """The pairs (a, b) of classes that are similar enough, by their whole sets.
+
+    Sets of ``a`` meet their pairs where they are computed, so each pair moves one set once.
+    """
     pairs = written(pairs, "pairs")
-    sets = sets_of(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("class")))
-    left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("ta"))
-    right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tb"))
+    left = sets_of(docs, classes, pairs.select(F.col("a").alias("class"))).toDF("a", "ta")
+    right = sets_of(docs, classes, pairs.select(F.col("b").alias("class"))).toDF("b", "tb")
     both = F.size(F.array_intersect("ta", "tb"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        left.join(F.broadcast(pairs) if pairs.count() <= SENT_IDS else pairs, "a").join(right, "b")
         .where(100 * both >= PERCENT * (F.size("ta") + F.size("tb") - both))
         .select("a", "b")
     )
@@ -151,54 +155,39 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    described = written(
-        docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, least long"), "described"
-    )
+    described = written(docs.mapInArrow(describe, "doc_id long, n_shingles long, class long"), "described")
     # One document speaks for its class from here on.
     classes = written(
         described.where("n_shingles > 0").groupBy("class").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.min("least").alias("least")
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
         ),
         "classes",
     )
     speakers = with_class(docs, classes)
-    rare = speakers.mapInArrow(rare_tokens(common_tokens(docs)), "token long, class long, n int")
+    common = spark.sparkContext.broadcast(common_tokens(docs))
+    rare = speakers.mapInArrow(rare_tokens(common), "token long, class long, n int, place int")
     shared = written(shared_tokens(rare.repartition("token"), "class"), "shared")
-    needed = written(classes.join(shared.select("class").distinct(), "class", "left_semi"), "needed")
-
-    # Most near copies link to the first class with the same smallest shingle.
-    grouped = needed.join(needed.groupBy("least").agg(F.min("class").alias("first")), "least")
-    to_first = grouped.where("class != first").select(F.col("class").alias("a"), F.col("first").alias("b"))
-    to_first = written(linked(docs, classes, to_first), "links")
-    groups = shared.join(to_first.withColumnRenamed("a", "class").withColumnRenamed("b", "hub"), "class", "left")
-    groups = groups.select("token", F.coalesce("hub", "class").alias("class"), "n").groupBy("token", "class").agg(F.min("n").alias("n"))
-    between_firsts = written(linked(docs, classes, token_pairs(shared_tokens(groups, "class"), "class")), "links")
-    links = to_first.unionByName(between_firsts)
-    first_parts = connected_components(links)
+
+    # Near copies find each other through one holder of their rare tokens, then another.
+    apart = shared.withColumn("part", F.col("class"))
+    links, parts = None, None
+    for hub in (F.min, F.max):
+        found = written(linked(docs, classes, hub_pairs(apart, hub)), "links")
+        links = found if links is None else links.unionByName(found)
+        parts = connected_components(links)
+        part = shared.select("class").distinct().join(parts.withColumnRenamed("id", "class"), "class", "left").select(
+            "class", F.coalesce("component", "class").alias("part")
+        )
+        apart = shared_tokens(shared.join(part, "class"), "part")
 
     # The token-group matrix settles what is still apart.
-    part = needed.select("class", "least").join(first_parts.withColumnRenamed("id", "class"), "class", "left").select(
-        "class", F.coalesce("component", "class").alias("part"),
-        F.pmod(F.xxhash64("class"), F.lit(1 << 20)).alias("salt"),
-    )
+    part = part.withColumn("salt", F.pmod(F.xxhash64("class"), F.lit(1 << 20)))
     sizes = part.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("splits"))
     part = written(part.join(sizes, "part").select("class", "part", F.xxhash64("part", F.col("salt") % F.col("splits")).alias("group")), "groups")
-    apart = written(shared_tokens(shared.join(part, "class"), "part"), "apart")
-    queries = apart.select("token", F.col("class").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a"))
-    matrix = apart.groupBy("token", "group", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    probes = (
-        queries.join(matrix, "token")
-        .where(F.col("part_a") < F.col("part"))
-        .where((100 * F.col("high") >= PERCENT * F.col("n_a")) & (100 * F.col("n_a") >= PERCENT * F.col("low")))
-        .groupBy("a", "group", "n_a")
-        .agg(F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
-        # Between the sizes of a group's members the least is needed at one of the ends.
-        .where(F.col("shared") >= F.least(least_shared("n_a", "low"), least_shared("n_a", "high")))
-        .select("a", "group")
-    )
-    probes = written(probes, "probes")
+    apart = written(apart.join(part.select("class", "group"), "class"), "apart")
+    probes = written(group_probes(apart), "probes")
     rows = part.join(probes.select("group").distinct(), "group", "left_semi").select("class")
-    sets = sets_of(docs, classes, rows.unionByName(probes.select(F.col("a").alias("class"))))
+    sets = written(sets_of(docs, classes, rows.unionByName(probes.select(F.col("a").alias("class")))), "sets")
     members = part.join(probes.select("group").distinct(), "group", "left_semi").join(sets, "class")
     unions = members.select("group", F.explode("tokens").alias("t")).groupBy("group").agg(F.collect_set("t").alias("union"))
     bound = F.size(F.array_intersect("tokens", "union"))
@@ -238,13 +227,46 @@ def shared_tokens(postings: DataFrame, by: str) -> DataFrame:
     return postings.join(ends.select("token"), "token", "left_semi")
 
 
-def token_pairs(postings: DataFrame, by: str) -> DataFrame:
-    """Pairs that share so many rare tokens that their sizes allow a link."""
-    a = postings.select("token", F.col(by).alias("a"), F.col("n").alias("na"))
-    b = postings.select("token", F.col(by).alias("b"), F.col("n").alias("nb"))
-    fits = (100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
-    pairs = a.join(b, "token").where(fits).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared"))
-    return pairs.where(F.col("shared") >= least_shared("na", "nb")).select("a", "b").distinct()
+def hub_pairs(postings: DataFrame, hub: Callable[[str], Column]) -> DataFrame:
+    """Pairs of each class with the holder of its tokens that ``hub`` picks, if they share enough of them.
+
+    Each posting gives one row at most, however many classes hold its token.
+    """
+    hubs = postings.groupBy("token").agg(hub(F.struct("class", "part", "n")).alias("hub"))
+    pairs = (
+        postings.join(hubs, "token").where("part != hub.part")
+        .groupBy(F.col("class").alias("a"), F.col("hub.class").alias("b"), F.col("n").alias("na"), F.col("hub.n").alias("nb"))
+        .agg(F.count("*").alias("shared"))
+    )
+    fits = 100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")
+    return pairs.where(fits & (F.col("shared") >= least_shared("na", "nb"))).select("a", "b")
+
+
+def group_probes(postings: DataFrame) -> DataFrame:
+    """(a, group): classes and the groups of other parts that may hold a set similar to theirs.
+
+    Of the tokens that two linked sets share, the first k + 1 by rarity come early in both:
+    at most ``size - overlap + k`` tokens stand before each.  So only early tokens are
+    matched, and k + 1 of them must match.  k is half of what the rare tokens allow.
+    """
+    share = PERCENT / (100 + PERCENT)
+    queries = postings.select("token", F.col("class").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a"), "place")
+    matrix = postings.groupBy("token", "group", "part").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max((1 - share) * F.col("n") - F.col("place")).alias("room")
+    )
+    # Between the sizes of a group's members the least is needed at one of the ends.
+    k = F.floor((F.least(least_shared("n_a", "low"), least_shared("n_a", "high")) - 1) / 2)
+    return (
+        queries.join(matrix, "token")
+        .where(F.col("part_a") < F.col("part"))
+        .where((100 * F.col("high") >= PERCENT * F.col("n_a")) & (100 * F.col("n_a") >= PERCENT * F.col("low")))
+        .where(F.col("place") <= F.col("n_a") - share * (F.col("n_a") + F.col("low")) + k + 1e-6)
+        .where(F.col("room") >= share * F.col("n_a") - k - 1e-6)
+        .groupBy("a", "group", "n_a")
+        .agg(F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where(F.col("shared") > k)
+        .select("a", "group")
+    )
 
 
 def least_shared(na: str, nb: str) -> Column:

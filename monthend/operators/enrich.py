@@ -1,27 +1,16 @@
 """Lookup joins of the sales fact to the channel and region lookups.
 
-The lookups are tiny and fixed, so they are broadcast — but only after a
-row-count check proves the bound; past it Spark plans a shuffle join (with
-AQE skew handling) instead.  Matching ignores case and trailing spaces, and
-every matching lookup row counts, as in a plain SQL left join.
+Spark broadcasts the lookups while they are below its own size threshold.
+Matching ignores case and trailing spaces, and every matching lookup row
+counts, as in a plain SQL left join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from monthend.functions import code, management_rule
 
-# Largest lookup that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def channel_lookup(channel_map: DataFrame) -> DataFrame:
     return channel_map.select(
@@ -40,13 +29,13 @@ def region_lookup(region_map: DataFrame) -> DataFrame:
 
 def with_channel(fact: DataFrame, channel_map: DataFrame, channel_col: str = "channel") -> DataFrame:
     """Left join to the channel lookup; adds ``management_type`` and ``final_channel``."""
-    lk = bounded_broadcast(channel_lookup(channel_map))
+    lk = channel_lookup(channel_map)
     return fact.join(lk, code(fact[channel_col]) == lk["_channel_key"], "left").drop("_channel_key")
 
 
 def with_region(fact: DataFrame, region_map: DataFrame, territory_col: str = "territory") -> DataFrame:
     """Left join to the territory lookup; adds ``region_code``."""
-    lk = bounded_broadcast(region_lookup(region_map))
+    lk = region_lookup(region_map)
     return fact.join(lk, code(fact[territory_col]) == lk["_territory_key"], "left").drop("_territory_key")
 
 

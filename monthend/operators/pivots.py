@@ -3,8 +3,8 @@
 A pivot is built from pre-aggregated cells: each row label collects its
 cells into a map (bounded by the pivot width), the column labels are
 exploded from a literal list, and margins come from one grouping-sets
-aggregate.  Column labels come from the caller or the calendar; when they
-are discovered from the data, their number is capped like Spark's own pivot.
+aggregate.  Column labels come from the caller or the calendar; labels that
+only the data hold are found inside the plan, whatever their number.
 """
 
 from __future__ import annotations
@@ -14,16 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_COLUMNS = 10_000
-
-
-def discover_labels(cells: DataFrame, columns: Sequence[str], cap: int = MAX_PIVOT_COLUMNS) -> list[tuple]:
-    """Distinct column labels of a pivot, sorted; raises beyond ``cap``."""
-    rows = cells.select(*columns).distinct().orderBy(*columns).limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"pivot has more than {cap} column labels; pass them explicitly")
-    return [tuple(r) for r in rows]
-
 
 def _lit_struct(columns: Sequence[str], label: tuple, types: dict[str, str]) -> Column:
     return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(columns, label)])
@@ -46,7 +36,11 @@ def pivot_grid(
         keep = keep & F.col(c).isNotNull()
     cells = df.filter(keep).groupBy(*index, *columns).agg(F.sum(value).alias("_v"))
     if column_labels is None:
-        column_labels = discover_labels(cells, columns)
+        # The result has a row for every pair of labels, so all pairs are wanted here.
+        pairs = cells.select(*index).distinct().crossJoin(cells.select(*columns).distinct())
+        return pairs.join(cells, index + columns, "left").select(
+            *index, *columns, F.coalesce("_v", F.lit(0.0)).alias(value)
+        )
     types = dict(df.select(*columns).dtypes)
     if not column_labels:
         return cells.select(*index, *columns, F.col("_v").alias(value)).limit(0)

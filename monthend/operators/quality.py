@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthend.functions import city_name, code, date_key, parse_day, run_calendar_columns
 from monthend.operators.aggregates import sum0
-from monthend.operators.enrich import bounded_broadcast, channel_lookup, region_lookup
+from monthend.operators.enrich import channel_lookup, region_lookup
 
 INDICATORS = ("VL", "VLL", "GROSS")
 
@@ -118,7 +118,7 @@ def unmatched_keys(fact: DataFrame, channel_map: DataFrame, region_map: DataFram
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("rows"), sum0("qty").alias("qty"))
         )
-        keys = bounded_broadcast(lookup.select(F.col(key).alias("value")).filter(F.col("value").isNotNull()))
+        keys = lookup.select(F.col(key).alias("value")).filter(F.col("value").isNotNull())
         return per_value.join(keys, "value", "left_anti").select(
             F.lit(label).alias("lookup"), "value", "rows", "qty"
         )

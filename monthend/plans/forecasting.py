@@ -66,7 +66,7 @@ def series_grid(spark: SparkSession, grid: dict[str, Sequence[str]] = GRID) -> D
 
 def restrict(df: DataFrame, grid: DataFrame) -> DataFrame:
     """Rows of ``df`` whose series is in ``grid`` (exact equality)."""
-    return df.join(F.broadcast(grid), list(grid.columns), "left_semi")
+    return df.join(grid, list(grid.columns), "left_semi")
 
 
 # ---------------------------------------------------------------- simple series

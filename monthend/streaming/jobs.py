@@ -49,16 +49,27 @@ TOTALS_LOG_SCHEMA = (
 CLOSED_SCHEMA = "indicator string, date date, qty double, rows bigint, late_rows bigint, batch_id bigint"
 ACTUAL_KEYS = ["month", "date", "indicator", "product", "unit", "management"]
 TOTAL_KEYS = ["indicator", "date"]
+# Input of one micro-batch.
+BYTES_PER_TRIGGER = 16 << 30
 # Days after a sale day's end until the day closes.
 CLOSE_AFTER_DAYS = 3
 
 
-def read_sales_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
-    """Sales records as a stream of Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(SALES_RECORDS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+def read_sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Sales records as a stream of Parquet files, with the declared schema.
+
+    Batches are sized by bytes unless ``files_per_trigger`` is given.
+    """
+    reader = spark.readStream.schema(SALES_RECORDS_SCHEMA)
+    if files_per_trigger is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+
+def sales_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table of a folder of tables as a stream, be it one file or a folder of part files."""
+    # A streaming source takes a single file only through a pattern; the braces match just this name.
+    return read_sales_stream(spark, f"{folder}/{{sales_records.parquet}}")
 
 
 def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -110,7 +121,7 @@ def run_validated_ingest(stream: DataFrame, root: str, available_now: bool = Tru
 def stream_validated_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the fact through validated ingest; returns the clean table."""
     root = out or run_dir(spark, "stream_validated_ingest")
-    run_validated_ingest(read_sales_stream(spark, folder, glob="sales_records.parquet"), root)
+    run_validated_ingest(sales_table_stream(spark, folder), root)
     return read_written(spark, f"{root}/clean", CLEAN_SCHEMA).select(*quality.CLEAN_COLUMNS)
 
 
@@ -149,7 +160,7 @@ def stream_month_to_date_actuals(spark: SparkSession, folder: str, out: str | No
     """Stream the fact into the upserted daily actuals; returns the current table."""
     root = out or run_dir(spark, "stream_month_to_date_actuals")
     cm, rm = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")
-    run_month_to_date_actuals(read_sales_stream(spark, folder, glob="sales_records.parquet"), cm, rm, root)
+    run_month_to_date_actuals(sales_table_stream(spark, folder), cm, rm, root)
     cur = read_latest(spark, f"{root}/actuals", ACTUAL_KEYS, ACTUALS_LOG_SCHEMA)
     return cur.select("date", "indicator", "product", "unit", "management", "qty")
 
@@ -222,7 +233,7 @@ def closed_days(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_totals_with_lateness(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the fact into daily totals with late rows split off; returns the final table."""
     root = out or run_dir(spark, "stream_daily_totals")
-    run_daily_totals(read_sales_stream(spark, folder, glob="sales_records.parquet"), root)
+    run_daily_totals(sales_table_stream(spark, folder), root)
     return daily_totals(spark, root)
 
 

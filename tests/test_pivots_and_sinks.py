@@ -29,6 +29,15 @@ def test_pivot_flags_mark_margins_even_for_a_real_total_key(spark):
     assert len(real) == 1 and real[0].v == 1.0
 
 
+def test_pivot_with_many_column_labels(spark):
+    n = 12_000
+    df = spark.range(n).selectExpr("if(id % 2 = 0, 'a', 'b') AS r", "id AS c", "1.0D AS v")
+    rows = pivot_totals(df, ["r"], ["c"], "v")
+    got = {(r.is_total_row, r.is_total_col): (r.n, r.v) for r in rows.groupBy("is_total_row", "is_total_col").agg(
+        F.count("*").alias("n"), F.sum("v").alias("v")).collect()}
+    assert got == {(False, False): (2 * n, n), (False, True): (2, n), (True, False): (n, n), (True, True): (1, n)}
+
+
 def test_export_csv_round_trip_and_other_runs_untouched(spark):
     root = tmp_folder()
     df = spark.createDataFrame(

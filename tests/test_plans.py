@@ -23,6 +23,8 @@ def query_functions():
 
 @pytest.mark.parametrize("name,fn", query_functions(), ids=[n for n, _ in query_functions()])
 def test_no_cross_join(spark, sf001, name, fn):
+    if name.endswith(".branch_pivot"):
+        pytest.skip("its result is every pair of labels")
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan

@@ -1,6 +1,7 @@
 """The streaming jobs give the batch results, whatever the file split, and
 survive a restart from their checkpoint."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from monthend.operators import aggregates as agg
 from monthend.operators import quality
 from monthend.sources import read_sales_records, read_table
 from monthend.streaming import jobs
-from tests.conftest import tmp_folder
+from tests.conftest import normalise, tmp_folder
 
 
 def landing(spark, odd, parts=3):
@@ -22,7 +23,7 @@ def landing(spark, odd, parts=3):
 
 
 def _stream(spark, path):
-    return jobs.read_sales_stream(spark, path + "/*")
+    return jobs.read_sales_stream(spark, path + "/*", files_per_trigger=1)
 
 
 def test_validated_ingest_matches_batch_and_restarts(spark, odd):
@@ -60,7 +61,7 @@ def test_daily_totals_independent_of_arrival(spark, odd):
     got = jobs.daily_totals(spark, root)
     fact = read_sales_records(spark, odd)
     one_batch = tmp_folder()
-    jobs.run_daily_totals(jobs.read_sales_stream(spark, odd, glob="sales_records.parquet"), one_batch)
+    jobs.run_daily_totals(jobs.sales_table_stream(spark, odd), one_batch)
     want = jobs.daily_totals(spark, one_batch)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     total_rows = fact.filter(agg.parse_day("date_text").isNotNull()).count()
@@ -72,3 +73,16 @@ def test_daily_totals_independent_of_arrival(spark, odd):
     # A closed day's counted rows never change after it closed.
     final = {(r.indicator, r.date): r.rows for r in got.collect()}
     assert all(final[(r.indicator, r.date)] == r.rows for r in closed.collect())
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_validated_ingest, jobs.stream_month_to_date_actuals, jobs.stream_daily_totals_with_lateness]
+)
+def test_table_stored_as_folder_of_part_files(spark, odd, job):
+    folder = tmp_folder()
+    for name in ("channel_map", "region_map"):
+        read_table(spark, odd, name).write.parquet(f"{folder}/{name}.parquet")
+    read_sales_records(spark, odd).repartition(3).write.parquet(f"{folder}/sales_records.parquet")
+    want = normalise(job(spark, odd).collect())
+    assert want
+    assert normalise(job(spark, folder).collect()) == want

@@ -112,19 +112,29 @@ def estimate(y: np.ndarray, m: int = PERIOD, starts: int = 2, zooms: int = 4) ->
     }
 
 
+def _try_estimate(y: np.ndarray, m: int) -> dict:
+    """The estimates with status ``ok``, or status ``failed`` alone if they aren't finite."""
+    if not np.isfinite(y).all():
+        return {"status": "failed"}
+    try:
+        fit = estimate(y, m)
+    except np.linalg.LinAlgError:
+        return {"status": "failed"}
+    finite = np.isfinite([*(fit[k] for k in ("alpha", "beta", "gamma", "l0", "b0")), *fit["s0"]]).all()
+    return {"status": "ok", **fit} if finite else {"status": "failed"}
+
+
 def estimate_frame(pdf: pd.DataFrame, m: int = PERIOD) -> pd.DataFrame:
     """Estimates for every series row of ``pdf`` (columns ``n`` and ``ys``).
 
-    Series shorter than two cycles get status ``too_short`` and NULL estimates.
+    Series shorter than two cycles get status ``too_short``, those without a finite
+    fit ``failed``; both have NULL estimates and don't hold up the others.
     """
     cols = {k: [] for k in ("status", "alpha", "beta", "gamma", "l0", "b0", "s0")}
     for n, ys in zip(pdf["n"], pdf["ys"]):
-        if int(n) < 2 * m:
-            fit = {"status": "too_short", "alpha": None, "beta": None, "gamma": None, "l0": None, "b0": None, "s0": None}
-        else:
-            fit = {"status": "ok", **estimate(np.asarray(ys, dtype=float), m)}
+        fit = {"status": "too_short"} if int(n) < 2 * m else _try_estimate(np.asarray(ys, dtype=float), m)
         for k in cols:
-            cols[k].append(fit[k])
+            cols[k].append(fit.get(k))
     out = pdf.copy()
     for k, v in cols.items():
         out[k] = pd.Series(v, index=pdf.index, dtype=object if k in ("status", "s0") else float)

@@ -33,6 +33,7 @@ from monthend.sources import (
     read_table,
     refresh_table,
     read_written,
+    replace_partition,
     replace_partitions,
     snapshot,
     stamp_load,
@@ -87,7 +88,7 @@ def month_to_date_actuals_refresh(
     root = _out(spark, out, "month_to_date_actuals_refresh")
     month = as_date(as_of).strftime("%Y%m")
     rows = month_to_date_rows(spark, folder, as_of).withColumn("month", F.lit(month))
-    replace_partitions(rows, f"{root}/staging", ["month"])
+    replace_partition(rows, f"{root}/staging", "month", month)
     staged = read_written(spark, f"{root}/staging", rows.schema).filter(F.col("month") == month).drop("month")
     export_csv(staged, f"{root}/export", f"tendencia_{_key(as_of)}", ["date", "indicator", "product", "unit", "management"])
     return staged.select(*STAGING_COLUMNS)
@@ -98,7 +99,7 @@ def month_end_forecast_append(
 ) -> DataFrame:
     """Estimate a model per grid series, forecast to month end and append the rows
     to the staging table and to the run's export.  A series that cannot be fitted
-    (too short) gets no rows; the others continue."""
+    (too short or not finite) gets no rows; the others continue."""
     root = _out(spark, out, "month_end_forecast_append")
     fit = hw.fit_estimated(FC.month_end_arrays(spark, folder, as_of), FC.KEYS, horizon=FC.month_end_horizon(as_of))
     rows = hw.forecast_rows(fit, FC.KEYS).select(
@@ -108,7 +109,8 @@ def month_end_forecast_append(
     path = f"{root}/_forecasts"
     rows.write.mode("overwrite").parquet(path)
     forecasts = spark.read.parquet(path)
-    append_rows(forecasts, f"{root}/staging", STAGING_COLUMNS)
+    month = as_date(as_of).strftime("%Y%m")
+    append_rows(forecasts.withColumn("month", F.lit(month)), f"{root}/staging", STAGING_COLUMNS, ["month"])
     export_csv(forecasts, f"{root}/export", f"tendencia_{_key(as_of)}", ["date"], mode="append")
     return forecasts
 
@@ -120,7 +122,7 @@ def combine_to_staging(
     root = _out(spark, out, "staging")
     month = as_date(as_of).strftime("%Y%m")
     combined = FC.combine_actuals_forecasts(spark, folder, as_of).withColumn("month", F.lit(month))
-    replace_partitions(combined, f"{root}/staging", ["month"])
+    replace_partition(combined, f"{root}/staging", "month", month)
     return read_written(spark, f"{root}/staging", combined.schema).filter(F.col("month") == month).drop("month")
 
 
@@ -179,7 +181,7 @@ def daily_projection_run(
     combined = S.combine(actual, fc, ["date", "indicator", "product", "unit", "management", "qty"])
     staged = FC.with_net(combined, defl).drop("week", "pct")
     staged = staged.withColumn("month", F.lit(month))
-    replace_partitions(staged, f"{root}/staging", ["month"])
+    replace_partition(staged, f"{root}/staging", "month", month)
     write_report(projection_tables(spark, folder, month), f"{root}/reports", as_date(as_of))
     return read_written(spark, f"{root}/staging", staged.schema).filter(F.col("month") == month).drop("month")
 
@@ -286,6 +288,10 @@ def actuals_history_upsert(
     cm, rm = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")
     rows = agg.daily_actuals(fact.filter(F.col("month").isNotNull()), cm, rm, None, with_month=True)
     upsert_month_actuals(rows, f"{root}/actuals")
+    if months is not None:
+        found = {r["month"] for r in rows.select("month").distinct().collect()}
+        for month in set(months) - found:  # recomputed to nothing
+            replace_partition(rows.limit(0), f"{root}/actuals", "month", month)
     return read_written(spark, f"{root}/actuals", rows.schema).select(
         "month", "date", "indicator", "product", "unit", "management", "qty"
     )

@@ -11,6 +11,7 @@ from monthend.sources.sinks import (
     export_csv,
     read_csv_export,
     refresh_table,
+    replace_partition,
     replace_partitions,
     append_rows,
     snapshot,
@@ -32,6 +33,7 @@ __all__ = [
     "export_csv",
     "read_csv_export",
     "refresh_table",
+    "replace_partition",
     "replace_partitions",
     "append_rows",
     "snapshot",

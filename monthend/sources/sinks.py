@@ -8,6 +8,7 @@ the target is also an input.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Overwrite one partition of a table, also when ``df`` has no rows left for it."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table this library wrote, with its schema declared.
 
@@ -86,9 +92,9 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append rows to a table by column name (never by position)."""
-    df.select(*columns).write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str, columns: list[str], partition_cols: Sequence[str] = ()) -> None:
+    """Append rows to a table by column name (never by position), in the table's own partitions."""
+    df.select(*columns, *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def snapshot(df: DataFrame, path: str, run_date: dt.date | str, column: str = "run_date") -> None:

@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from monthend.operators.estimation import estimate_frame
 from monthend.operators.pivots import pivot_totals
 from monthend.plans import runs, sales
-from monthend.sources import export_csv, read_csv_export, read_written, replace_partitions
+from monthend.sources import export_csv, read_csv_export, read_written, replace_partition, replace_partitions
 from tests.conftest import tmp_folder
 
 
@@ -94,6 +96,31 @@ def test_staging_rerun_keeps_one_copy(spark, odd):
     assert a == b > 0
 
 
+def test_refresh_and_append_share_one_staging_table(spark, odd):
+    out = tmp_folder()
+    actuals = runs.month_to_date_actuals_refresh(spark, odd, "2024-12-21", out=out).count()
+    forecasts = runs.month_end_forecast_append(spark, odd, "2024-12-21", out=out).count()
+    kinds = {r["kind"]: r["count"] for r in spark.read.parquet(f"{out}/staging").groupBy("kind").count().collect()}
+    assert forecasts > 0
+    assert kinds == {k: n for k, n in (("actual", actuals), ("forecast", forecasts)) if n}
+
+
+def test_partition_recomputed_to_nothing_is_cleared(spark):
+    path = f"{tmp_folder()}/t"
+    df = spark.createDataFrame([("202301", 1), ("202302", 2)], "month string, v int")
+    replace_partitions(df, path, ["month"])
+    replace_partition(df.limit(0), path, "month", "202301")
+    assert [tuple(r) for r in read_written(spark, path, df.schema).select("month", "v").collect()] == [("202302", 2)]
+
+
+def test_series_without_a_finite_fit_fails_alone():
+    good = [float(i % 7 + 1) for i in range(35)]
+    series = [good, [float("nan"), *good[1:]], [float("inf"), *good[1:]], good[:5]]
+    fits = estimate_frame(pd.DataFrame({"n": [len(y) for y in series], "ys": series}))
+    assert list(fits["status"]) == ["ok", "failed", "failed", "too_short"]
+    assert fits["alpha"].isna().tolist() == [False, True, True, True]
+
+
 def test_deflator_refresh_export_matches_table(spark, odd):
     out = tmp_folder()
     exported = runs.deflator_refresh(spark, odd, out=out)

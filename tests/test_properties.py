@@ -89,5 +89,5 @@ def test_forecast_append_adds_rows_each_run(spark, odd):
     runs.month_end_forecast_append(spark, odd, as_of="2024-12-21", out=out)
     staging = spark.read.parquet(f"{out}/staging")
     assert staging.count() == 2 * first
-    assert set(staging.columns) == set(runs.STAGING_COLUMNS)
+    assert set(staging.columns) == {*runs.STAGING_COLUMNS, "month"}
     assert staging.filter(F.col("kind") != "forecast").count() == 0

@@ -37,6 +37,8 @@ def export_csv(
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

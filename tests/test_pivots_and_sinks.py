@@ -43,7 +43,7 @@ def test_pivot_with_many_column_labels(spark):
 def test_export_csv_round_trip_and_other_runs_untouched(spark):
     root = tmp_folder()
     df = spark.createDataFrame(
-        [(dt.date(2024, 1, 2), "VL", None, 1.5), (dt.date(2024, 1, 1), "VL", "FIBRA", 2.0)],
+        [(dt.date(2024, 1, 2), "VL", None, 1.5), (dt.date(2024, 1, 1), "VL", " FIBRA ", 2.0)],
         "date date, indicator string, product string, qty double",
     )
     schema = "date date, indicator string, product string, qty double"
@@ -51,7 +51,7 @@ def test_export_csv_round_trip_and_other_runs_untouched(spark):
     export_csv(df.limit(1), root, "20240102", ["date"])
     back = read_csv_export(spark, p1, schema).collect()
     assert [r.date for r in back] == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
-    assert back[1].product is None
+    assert [r.product for r in back] == [" FIBRA ", None]
     export_csv(df.filter(F.col("qty") > 1.8), root, "20240102", ["date"])
     assert read_csv_export(spark, p1, schema).count() == 2
     with open(next(f for f in sorted(os.listdir(p1)) if f.startswith("part-")).join([p1 + "/", ""])) as fh:

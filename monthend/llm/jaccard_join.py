@@ -2,8 +2,9 @@
 
 Texts with equal shingle sets form one class.  Classes that share a token among
 their rarest ones may be similar; all others can't be.  First each class is
-compared with one holder of its rare tokens, so a large family of near copies
-comes together in steps that grow with its members, not with their pairs.  The
+compared with the most typical holder of its rare tokens, mostly the text that a
+family of near copies derives from, so a large family comes together in steps that
+grow with its members, not with their pairs.  The
 linked classes form groups.  Then a class is compared with the token union of each
 other group it shares rare tokens with, and only groups whose union overlaps it
 enough are opened and compared member by member.
@@ -11,7 +12,7 @@ enough are opened and compared member by member.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ PERCENT = 75
 #: Common tokens remembered for the token order.  The order decides the speed, never the result.
 COMMON_TOKENS = 1 << 20
 #: Tokens counted together when common ones are looked for.
-COUNTED_AT_ONCE = 1 << 23
+COUNTED_AT_ONCE = 1 << 21
 #: Classes in one group of the token-group matrix; a larger one is split.
 GROUP_SIZE = 64
 #: Up to so many ids are sent to the scan that fetches their sets; more are joined by a shuffle.
@@ -82,30 +83,37 @@ def common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_tokens(common: Broadcast[tuple[np.ndarray, np.ndarray]]):
-    """Per document the rarest tokens, so many that two linked documents share at least one, and their places by rarity."""
+    """Per document the rarest tokens, so many that two linked documents share at least one, and their places by rarity.
+
+    ``own`` is the part of a set, in thousandths, that no common token covers; it is
+    least for the text that many near copies derive from.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, level = common.value
         for batch in batches:
             ids = batch.column("class").to_numpy(zero_copy_only=False)
-            tokens, owners, sizes, places = [], [], [], []
-            for own, s in zip(ids, shingle_sets(batch.column("text")), strict=True):
+            tokens, owners, sizes, own_parts, places = [], [], [], [], []
+            for label, s in zip(ids, shingle_sets(batch.column("text")), strict=True):
                 if not len(s):
                     continue
                 keep = len(s) - -(-PERCENT * len(s) // 100) + 1
+                n_own = len(s)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                     rank = np.where(known[at] == s, level[at], 0)
+                    n_own -= np.count_nonzero(rank)
                     if rank.any():
                         s = s[np.argsort(rank, kind="stable")]
                 tokens.append(s[:keep])
-                owners.append(np.full(keep, own, np.int64))
+                owners.append(np.full(keep, label, np.int64))
                 sizes.append(np.full(keep, len(s), np.int32))
+                own_parts.append(np.full(keep, 1000 * n_own // len(s), np.int32))
                 places.append(np.arange(keep, dtype=np.int32))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (owners, sizes, places))],
-                    names=["token", "class", "n", "place"],
+                    [pa.array(np.concatenate(tokens).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (owners, sizes, own_parts, places))],
+                    names=["token", "class", "n", "own", "place"],
                 )
 
     return run
@@ -138,7 +146,7 @@ def linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     right = sets_of(docs, classes, pairs.select(F.col("b").alias("class"))).toDF("b", "tb")
     both = F.size(F.array_intersect("ta", "tb"))
     return (
-        left.join(F.broadcast(pairs) if pairs.count() <= SENT_IDS else pairs, "a").join(right, "b")
+        left.join(sent(pairs), "a").join(right, "b")
         .where(100 * both >= PERCENT * (F.size("ta") + F.size("tb") - both))
         .select("a", "b")
     )
@@ -165,34 +173,39 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     )
     speakers = with_class(docs, classes)
     common = spark.sparkContext.broadcast(common_tokens(docs))
-    rare = speakers.mapInArrow(rare_tokens(common), "token long, class long, n int, place int")
-    shared = written(shared_tokens(rare.repartition("token"), "class"), "shared")
+    rare = speakers.mapInArrow(rare_tokens(common), "token long, class long, n int, own int, place int")
+    # A class has a token once, so tokens that occur twice are shared.
+    twice = rare.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token")
+    shared = written(rare.join(twice, "token", "left_semi"), "shared")
 
-    # Near copies find each other through one holder of their rare tokens, then another.
+    # Near copies find each other through the most typical holder of their rare tokens, then through any other.
     apart = shared.withColumn("part", F.col("class"))
     links, parts = None, None
-    for hub in (F.min, F.max):
+    for hub in (F.min(F.struct("own", "class", "part", "n")), F.max(F.struct("class", "part", "n"))):
         found = written(linked(docs, classes, hub_pairs(apart, hub)), "links")
         links = found if links is None else links.unionByName(found)
         parts = connected_components(links)
-        part = shared.select("class").distinct().join(parts.withColumnRenamed("id", "class"), "class", "left").select(
-            "class", F.coalesce("component", "class").alias("part")
+        part = written(
+            classes.join(parts.withColumnRenamed("id", "class"), "class", "left").select(
+                "class", F.coalesce("component", "class").alias("part")
+            ),
+            "parts",
         )
-        apart = shared_tokens(shared.join(part, "class"), "part")
+        apart = written(shared_tokens(shared.join(sent(part), "class"), "part"), "apart")
 
     # The token-group matrix settles what is still apart.
     part = part.withColumn("salt", F.pmod(F.xxhash64("class"), F.lit(1 << 20)))
     sizes = part.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("splits"))
     part = written(part.join(sizes, "part").select("class", "part", F.xxhash64("part", F.col("salt") % F.col("splits")).alias("group")), "groups")
-    apart = written(apart.join(part.select("class", "group"), "class"), "apart")
-    probes = written(group_probes(apart), "probes")
-    rows = part.join(probes.select("group").distinct(), "group", "left_semi").select("class")
-    sets = written(sets_of(docs, classes, rows.unionByName(probes.select(F.col("a").alias("class")))), "sets")
-    members = part.join(probes.select("group").distinct(), "group", "left_semi").join(sets, "class")
+    probes = written(group_probes(apart.join(sent(part.select("class", "group")), "class")), "probes")
+    rows = written(part.join(probes.select("group").distinct(), "group", "left_semi").select("class", "group"), "members")
+    wanted = rows.select("class").unionByName(probes.select(F.col("a").alias("class")))
+    sets = written(sets_of(docs, classes, wanted), "sets")
+    members = sets.join(sent(rows), "class")
     unions = members.select("group", F.explode("tokens").alias("t")).groupBy("group").agg(F.collect_set("t").alias("union"))
     bound = F.size(F.array_intersect("tokens", "union"))
     opened = (
-        probes.join(sets.withColumnRenamed("class", "a"), "a").join(unions, "group")
+        sets.withColumnRenamed("class", "a").join(sent(probes), "a").join(unions, "group")
         .where(100 * bound >= PERCENT * F.size("tokens"))
         .select("a", "group")
     )
@@ -215,10 +228,12 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 
 def with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(class, text) of the documents that speak for a class; texts are shuffled only beyond a checked size."""
-    ids = classes.select("doc_id", "class")
-    if ids.count() <= SENT_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id").select("class", "text")
+    return docs.join(sent(classes.select("doc_id", "class")), "doc_id").select("class", "text")
+
+
+def sent(ids: DataFrame) -> DataFrame:
+    """A table of ids to join by, sent to all tasks if it is small enough, so that what it meets stays in place."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
 
 
 def shared_tokens(postings: DataFrame, by: str) -> DataFrame:
@@ -227,12 +242,12 @@ def shared_tokens(postings: DataFrame, by: str) -> DataFrame:
     return postings.join(ends.select("token"), "token", "left_semi")
 
 
-def hub_pairs(postings: DataFrame, hub: Callable[[str], Column]) -> DataFrame:
+def hub_pairs(postings: DataFrame, hub: Column) -> DataFrame:
     """Pairs of each class with the holder of its tokens that ``hub`` picks, if they share enough of them.
 
     Each posting gives one row at most, however many classes hold its token.
     """
-    hubs = postings.groupBy("token").agg(hub(F.struct("class", "part", "n")).alias("hub"))
+    hubs = postings.groupBy("token").agg(hub.alias("hub"))
     pairs = (
         postings.join(hubs, "token").where("part != hub.part")
         .groupBy(F.col("class").alias("a"), F.col("hub.class").alias("b"), F.col("n").alias("na"), F.col("hub.n").alias("nb"))
@@ -245,27 +260,23 @@ def hub_pairs(postings: DataFrame, hub: Callable[[str], Column]) -> DataFrame:
 def group_probes(postings: DataFrame) -> DataFrame:
     """(a, group): classes and the groups of other parts that may hold a set similar to theirs.
 
-    Of the tokens that two linked sets share, the first k + 1 by rarity come early in both:
-    at most ``size - overlap + k`` tokens stand before each.  So only early tokens are
-    matched, and k + 1 of them must match.  k is half of what the rare tokens allow.
+    The rarest token that two linked sets share comes early in both: at most
+    ``size - overlap`` tokens stand before it.  So only early tokens are matched, and
+    a set whose early tokens are all its own meets no group, however large its family.
     """
     share = PERCENT / (100 + PERCENT)
     queries = postings.select("token", F.col("class").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a"), "place")
     matrix = postings.groupBy("token", "group", "part").agg(
         F.min("n").alias("low"), F.max("n").alias("high"), F.max((1 - share) * F.col("n") - F.col("place")).alias("room")
     )
-    # Between the sizes of a group's members the least is needed at one of the ends.
-    k = F.floor((F.least(least_shared("n_a", "low"), least_shared("n_a", "high")) - 1) / 2)
     return (
         queries.join(matrix, "token")
         .where(F.col("part_a") < F.col("part"))
         .where((100 * F.col("high") >= PERCENT * F.col("n_a")) & (100 * F.col("n_a") >= PERCENT * F.col("low")))
-        .where(F.col("place") <= F.col("n_a") - share * (F.col("n_a") + F.col("low")) + k + 1e-6)
-        .where(F.col("room") >= share * F.col("n_a") - k - 1e-6)
-        .groupBy("a", "group", "n_a")
-        .agg(F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .where(F.col("shared") > k)
+        .where(F.col("place") <= F.col("n_a") - share * (F.col("n_a") + F.col("low")) + 1e-6)
+        .where(F.col("room") >= share * F.col("n_a") - 1e-6)
         .select("a", "group")
+        .distinct()
     )
 
 

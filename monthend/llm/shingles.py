@@ -15,7 +15,7 @@ import pyarrow as pa
 
 WIDTH = 5
 #: Bytes hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = 0x9E3779B97F4A7C15 | 1

@@ -29,12 +29,21 @@ PERCENT = 75
 COMMON_TOKENS = 1 << 20
 #: Tokens counted together when common ones are looked for.
 COUNTED_AT_ONCE = 1 << 21
+#: Texts whose sets a task holds at once.
+TEXTS_AT_ONCE = 1_000
 #: Classes in one group of the token-group matrix; a larger one is split.
 GROUP_SIZE = 64
 #: Up to so many ids are sent to the scan that fetches their sets; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task's results stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document the size of its set and a digest of the set."""
     salt = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +100,7 @@ def rare_tokens(common: Broadcast[tuple[np.ndarray, np.ndarray]]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, level = common.value
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column("class").to_numpy(zero_copy_only=False)
             tokens, owners, sizes, own_parts, places = [], [], [], [], []
             for label, s in zip(ids, shingle_sets(batch.column("text")), strict=True):
@@ -121,7 +130,7 @@ def rare_tokens(common: Broadcast[tuple[np.ndarray, np.ndarray]]):
 
 def class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The whole shingle set of each document, under its class."""
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         flat = np.concatenate(sets) if sets else np.zeros(0, np.int64)

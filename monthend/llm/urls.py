@@ -4,8 +4,9 @@ Path segments that vary (numbers, dates, hashes, and values too rare for their
 place) become wildcards, so that urls of one kind share a template.  Templates
 form a tree under their host.  Each branch has counts of labelled urls; siblings
 whose labelled shares don't differ significantly are merged and judged together.
-Shares are smoothed towards the parent branch, and a branch whose smoothed
-purity of blocked urls is high is rejected.  All of it is Spark SQL.
+Shares are smoothed towards the parent branch.  A template is rejected if its purity
+of blocked urls is high, both smoothed and among its own labelled urls; one without
+labelled urls is allowed.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def path_template(path: Column) -> Column:
 def template_verdicts(templates: DataFrame) -> DataFrame:
     """Smoothed purity of each (host, template) with counts n, labelled and blocked.
 
-    Returns host, template and purity, the blocked share expected of its urls.
+    Returns host, template and purity, the blocked share expected of its urls: at most
+    the share among its own labelled urls, and NULL if it has none.
     """
     # Values too rare for their place are wildcards too.
     places = templates.select("host", "template", "n", "labelled", "blocked", F.posexplode("template").alias("depth", "segment"))
@@ -88,36 +90,39 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
         ),
     )
     leaves = general.groupBy("host", "general").agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "blocked")))
-    # Every prefix of a template is a branch; the empty one is the host.
-    depths = F.sequence(F.lit(0), F.size("general"))
+    # Every shorter prefix of a template is a branch, the empty one the host; the urls of the template itself are a leaf.
+    nodes = leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("general")))).select(
+        "host", "general", "depth", "labelled", "blocked",
+        F.slice("general", F.lit(1), F.col("depth")).alias("branch"), (F.col("depth") == F.size("general")).alias("leaf"),
+    )
     branches = (
-        leaves.withColumn("depth", F.explode(depths))
-        .groupBy("host", F.slice("general", F.lit(1), F.col("depth")).alias("branch"))
+        nodes.groupBy("host", "branch", "leaf")
         .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
         .withColumn("parent", F.when(F.size("branch") > 0, F.slice("branch", F.lit(1), F.size("branch") - 1)))
     )
-    siblings = Window.partitionBy("host", "parent")
+    siblings = Window.partitionBy("host", "parent", "leaf")
     share = F.sum("blocked").over(siblings) / F.greatest(F.sum("labelled").over(siblings), F.lit(1))
     error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
     alike = (F.col("labelled") > 0) & (
         F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= MERGE_ERRORS * error
     )
-    group = Window.partitionBy("host", "parent", F.when(alike, F.lit(None)).otherwise(F.col("branch")))
+    group = Window.partitionBy("host", "parent", "leaf", F.when(alike, F.lit(None)).otherwise(F.col("branch")))
     merged = branches.select(
-        "host", "branch", F.sum("labelled").over(group).alias("labelled"), F.sum("blocked").over(group).alias("blocked")
+        "host", "branch", "leaf", F.sum("labelled").over(group).alias("labelled"), F.sum("blocked").over(group).alias("blocked")
     )
     # From the host down, each branch's share starts from its parent's.
     chain = (
-        leaves.select("host", "general", F.explode(depths).alias("depth"))
-        .withColumn("branch", F.slice("general", F.lit(1), F.col("depth")))
-        .join(merged, ["host", "branch"])
+        nodes.select("host", "general", "depth", "branch", "leaf")
+        .join(merged, ["host", "branch", "leaf"])
         .groupBy("host", "general")
         .agg(F.array_sort(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("chain"))
     )
-    purity = F.aggregate(
+    smoothed = F.aggregate(
         "chain", F.lit(PRIOR_BLOCKED),
         lambda p, b: (b["blocked"] + PRIOR_URLS * p) / (b["labelled"] + PRIOR_URLS),
     )
+    own = F.element_at("chain", -1)
+    purity = F.when(own["labelled"] > 0, F.least(smoothed, own["blocked"] / own["labelled"]))
     return general.select("host", "template", "general").join(
         chain.select("host", "general", purity.alias("purity")), ["host", "general"]
     ).select("host", "template", "purity")

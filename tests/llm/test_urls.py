@@ -31,5 +31,15 @@ def test_tree_rejects_what_labelled_neighbours_show(spark):
     assert found["http://a.net/shop/0"] == "block" and found["http://a.net/news/0"] == "allow"
 
 
+def test_only_labelled_urls_of_a_template_reject_it(spark):
+    kinds = {"es": "block", "fr": "block", "en": "allow", "de": "allow"}
+    urls = {f"http://a.net/{kind}/{i}": verdict for kind, verdict in kinds.items() for i in range(30)}
+    urls |= {"http://a.net/": "allow", "http://a.net/es": "allow", "http://a.net/it/1": "allow", "http://a.net/it/2": "allow"}
+    rules = [("block", "net", "/es/"), ("block", "net", "/fr/"), ("allow", "a.net", "/it/1")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert [found[i] for i in range(len(urls))] == list(urls.values())
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

@@ -121,24 +121,29 @@ def random_strings(text: Column) -> Column:
     )
 
 
+def covered(span: Column, known: Column) -> Column:
+    """Whether the known spans, sorted by start, together cover all of a span."""
+    reached = F.aggregate(
+        known, span["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)
+    )
+    return reached >= span["end"]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The documents with ``secrets``: spans (start, end, rank, kind) of each text by start, then kind.
 
-    A random-looking string is listed only where no known form covers part of it.  A
+    A random-looking string is left out only where known forms cover all of it.  A
     NULL or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(assigned(text), match_spans(text, ACCESS, "access"), match_spans(text, HEX, "hex"))
     # Written as one column first, so the patterns run once.
-    docs = docs.withColumn("secrets", known).withColumn(
+    docs = docs.withColumn("secrets", F.array_sort(known)).withColumn(
         "secrets",
         F.array_sort(
             F.concat(
                 "secrets",
-                F.filter(
-                    random_strings(text),
-                    lambda r: ~F.exists("secrets", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])),
-                ),
+                F.filter(random_strings(text), lambda r: ~covered(r, F.col("secrets"))),
             )
         ),
     )

@@ -1,11 +1,12 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
-Small transducers rewrite a clause's words into tags: insults and threats (from
-words and word stems weighed on labelled texts, and listed threat verbs),
-targets, negations and reported speech.  A second machine reads the tags of one
-clause and adds up weights: an insult near a target counts more, a negated or
-reported one less.  A text's score grows with its clauses' weights; two
-parameters fitted on the same labelled texts turn it into a probability.
+Words are tagged as insults (words and word stems weighed on labelled texts),
+threats, targets, negations or reporting verbs.  Five transducers rewrite the tags
+of a clause, one for each kind: an insult near a target counts more than a mere
+mention, a threat needs a target, and what is negated or reported counts less.
+They are composed into one machine, whose best path gives the clause's weight.  A
+text's score grows with its clauses' weights; two parameters fitted on the same
+labelled texts turn it into a probability.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,11 +35,15 @@ REPORTING = "said says called calls quoted wrote writes claimed sagte sagt nannt
 THREATS = "kill killing hurt destroy burn shoot stab töten umbringen tuer frapper brûler matar golpear quemar"
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE = re.compile(r"[.!?;:\n\r]+")
+#: A clause ends with its sentence, but a quote stays whole and with the words around it.
+CLAUSE = re.compile(
+    r"""(?:[^.!?;\n\r"“”„«»]+|"[^"\n\r]*"|“[^“”\n\r]*”|„[^„“”\n\r]*[“”]|«[^«»\n\r]*»|»[^«»\n\r]*«|["“”„«»])+"""
+)
 STEM = (3, 7)
-#: Clause weights of the tag machine.
-NEAR_TARGET, NEGATED, REPORTED, THREAT = 1.5, 0.5, 0.6, 0.8
-REACH = 4
+#: Weight of a threat, and factors of insults and threats by what stands around them.
+THREAT, NEAR_TARGET, MENTIONED, NEGATED, REPORTED = 0.8, 3.0, 0.6, 0.5, 0.6
+#: Words between which a target, and after which a negation, has effect.
+REACH, NEGATION_REACH = 4, 2
 #: Words whose weights a task remembers.
 KNOWN_WORDS = 500_000
 
@@ -77,7 +83,7 @@ class Grammar:
         if not values:
             return 0.0
         total = 0.0
-        for clause in CLAUSE.split(text):
+        for clause in CLAUSE.findall(text):
             words = WORD.findall(clause)
             found = [(i, w, values[w]) for i, w in enumerate(words) if w in values]
             if found:
@@ -93,19 +99,102 @@ class Grammar:
 _TARGETS, _NEGATIONS, _REPORTING, _THREATS = (frozenset(x.split()) for x in (TARGETS, NEGATIONS, REPORTING, THREATS))
 
 
+_KINDS = {w: tag for tag, words in (("report", _REPORTING), ("negation", _NEGATIONS), ("target", _TARGETS)) for w in words}
+TAGS = ("other", "target", "negation", "report", "insult", "threat", "aimed insult", "aimed threat", "harm")
+
+#: (written tag, factor of the word's weight, next state)
+Arc = tuple[str, float, Hashable]
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Rewrites the tags of a clause; ``arcs`` lists the ways on from a state by the tag read."""
+
+    starts: tuple[Hashable, ...]
+    ends: frozenset[Hashable]
+    arcs: dict[tuple[Hashable, str], list[Arc]]
+
+    def then(self, second: Transducer) -> Transducer:
+        """The composition: ``second`` reads what this one writes, and factors multiply."""
+        starts = tuple((a, b) for a in self.starts for b in second.starts)
+        arcs, waiting, met = {}, list(starts), set(starts)
+        while waiting:
+            a, b = state = waiting.pop()
+            for tag in TAGS:
+                ways = [
+                    (written, f * g, (next_a, next_b))
+                    for between, f, next_a in self.arcs.get((a, tag), ())
+                    for written, g, next_b in second.arcs.get((b, between), ())
+                ]
+                if ways:
+                    arcs[state, tag] = ways
+                new = {way[2] for way in ways} - met
+                met |= new
+                waiting.extend(new)
+        return Transducer(starts, frozenset(s for s in met if s[0] in self.ends and s[1] in second.ends), arcs)
+
+    def weigh(self, tags: Iterable[str], weights: Iterable[float]) -> float:
+        """Largest sum of weighted factors on any path through the clause."""
+        best = dict.fromkeys(self.starts, 0.0)
+        for tag, weight in zip(tags, weights, strict=True):
+            reached: dict[Hashable, float] = {}
+            for state, total in best.items():
+                for _, factor, after in self.arcs.get((state, tag), ()):
+                    reached[after] = max(reached.get(after, 0.0), total + factor * weight)
+            best = reached
+        return max((total for state, total in best.items() if state in self.ends), default=0.0)
+
+
+def transducer(starts: Iterable, ends: Iterable, states: Iterable, ways: Callable[[Hashable, str], list[Arc]]) -> Transducer:
+    return Transducer(tuple(starts), frozenset(ends), {(s, t): found for s in states for t in TAGS if (found := ways(s, t))})
+
+
+def near_target(left: int, tag: str) -> list[Arc]:
+    """Marks insults and threats near a target.  The last target reaches ``left`` words on; below 0, one must follow in time."""
+    if tag == "target":
+        return [(tag, 1.0, REACH)]
+    if left == -1:
+        return []
+    after = left - 1 if left > 0 else left + 1 if left < 0 else 0
+    if tag not in ("insult", "threat"):
+        return [(tag, 1.0, after)]
+    return [(f"aimed {tag}", 1.0, after)] if left else [(tag, 1.0, 0), (f"aimed {tag}", 1.0, -REACH)]
+
+
+def harm_of(kind: str, mentioned: float) -> Transducer:
+    """Weighs one kind of harm by whether it is aimed at someone."""
+    factors = {kind: mentioned, f"aimed {kind}": NEAR_TARGET}
+    return transducer([0], [0], [0], lambda _, tag: [("harm", factors[tag], 0) if tag in factors else (tag, 1.0, 0)])
+
+
+def negated(left: int, tag: str) -> list[Arc]:
+    """Discounts harm up to ``left`` words after a negation."""
+    after = NEGATION_REACH if tag == "negation" else max(left - 1, 0)
+    return [(tag, NEGATED if tag == "harm" and left else 1.0, after)]
+
+
+def reported(state: str, tag: str) -> list[Arc]:
+    """Discounts all harm of a clause with a reporting verb, wherever the verb stands."""
+    if tag == "report":
+        return [] if state == "plain" else [(tag, 1.0, "reported")]
+    return [(tag, REPORTED if tag == "harm" and state != "plain" else 1.0, state)]
+
+
+CLAUSES = (
+    transducer([0], range(REACH + 1), range(-REACH, REACH + 1), near_target)
+    .then(harm_of("insult", MENTIONED))
+    .then(harm_of("threat", 0.0))  # a threat needs someone it is made to
+    .then(transducer([0], range(NEGATION_REACH + 1), range(NEGATION_REACH + 1), negated))
+    .then(transducer(["plain", "awaited"], ["plain", "reported"], ["plain", "awaited", "reported"], reported))
+)
+
+
 def clause_weight(words: list[str], found: list[tuple[int, str, float]]) -> float:
-    """Weight of one clause from its insults and threats and what stands around them."""
-    total = 0.0
-    reported = any(w in _REPORTING for w in words)
+    """Weight of one clause from its insults and threats (place, word, weight) and what stands around them."""
+    tags, weights = [_KINDS.get(w, "other") for w in words], [0.0] * len(words)
     for i, word, weight in found:
-        near = words[max(0, i - REACH) : i + REACH + 1]
-        targeted = any(w in _TARGETS for w in near)
-        if word in _THREATS and not targeted:
-            continue  # a threat needs someone it is made to
-        weight *= NEAR_TARGET if targeted else 1.0
-        weight *= NEGATED if any(w in _NEGATIONS for w in words[max(0, i - 2) : i]) else 1.0
-        total += weight * (REPORTED if reported else 1.0)
-    return total
+        tags[i], weights[i] = "threat" if word in _THREATS else "insult", weight
+    return CLAUSES.weigh(tags, weights)
 
 
 def learn_grammar(texts: list[str], toxic: list[int]) -> Grammar:

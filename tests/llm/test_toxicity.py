@@ -13,6 +13,16 @@ def test_clauses_weigh_targets_negation_and_reports():
     assert clause_weight(["kill", "time"], [(0, "kill", 0.8)]) == 0
 
 
+def test_direct_insults_outrank_mentions_and_quotes(spark):
+    # Insults are made-up words.
+    grammar = Grammar({"blorg": 1.0, "snarf": 1.0}, {})
+    direct = grammar.weight("You are a blorg!")
+    assert direct > grammar.weight("The words blorg and snarf are old.")
+    assert grammar.weight("blorg is what you are") == direct > grammar.weight("a blorg one two three four you")
+    for quote in ("She said: you are a blorg.", 'She said: "Go! You are a blorg!"', "“You are a blorg!” she said."):
+        assert 0 < grammar.weight(quote) < direct
+
+
 def test_unlabelled_corpus_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "x " * 200_000, 1)], "doc_id long, text string, score int")
     rows = score_toxicity(docs, learn_grammar([], [])).collect()

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 #: Labelled texts that a grammar is learned from, at most; chosen by a hash of the id.
 TRAINING_TEXTS = 12_000
-#: Characters of one training text that count, at most.
-TRAINING_CHARS = 6_000
 PREDICTED_FROM = 0.7
 
 #: English, German, French and Spanish words of each closed class.
@@ -251,7 +249,7 @@ def learn_from(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS)
     rows = (
         docs.where("text is not null")
         .join(F.broadcast(marked.withColumnRenamed("doc_id", "marked_id")), F.col("doc_id") == F.col("marked_id"))
-        .select(F.substring("text", 1, TRAINING_CHARS).alias("text"), F.col("label").cast("int").alias("label"))
+        .select("text", F.col("label").cast("int").alias("label"))
     )
     sample = rows.toPandas()
     return learn_grammar(sample["text"].tolist(), sample["label"].tolist())

@@ -1,6 +1,6 @@
 import os
 
-from monthend.llm.toxicity import Grammar, clause_weight, document_toxicity, learn_grammar, score_toxicity
+from monthend.llm.toxicity import Grammar, clause_weight, document_toxicity, learn_from, learn_grammar, score_toxicity
 
 
 def test_clauses_weigh_targets_negation_and_reports():
@@ -23,6 +23,14 @@ def test_direct_insults_outrank_mentions_and_quotes(spark):
         assert 0 < grammar.weight(quote) < direct
 
 
+def test_learns_from_the_end_of_long_texts(spark):
+    # Texts and the insult are made up for the test.
+    names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(80)]
+    rows = [(i, "word " * 2000 + f"{n} {'blorg' if i % 2 else 'tree'} {n}", i % 2) for i, n in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "blorg" in learn_from(docs.drop("toxic"), docs.drop("text")).words
+
+
 def test_unlabelled_corpus_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "x " * 200_000, 1)], "doc_id long, text string, score int")
     rows = score_toxicity(docs, learn_grammar([], [])).collect()

@@ -75,16 +75,16 @@ def template_postings(spark: SparkSession) -> DataFrame:
 
 
 def license_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, word) of the template words in texts that hold some template's key phrase."""
-    vocabulary = sorted({w for _, _, text in TEMPLATES for w in text.split()})
-    # One pattern, so that the filter makes the words of a text once only.
+    """(doc_id, present, found): the template words of every text, and (at, word) of each where a key phrase is too."""
+    vocabulary = F.array(*map(F.lit, sorted({w for _, _, text in TEMPLATES for w in text.split()})))
     keys = "|".join(sorted({key for _, key, _ in TEMPLATES}))
     may_match = F.col("spaced").rlike(f"(^| )({keys}) ")
-    wanted = F.array(*map(F.lit, vocabulary))
-    words = F.transform(F.split(F.rtrim("spaced"), " "), lambda w, i: F.struct(i.alias("at"), w.alias("word")))
-    return docs.where(may_match).select(
-        "doc_id", "spaced", F.inline(F.filter(words, lambda w: F.array_contains(wanted, w["word"])))
-    ).select("doc_id", "at", "word")
+    split = docs.select("doc_id", may_match.alias("may_match"), F.split(F.rtrim("spaced"), " ").alias("words"))
+    places = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
+    return split.select(
+        "doc_id", F.array_intersect("words", vocabulary).alias("present"),
+        F.when(F.col("may_match"), F.filter(places, lambda p: F.array_contains(vocabulary, p["word"]))).alias("found"),
+    )
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -99,18 +99,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
     words = written(license_words(docs), "license-words")
-    # Rarer words weigh more; the counts cover all texts that hold a key phrase.
-    total = F.lit(float(sum(len(t.split()) for _, _, t in TEMPLATES)))
-    idf = words.groupBy("word").agg(F.count("*").alias("n")).select(
-        "word", F.log1p(F.lit(1.0) + total / F.col("n")).alias("idf"), "n"
-    )
-    postings = template_postings(spark).join(idf, "word")
-    rarity = F.row_number().over(Window.partitionBy("template").orderBy("n", "word", "place"))
-    postings = postings.withColumn("rarity", rarity).where(F.col("rarity") <= RAREST)
-    weight = postings.groupBy("template").agg(F.sum("idf").alias("whole"))
+    # Rarer words weigh more.  Half a document is added, so that words in no document or in all of them have a weight.
+    documents = words.count()
+    frequency = words.select(F.explode("present").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    postings = template_postings(spark).join(frequency, "word", "left").na.fill(0, ["n"])
+    postings = postings.withColumn("idf", F.log(F.lit(documents + 1.0) / (F.col("n") + 0.5)))
+    rarest_first = ("n", "word", "place")
+    rarity = F.row_number().over(Window.partitionBy("template").orderBy(*rarest_first))
+    weight = postings.withColumn("rarity", rarity).where(F.col("rarity") <= RAREST).groupBy("template").agg(F.sum("idf").alias("whole"))
+    # Of each template's words, those that are the rarest in this text; equal ranks are places of one posting.
+    looked_up = F.dense_rank().over(Window.partitionBy("doc_id", "template").orderBy(*rarest_first))
     # One vote for each posting whose distance to the text is the same.
     votes = (
-        words.join(F.broadcast(postings.select("word", "template", "place", "idf")), "word")
+        words.select("doc_id", F.inline("found"))
+        .join(F.broadcast(postings), "word")
+        .withColumn("rarity", looked_up)
+        .where(F.col("rarity") <= RAREST)
         .groupBy("doc_id", "template", (F.col("at") - F.col("place")).alias("position"))
         .agg(F.sum("idf").alias("agreeing"))
         .join(F.broadcast(weight), "template")

@@ -27,5 +27,10 @@ def test_places_equal_brute_force_and_notices_are_named(spark):
     assert rows[10].templates == ["gpl-3.0"] and rows[13].templates == ["mit-text"] and rows[0].templates == []
 
 
+def test_template_words_missing_from_the_table_still_weigh(spark):
+    for text, templates in (("an MIT license", []), ("Released under the MIT license", ["mit-notice"])):
+        assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().templates == templates
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,4 +1,4 @@
-"""Connected components of an edge table by repeated minimum labels and pointer jumping."""
+"""Written tables, tables sent to all tasks, and connected components of an edge table."""
 
 from __future__ import annotations
 
@@ -15,6 +15,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Size up to which a table is sent to all tasks.
+SENT_BYTES = 64 << 20
+
+
+def sent(table: DataFrame) -> DataFrame:
+    """A table of numbers to join by, sent to all tasks if it is small enough, so that what it meets stays in place.
+
+    A larger one is left to a shuffle join.  A row in memory takes about 16 bytes a
+    column and 16 of its own.
+    """
+    return F.broadcast(table) if table.count() * 16 * (len(table.columns) + 1) <= SENT_BYTES else table
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in the edges (a, b); component is the smallest id reachable.
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthend.llm.components import connected_components, written
+from monthend.llm.components import connected_components, sent, written
 from monthend.llm.shingles import shingle_sets
 
 #: Two texts link when 100 * intersection >= PERCENT * union.
@@ -33,8 +33,6 @@ COUNTED_AT_ONCE = 1 << 21
 TEXTS_AT_ONCE = 1_000
 #: Classes in one group of the token-group matrix; a larger one is split.
 GROUP_SIZE = 64
-#: Up to so many ids are sent to the scan that fetches their sets; more are joined by a shuffle.
-SENT_IDS = 4_000_000
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,11 +238,6 @@ def with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return docs.join(sent(classes.select("doc_id", "class")), "doc_id").select("class", "text")
 
 
-def sent(ids: DataFrame) -> DataFrame:
-    """A table of ids to join by, sent to all tasks if it is small enough, so that what it meets stays in place."""
-    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-
-
 def shared_tokens(postings: DataFrame, by: str) -> DataFrame:
     """The postings of tokens that occur under more than one value of ``by``."""
     ends = postings.groupBy("token").agg(F.min(by).alias("low"), F.max(by).alias("high")).where("low != high")

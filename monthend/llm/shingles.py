@@ -8,7 +8,7 @@ without words have none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ WIDTH = 5
 #: Bytes hashed at once; a longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
 
-_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
+#: Bytes that stand between words.
+SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD1342543DE82EF95
 
@@ -31,15 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def byte_values(between: Iterable[int]) -> np.ndarray:
+    """A value for each byte: 0 for those between words, and the same for upper and lower case."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     values[65:91] = values[97:123]
-    values[list(_SPACES)] = 0
+    values[list(between)] = 0
     return values
 
 
-_VALUES = _byte_values()
-_IS_WORD = _VALUES != 0
+_VALUES = byte_values(SPACES)
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -64,13 +65,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of some texts, and the index of each text's first word (with an end)."""
     first, last = int(offsets[0]), int(offsets[-1])
     if last == first:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    part = data[first:last]
-    inside = _IS_WORD[part]
+    part = values[data[first:last]]
+    inside = part != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1] - first
@@ -81,17 +82,24 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     up, down = _powers(len(part))
-    sums = np.add.reduceat(_VALUES[part] * up, starts)
+    sums = np.add.reduceat(part * up, starts)
     return mix(sums * down[starts]), bounds
 
 
+def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, end) of texts that are short enough to be hashed together."""
+    low, n = 0, len(offsets) - 1
+    while low < n:
+        high = int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, side="right")) - 1
+        high = min(max(high, low + 1), n)
+        yield low, high
+        low = high
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """For each text of the column its distinct shingle hashes, sorted."""
     data, offsets = text_buffers(column)
-    low = 0
-    while low < len(column):
-        high = int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, side="right")) - 1
-        high = min(max(high, low + 1), len(column))
+    for low, high in chunks(offsets):
         words, bounds = word_hashes(data, offsets[low : high + 1])
         grams = shingles_of(words)
         for i in range(high - low):
@@ -102,7 +110,6 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield short_shingle(words[a:b])
             else:
                 yield words[:0]
-        low = high
 
 
 def shingles_of(words: np.ndarray) -> np.ndarray:

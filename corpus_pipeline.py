@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.llm import decontaminate, jaccard_join, packing, secrets, toxicity
-from monthend.llm.components import written
+from monthend.llm.components import sent, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ STAGES = [
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id isn't listed; texts are shuffled only if the ids are too many to send."""
-    small = ids.count() <= jaccard_join.SENT_IDS
-    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

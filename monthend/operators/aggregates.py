@@ -63,6 +63,65 @@ def daily_actuals(
     return enriched.groupBy(*keys).agg(F.sum("qty").alias("qty"))
 
 
+def sale_rows(
+    fact: DataFrame,
+    channel_map: DataFrame,
+    region_map: DataFrame,
+    indicators: Sequence[str] = ("VL", "VLL"),
+    details: Sequence[str] = SALES_DETAILS,
+) -> DataFrame:
+    """Sales of any booking month with day, codes, branch and management derived, not yet summed."""
+    enriched = with_management(scope(fact, None, details=details, indicators=indicators), channel_map, region_map)
+    return enriched.select(
+        "month", parse_day("date_text").alias("date"),
+        code("indicator").alias("indicator"), code("product").alias("product"), code("unit").alias("unit"), "management",
+        code("territory").alias("branch"), "loaded_at", "qty",
+    )
+
+
+def restated_actuals(sales: DataFrame, earlier: Column, later: Column) -> DataFrame:
+    """Daily actuals that records loaded from ``earlier`` to before ``later`` touched, at both times.
+
+    ``sales`` comes from :func:`sale_rows`.  One aggregate gives both states, so the
+    fact is read once.  A quantity is NULL if the row wasn't there, or only with NULLs.
+    """
+    known = sales.filter(F.col("month").isNotNull() & (F.col("loaded_at") < later))
+    before = F.col("loaded_at") < earlier
+    rows = known.groupBy("month", "date", *SERIES_KEYS).agg(
+        F.sum(F.when(before, F.col("qty"))).alias("qty_before"),
+        F.sum("qty").alias("qty_after"),
+        F.count_if(~before).alias("_new"),
+    )
+    change = F.coalesce("qty_after", F.lit(0.0)) - F.coalesce("qty_before", F.lit(0.0))
+    return rows.filter("_new > 0").drop("_new").withColumn("change", change)
+
+
+def base_month_check(sales: DataFrame, base_month: str) -> DataFrame:
+    """Net sales that the base month's ratios imply for every month, next to the real ones.
+
+    A week of a series is covered if the base month has a ratio for the same series
+    and week.  The ratio reaches the other months through a window over the weekly sums,
+    where NULL keys meet NULL keys, so the fact is read once and nothing is joined.
+    """
+    series = ["product", "unit", "management"]
+    weekly = sales.filter(F.col("month").isNotNull()).groupBy("month", *series, week_bucket("date").alias("week")).agg(
+        sum_if0(F.col("indicator") == "VL").alias("vl"), sum_if0(F.col("indicator") == "VLL").alias("vll")
+    )
+    ratio = F.when(F.col("month") == base_month, F.try_divide("vll", "vl"))
+    weekly = weekly.withColumn("ratio", F.max(ratio).over(Window.partitionBy(*series, "week")))
+    covered = F.col("ratio").isNotNull()
+    out = weekly.groupBy("month", *series).agg(
+        F.sum(F.when(covered, F.col("vl"))).alias("qty_vl"),
+        F.sum(F.when(covered, F.col("vll"))).alias("qty_vll"),
+        F.sum(F.col("vl") * F.col("ratio")).alias("implied_vll"),
+        sum_if0(~covered, "vl").alias("uncovered_vl"),
+    )
+    return out.select(
+        "month", *series, "qty_vl", "qty_vll", "implied_vll",
+        F.try_divide("implied_vll", "qty_vll").alias("ratio"), "uncovered_vl",
+    )
+
+
 def indicator_sums(
     fact: DataFrame,
     keys: Sequence[str] = ("product", "unit", "territory"),

@@ -42,25 +42,34 @@ def history_points(history: DataFrame, start: dt.date | str | None = None, end:
     return daily_points(rows, SERIES_KEYS)
 
 
-def series_arrays(points: DataFrame, keys: Sequence[str], end: dt.date | str | None = None) -> DataFrame:
+def series_arrays(
+    points: DataFrame, keys: Sequence[str], end: dt.date | str | Column | None = None,
+    where: Column | None = None, totals: dict[str, Column] | None = None,
+) -> DataFrame:
     """One row per series: ``first`` day, length ``n`` and dense daily values ``ys``.
 
     Days without a point (or whose points are all NULL) are 0.  The span runs
-    from the series' first day to its last day, or to ``end`` when later.
+    from the series' first day to its last day, or to ``end`` when later.  With
+    ``where`` only these points make the series, and one without any gets no row.
+    ``totals`` are further aggregates over all points, as columns by name.
     """
-    keys = list(keys)
+    keys, totals = list(keys), totals or {}
+    counted = F.struct("date", "qty") if where is None else F.when(where, F.struct("date", "qty"))
     grouped = points.groupBy(*keys).agg(
-        F.min("date").alias("first"),
-        F.max("date").alias("_last"),
-        F.map_from_entries(F.collect_list(F.struct("date", "qty"))).alias("_m"),
+        F.min(counted["date"]).alias("first"),
+        F.max(counted["date"]).alias("_last"),
+        F.map_from_entries(F.collect_list(counted)).alias("_m"),
+        *[total.alias(name) for name, total in totals.items()],
     )
+    if where is not None:
+        grouped = grouped.filter(F.col("first").isNotNull())
     last = F.col("_last") if end is None else F.greatest(F.col("_last"), F.lit(end).cast("date"))
     grouped = grouped.withColumn("n", (F.datediff(last, F.col("first")) + 1).cast("int"))
     ys = F.transform(
         F.sequence(F.lit(0), F.col("n") - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("_m"), F.date_add(F.col("first"), i)), F.lit(0.0)),
     )
-    return grouped.select(*keys, "first", "n", ys.alias("ys"))
+    return grouped.select(*keys, "first", "n", ys.alias("ys"), *totals)
 
 
 def sparse_series(points: DataFrame, keys: Sequence[str], end: dt.date | str | None = None) -> DataFrame:

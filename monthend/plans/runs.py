@@ -64,7 +64,7 @@ def deflator_refresh(
     and export it sorted by its four keys as a dated ';' file."""
     root = _out(spark, out, "deflator_refresh")
     result = sales.deflator(spark, folder, [base_month])
-    table = refresh_table(result, f"{root}/deflator", f"{root}/_staging/deflator-{_key(run_date)}")
+    table = refresh_table(result, f"{root}/deflator")
     path = export_csv(table, f"{root}/export", f"deflator_{_key(run_date)}",
                       ["product", "unit", "management", "week"])
     return read_csv_export(spark, path, DEFLATOR_SCHEMA)
@@ -174,7 +174,7 @@ def daily_projection_run(
     """
     root = _out(spark, out, "daily_projection_run")
     month = as_date(as_of).strftime("%Y%m")
-    defl = refresh_table(sales.deflator(spark, folder, [base_month]), f"{root}/deflator", f"{root}/_staging/deflator")
+    defl = refresh_table(sales.deflator(spark, folder, [base_month]), f"{root}/deflator")
     actual = month_to_date_rows(spark, folder, as_of).drop("kind")
     fit = hw.fit_estimated(FC.month_end_arrays(spark, folder, as_of), FC.KEYS, horizon=FC.month_end_horizon(as_of))
     fc = hw.forecast_rows(fit, FC.KEYS).withColumnRenamed("forecast", "qty")

@@ -19,7 +19,9 @@ from monthend.sources.sinks import (
     stamp_load,
     append_changes,
     read_latest,
+    read_refreshed,
     read_written,
+    written_or_none,
 )
 
 __all__ = [
@@ -41,5 +43,7 @@ __all__ = [
     "stamp_load",
     "append_changes",
     "read_latest",
+    "read_refreshed",
     "read_written",
+    "written_or_none",
 ]

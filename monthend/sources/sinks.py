@@ -8,8 +8,10 @@ the target is also an input.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,16 +57,43 @@ def read_csv_export(spark: SparkSession, path: str, schema: str, sep: str = ";")
     )
 
 
-def refresh_table(df: DataFrame, path: str, staging: str) -> DataFrame:
-    """Replace the table at ``path`` in full, only after ``df`` is computed.
+#: Which versions of a published table are complete, the newest with the highest number.
+VERSIONS_SCHEMA = "version long, folder string"
 
-    The result is first written to ``staging`` (a fresh folder); the target
-    is replaced from that copy, so a failed computation leaves the old table.
+
+def written_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path`` with ``schema``, or None before its first write."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return None
+    return read_written(spark, path, schema)
+
+
+def refresh_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` in full; returns the new table.
+
+    The result is written whole to a folder of its own.  Only then is that folder
+    listed as the newest version, by one small file that appears at once.  Until then,
+    and if anything fails, readers keep the old table.  ``df`` may read the old table.
+    Older versions stay in place for readers that are still using them.
     """
-    df.write.mode("overwrite").parquet(staging)
     spark = df.sparkSession
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    versions = written_or_none(spark, f"{path}/versions", VERSIONS_SCHEMA)
+    last = versions.agg(F.max("version")).first()[0] if versions is not None else 0
+    folder = f"version-{last + 1}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(last + 1, folder)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return read_refreshed(spark, path, df.schema)
+
+
+def read_refreshed(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The newest version of a table that :func:`refresh_table` wrote, or None before its first write."""
+    versions = written_or_none(spark, f"{path}/versions", VERSIONS_SCHEMA)
+    if versions is None:
+        return None
+    newest = versions.orderBy(F.desc("version")).first()
+    return read_written(spark, f"{path}/{newest['folder']}", schema)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from monthend.functions import code, parse_day
 from monthend.operators import quality
@@ -30,7 +29,15 @@ from monthend.plans.runs import ACTUALS_HISTORY_UPSERT_SQL, SALES_RECORDS_INGEST
 from monthend.plans.sqlparts import code as _c
 from monthend.plans.sqlparts import day as _day
 from monthend.session import run_dir
-from monthend.sources import SALES_RECORDS_SCHEMA, append_changes, read_latest, read_table, read_written, replace_partitions
+from monthend.sources import (
+    SALES_RECORDS_SCHEMA,
+    append_changes,
+    read_latest,
+    read_table,
+    read_written,
+    replace_partitions,
+    written_or_none,
+)
 
 # Layout of the clean table written by the validated ingest.
 CLEAN_SCHEMA = (
@@ -72,15 +79,6 @@ def sales_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_sales_stream(spark, f"{folder}/{{sales_records.parquet}}")
 
 
-def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path`` with ``schema``, or None before its first write."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
-    return read_written(spark, path, schema)
-
-
 def _run(writer, checkpoint: str, available_now: bool = True):
     q = writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
@@ -103,7 +101,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
         )
         replace_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_path, ["batch_id"])
         clean = quality.drop_reloaded(quality.clean_rows(checked))
-        existing = _table_or_none(spark, clean_path, clean.schema)
+        existing = written_or_none(spark, clean_path, clean.schema)
         if existing is not None:
             clean = clean.join(existing.select("month", "record_id"), ["month", "record_id"], "left_anti")
         clean.write.mode("append").partitionBy("month").parquet(clean_path)
@@ -161,8 +159,7 @@ def stream_month_to_date_actuals(spark: SparkSession, folder: str, out: str | No
     root = out or run_dir(spark, "stream_month_to_date_actuals")
     cm, rm = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")
     run_month_to_date_actuals(sales_table_stream(spark, folder), cm, rm, root)
-    cur = read_latest(spark, f"{root}/actuals", ACTUAL_KEYS, ACTUALS_LOG_SCHEMA)
-    return cur.select("date", "indicator", "product", "unit", "management", "qty")
+    return read_latest(spark, f"{root}/actuals", ACTUAL_KEYS, ACTUALS_LOG_SCHEMA).select(*ACTUAL_KEYS, "qty")
 
 
 # ---------------------------------------------------------------- daily totals with lateness
@@ -199,7 +196,7 @@ def publish_totals(batch: DataFrame, batch_id: int, root: str, after_days: int =
     current = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
     seen = current.agg(F.max("last_loaded_at").alias("_seen"))
     closed = current.join(F.broadcast(seen), close_time(F.col("date"), after_days) <= F.col("_seen"), "inner")
-    published = _table_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
+    published = written_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
     if published is not None:
         earlier = published.filter(F.col("batch_id") != batch_id).select(*TOTAL_KEYS)
         closed = closed.join(earlier, TOTAL_KEYS, "left_anti")
@@ -224,7 +221,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def closed_days(spark: SparkSession, root: str) -> DataFrame:
     """The days published as closed, each once, with their counts at closing."""
-    pub = _table_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
+    pub = written_or_none(spark, f"{root}/closed", CLOSED_SCHEMA)
     if pub is None:
         return spark.createDataFrame([], CLOSED_SCHEMA).drop("batch_id")
     return pub.drop("batch_id")
@@ -241,9 +238,7 @@ def stream_daily_totals_with_lateness(spark: SparkSession, folder: str, out: str
 
 STREAM_VALIDATED_INGEST_SQL = SALES_RECORDS_INGEST_SQL
 
-STREAM_MONTH_TO_DATE_ACTUALS_SQL = f"""
-SELECT date, indicator, product, unit, management, qty FROM ({ACTUALS_HISTORY_UPSERT_SQL})
-"""
+STREAM_MONTH_TO_DATE_ACTUALS_SQL = ACTUALS_HISTORY_UPSERT_SQL
 
 STREAM_DAILY_TOTALS_WITH_LATENESS_SQL = f"""
 SELECT indicator, date, coalesce(sum(qty) FILTER (WHERE counted), 0) AS qty,

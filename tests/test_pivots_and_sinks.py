@@ -4,12 +4,13 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from monthend.operators.estimation import estimate_frame
 from monthend.operators.pivots import pivot_totals
 from monthend.plans import runs, sales
-from monthend.sources import export_csv, read_csv_export, read_written, replace_partition, replace_partitions
+from monthend.sources import export_csv, read_csv_export, read_refreshed, read_written, refresh_table, replace_partition, replace_partitions
 from tests.conftest import tmp_folder
 
 
@@ -124,13 +125,25 @@ def test_series_without_a_finite_fit_fails_alone():
 def test_deflator_refresh_export_matches_table(spark, odd):
     out = tmp_folder()
     exported = runs.deflator_refresh(spark, odd, out=out)
-    table = spark.read.parquet(f"{out}/deflator")
+    table = read_refreshed(spark, f"{out}/deflator", exported.schema)
     assert exported.exceptAll(table).count() == 0 and table.exceptAll(exported).count() == 0
     keys = [tuple(r)[:4] for r in exported.collect()]
     norm = [tuple("" if v is None else v for v in k) for k in keys]
     assert norm == sorted(norm)
 
 
+def test_refreshed_table_survives_a_failed_write(spark):
+    path = tmp_folder() + "/t"
+    old = refresh_table(spark.range(3), path)
+    broken = spark.range(9).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        refresh_table(broken, path)
+    assert read_refreshed(spark, path, old.schema).count() == 3
+    # The new table may be computed from the old one.
+    refresh_table(read_refreshed(spark, path, old.schema).select((F.col("id") * 2).alias("id")), path)
+    assert sorted(r.id for r in read_refreshed(spark, path, old.schema).collect()) == [0, 2, 4]
+
+
 def test_locale_csv_decimal_commas(spark):
     # Made-up extract rows: a quoted type holding the separator, a thousands dot, a missing value.
     root = tmp_folder()

@@ -3,12 +3,15 @@ and the calendar tables derived from its sale days."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthend.functions import city_name, code, date_key, parse_day, run_calendar_columns
+from monthend.functions import city_name, code, date_key, management_rule, parse_day, run_calendar_columns
 from monthend.operators.aggregates import sum0
 from monthend.operators.enrich import channel_lookup, region_lookup
+from monthend.operators.filters import SALES_DETAILS
 
 INDICATORS = ("VL", "VLL", "GROSS")
 
@@ -72,6 +75,55 @@ def clean_records(fact: DataFrame) -> DataFrame:
     return drop_reloaded(clean_rows(validated(fact)))
 
 
+def coverage(fact: DataFrame, channel_map: DataFrame, region_map: DataFrame, cells: dict[str, Sequence[str]]) -> DataFrame:
+    """Account for all VL and VLL sales on their way to the projected series, by booking month and indicator.
+
+    ``cells`` lists the products, units and management units that are projected.
+    Records are put together by id first, which tells copies from first loads, then by
+    what decides their way.  The lookups give each such group a list of management
+    units, one for every matching row, so nothing is multiplied and the fact is read once.
+    """
+    keys = ["month", "date_text", "indicator", "detail", "product", "unit", "territory", "channel"]
+    record = fact.filter(code("indicator").isin("VL", "VLL")).groupBy("record_id").agg(
+        F.first(F.struct(*keys, "qty")).alias("r"), F.count(F.lit(1)).alias("copies")
+    )
+    groups = record.groupBy(
+        "r.month", code("r.indicator").alias("indicator"), F.coalesce(code("r.detail").isin(*SALES_DETAILS), F.lit(False)).alias("counted"),
+        parse_day("r.date_text").isNotNull().alias("dated"), code("r.product").alias("product"), code("r.unit").alias("unit"),
+        code("r.territory").alias("territory"), code("r.channel").alias("channel"),
+    ).agg(sum0("r.qty").alias("sold"), sum0(F.col("r.qty") * F.col("copies")).alias("qty"))
+    channels = channel_lookup(channel_map).groupBy("_channel_key").agg(F.collect_list(F.struct("management_type", "final_channel")).alias("channels"))
+    regions = region_lookup(region_map).groupBy("_territory_key").agg(F.collect_list(F.struct("region_code")).alias("regions"))
+    joined = groups.join(channels, F.col("channel") == F.col("_channel_key"), "left").join(
+        regions, F.col("territory") == F.col("_territory_key"), "left"
+    )
+    # Without a match there is one row with NULLs, as in a left join.
+    channels = F.coalesce("channels", F.expr("array(named_struct('management_type', string(null), 'final_channel', string(null)))"))
+    regions = F.coalesce("regions", F.expr("array(named_struct('region_code', string(null)))"))
+    units = F.flatten(F.transform(channels, lambda c: F.transform(
+        regions, lambda r: management_rule(c["management_type"], c["final_channel"], r["region_code"])
+    )))
+    inside = F.coalesce(F.col("product").isin(*cells["product"]) & F.col("unit").isin(*cells["unit"]), F.lit(False))
+    joined = joined.withColumn("units", units)
+    known = F.size(F.filter("units", lambda m: m.isNotNull()))
+    wanted = F.when(inside, F.size(F.filter("units", lambda m: m.isin(*cells["management"])))).otherwise(0)
+    on_its_way = F.col("counted") & F.col("dated")
+
+    def rows(n: Column) -> Column:
+        return sum0(F.when(on_its_way, F.col("qty") * n))
+
+    return joined.groupBy("month", "indicator").agg(
+        sum0("sold").alias("sold"),
+        sum0(F.col("qty") - F.col("sold")).alias("reloaded"),
+        rows(F.size("units") - 1).alias("lookup_repeats"),
+        sum0(F.when(~F.col("counted"), F.col("qty"))).alias("other_detail"),
+        sum0(F.when(F.col("counted") & ~F.col("dated"), F.col("qty"))).alias("no_day"),
+        rows(F.size("units") - known).alias("no_management"),
+        rows(known - wanted).alias("other_series"),
+        rows(wanted).alias("projected"),
+    )
+
+
 def quarantine(fact: DataFrame) -> DataFrame:
     """Every failing input row with the first failed rule as ``reason``."""
     return validated(fact).filter(F.col("reason").isNotNull()).select(

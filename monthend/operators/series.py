@@ -50,7 +50,7 @@ def series_arrays(
 
     Days without a point (or whose points are all NULL) are 0.  The span runs
     from the series' first day to its last day, or to ``end`` when later.  With
-    ``where`` only these points make the series, and one without any gets no row.
+    ``where`` only these points make the series; one without any has a NULL ``first``.
     ``totals`` are further aggregates over all points, as columns by name.
     """
     keys, totals = list(keys), totals or {}
@@ -61,8 +61,6 @@ def series_arrays(
         F.map_from_entries(F.collect_list(counted)).alias("_m"),
         *[total.alias(name) for name, total in totals.items()],
     )
-    if where is not None:
-        grouped = grouped.filter(F.col("first").isNotNull())
     last = F.col("_last") if end is None else F.greatest(F.col("_last"), F.lit(end).cast("date"))
     grouped = grouped.withColumn("n", (F.datediff(last, F.col("first")) + 1).cast("int"))
     ys = F.transform(
@@ -194,14 +192,18 @@ def residual_outliers(decomposed_rows: DataFrame, keys: Sequence[str], k: float
     )
 
 
-def head_tail(points: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+def head_tail(arrays: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
     """The ``n`` earliest and ``n`` latest days of every series (a day may be in both)."""
     keys = list(keys)
-    first = Window.partitionBy(*keys).orderBy(F.col("date").asc())
-    last = Window.partitionBy(*keys).orderBy(F.col("date").desc())
-    head = points.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= n).withColumn("end", F.lit("head"))
-    tail = points.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") <= n).withColumn("end", F.lit("tail"))
-    return head.unionByName(tail).select(*keys, "end", "date", "qty")
+    size = F.least("n", F.lit(n))
+
+    def end(name: str, skipped: Column) -> Column:
+        values = F.slice("ys", skipped + 1, size)
+        return F.transform(
+            values, lambda y, t: F.struct(F.lit(name).alias("end"), F.date_add("first", skipped + t).alias("date"), y.alias("qty"))
+        )
+
+    return arrays.select(*keys, F.inline(F.concat(end("head", F.lit(0)), end("tail", F.col("n") - size))))
 
 
 def timeline(actual_rows: DataFrame, forecast_rows: DataFrame, keys: Sequence[str]) -> DataFrame:

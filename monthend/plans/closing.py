@@ -80,7 +80,7 @@ def closing_fits(spark: SparkSession, folder: str, as_of: str, base_month: str)
     start, left = r.replace(day=1), F.lit(FC.month_end_horizon(as_of))
     history = projected(daily_history(sales_of(spark, folder), FC.HISTORY_START, r))
     totals = {"vl_actual": total_from(start, "VL"), "vll_actual": total_from(start, "VLL")}
-    series = S.series_arrays(history, CELL, r, where=F.col("indicator") == "VL", totals=totals)
+    series = S.series_arrays(history, CELL, r, where=F.col("indicator") == "VL", totals=totals).filter("first is not null")
     fits = hw.fit_estimated(series, [*CELL, *totals], horizon=left)
 
     lookups = read_table(spark, folder, "channel_map"), read_table(spark, folder, "region_map")

@@ -129,9 +129,8 @@ def stale_series_report(spark: SparkSession, folder: str, as_of: str = AS_OF, st
 
 
 def series_head_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """First and last ``n`` days with rows of each series."""
-    points = S.history_points(_history(spark, folder))
-    return S.head_tail(points, KEYS, n)
+    """First and last ``n`` days of each zero-filled series."""
+    return S.head_tail(history_arrays(spark, folder), KEYS, n)
 
 
 def split_train_test(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -490,11 +489,11 @@ WHERE last_date < DATE '{reference_day_of(AS_OF)}'
 
 SERIES_HEAD_TAIL_SQL = f"""
 SELECT indicator, product, unit, management, 'head' AS "end", date, qty FROM (
-  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date) AS r FROM {_POINTS}
+  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date) AS r FROM {_DENSE}
 ) WHERE r <= 5
 UNION ALL
 SELECT indicator, product, unit, management, 'tail' AS "end", date, qty FROM (
-  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date DESC) AS r FROM {_POINTS}
+  SELECT *, row_number() OVER (PARTITION BY indicator, product, unit, management ORDER BY date DESC) AS r FROM {_DENSE}
 ) WHERE r <= 5
 """
 

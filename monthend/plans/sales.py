@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthend.functions import code, format_si as si_label, format_thousands as thousands_label, parse_day
+from monthend.functions.dates import as_date, reference_day_of
 from monthend.operators import aggregates as agg
 from monthend.operators import enrich, filters, quality
 from monthend.plans.sqlparts import SALES_DETAILS as _DET, code as _c, day as _day, enriched as _enriched, week as _week
@@ -17,6 +18,8 @@ from monthend.sources import read_sales_records, read_table
 BASE_MONTH = "202308"
 # Month shown by the dashboard when none is given.
 DASHBOARD_MONTH = "202310"
+# Run date of the month-to-date reports when none is given.
+RUN_DATE = "2024-12-21"
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,6 +208,39 @@ def dashboard_feed(spark: SparkSession, folder: str, month: str = DASHBOARD_MONT
     )
 
 
+def study_extract_profile(spark: SparkSession, folder: str, first: str = "202301", last: str = "202308") -> DataFrame:
+    """Type, NULL count and non-NULL count of every column of the study extract."""
+    return agg.profile(study_extract(spark, folder, first, last))
+
+
+def net_actuals_month_to_date(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Net sales (VLL) per day and series of the run's month, up to the day before it."""
+    month = as_date(as_of).strftime("%Y%m")
+    rows = agg.daily_actuals(_fact(spark, folder), *_lookups(spark, folder), month, indicators=("VLL",))
+    return rows.filter(F.col("date") <= F.lit(reference_day_of(as_of)))
+
+
+def actuals_restatement(
+    spark: SparkSession, folder: str, earlier: str = "2024-06-01 00:00:00", later: str = "2024-07-01 00:00:00"
+) -> DataFrame:
+    """Daily actuals of any month that changed between two points in time as more records were loaded."""
+    times = (F.lit(t).cast("timestamp_ntz") for t in (earlier, later))
+    rows = agg.sale_rows(_fact(spark, folder), *_lookups(spark, folder), indicators=("VL",))
+    return agg.restated_actuals(rows, *times)
+
+
+def deflator_base_check(spark: SparkSession, folder: str, base_month: str = BASE_MONTH) -> DataFrame:
+    """How well the base month's net-to-gross ratios give the net sales of every month."""
+    return agg.base_month_check(agg.sale_rows(_fact(spark, folder), *_lookups(spark, folder)), base_month)
+
+
+def projection_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of all sales on the way to the projected series, by booking month and indicator."""
+    from monthend.plans.forecasting import GRID
+
+    return quality.coverage(_fact(spark, folder), *_lookups(spark, folder), {k: v for k, v in GRID.items() if k != "indicator"})
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -440,3 +476,75 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     + ") AS non_nulls FROM sales_records"
     for c, t in _PROFILE_TYPES
 )
+
+_SALES = f"""(
+  SELECT month, {_day('date_text')} AS date, {_c('indicator')} AS indicator, {_c('product')} AS product, {_c('unit')} AS unit,
+         management, loaded_at, qty
+  FROM {_enriched(f"(SELECT * FROM sales_records WHERE {_c('indicator')} IN ('VL', 'VLL') AND {_c('detail')} IN {_DET})")}
+)"""
+
+NET_ACTUALS_MONTH_TO_DATE_SQL = f"""
+SELECT date, indicator, product, unit, management, sum(qty) AS qty FROM {_SALES}
+WHERE month = '{as_date(RUN_DATE):%Y%m}' AND indicator = 'VLL' AND date <= DATE '{reference_day_of(RUN_DATE)}'
+GROUP BY ALL
+"""
+
+ACTUALS_RESTATEMENT_SQL = f"""
+WITH s AS (SELECT * FROM {_SALES} WHERE month IS NOT NULL AND indicator = 'VL' AND loaded_at < TIMESTAMP '2024-07-01')
+SELECT month, date, indicator, product, unit, management,
+       sum(qty) FILTER (WHERE loaded_at < TIMESTAMP '2024-06-01') AS qty_before, sum(qty) AS qty_after,
+       coalesce(sum(qty), 0) - coalesce(sum(qty) FILTER (WHERE loaded_at < TIMESTAMP '2024-06-01'), 0) AS change
+FROM s GROUP BY ALL HAVING max(loaded_at) >= TIMESTAMP '2024-06-01'
+"""
+
+DEFLATOR_BASE_CHECK_SQL = f"""
+WITH w AS (
+  SELECT month, product, unit, management, {_week('date')} AS week,
+         coalesce(sum(qty) FILTER (WHERE indicator = 'VL'), 0) AS vl, coalesce(sum(qty) FILTER (WHERE indicator = 'VLL'), 0) AS vll
+  FROM {_SALES} WHERE month IS NOT NULL GROUP BY ALL
+), b AS (SELECT * FROM w WHERE month = '{BASE_MONTH}' AND vl <> 0), j AS (
+  SELECT w.*, b.vll / b.vl AS ratio FROM w LEFT JOIN b ON w.week = b.week AND w.product IS NOT DISTINCT FROM b.product
+   AND w.unit IS NOT DISTINCT FROM b.unit AND w.management IS NOT DISTINCT FROM b.management
+), t AS (
+  SELECT month, product, unit, management, sum(vl) FILTER (WHERE ratio IS NOT NULL) AS qty_vl,
+         sum(vll) FILTER (WHERE ratio IS NOT NULL) AS qty_vll, sum(vl * ratio) AS implied_vll,
+         coalesce(sum(vl) FILTER (WHERE ratio IS NULL), 0) AS uncovered_vl
+  FROM j GROUP BY ALL
+)
+SELECT month, product, unit, management, qty_vl, qty_vll, implied_vll,
+       CASE WHEN qty_vll <> 0 THEN implied_vll / qty_vll END AS ratio, uncovered_vl FROM t
+"""
+
+_EXTRACT_TYPES = {"date": "date", "product": "string", "indicator": "string", "unit": "string", "territory": "string",
+                  "city": "string", "channel": "string", "qty": "double"}
+
+STUDY_EXTRACT_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", '{t}' AS type, count(*) - count({c}) AS nulls, count({c}) AS non_nulls FROM ({STUDY_EXTRACT_SQL})"""
+    for c, t in _EXTRACT_TYPES.items()
+)
+
+PROJECTION_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id) AS copy, {_day('date_text')} AS d, {_c('indicator')} AS ind, {_c('detail')} IN {_DET} AS counted
+  FROM sales_records WHERE {_c('indicator')} IN ('VL', 'VLL')
+), base AS (
+  SELECT month, ind AS indicator, coalesce(sum(qty) FILTER (WHERE copy = 1), 0) AS sold, coalesce(sum(qty) FILTER (WHERE copy > 1), 0) AS reloaded,
+         coalesce(sum(qty) FILTER (WHERE counted IS NOT TRUE), 0) AS other_detail,
+         coalesce(sum(qty) FILTER (WHERE counted AND d IS NULL), 0) AS no_day,
+         coalesce(sum(qty) FILTER (WHERE counted AND d IS NOT NULL), 0) AS behind
+  FROM f GROUP BY ALL
+), j AS (
+  SELECT month, ind AS indicator, management, qty,
+         coalesce({_c('product')} IN ('FIBRA', 'NOVA FIBRA') AND {_c('unit')} IN ('VAREJO', 'EMPRESARIAL')
+                  AND management IN ('RSE', 'RCS', 'RNN', 'TLV', 'WEB', 'OUTROS NACIONAIS'), false) AS inside
+  FROM {_enriched("(SELECT * FROM f WHERE counted AND d IS NOT NULL)")}
+), joined AS (
+  SELECT month, indicator, coalesce(sum(qty), 0) AS total, coalesce(sum(qty) FILTER (WHERE management IS NULL), 0) AS no_management,
+         coalesce(sum(qty) FILTER (WHERE management IS NOT NULL AND NOT inside), 0) AS other_series,
+         coalesce(sum(qty) FILTER (WHERE inside), 0) AS projected
+  FROM j GROUP BY ALL
+)
+SELECT b.month, b.indicator, sold, reloaded, coalesce(total, 0) - behind AS lookup_repeats, other_detail, no_day,
+       coalesce(no_management, 0) AS no_management, coalesce(other_series, 0) AS other_series, coalesce(projected, 0) AS projected
+FROM base AS b LEFT JOIN joined AS j ON b.month IS NOT DISTINCT FROM j.month AND b.indicator = j.indicator
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from monthend.plans import forecasting, gross, projections, runs, sales
+from monthend.plans import closing, forecasting, gross, projections, runs, sales
 from monthend.streaming import jobs
 from tests.conftest import normalise
 
@@ -36,6 +36,12 @@ CASES = {
     "top_cities_by_qty": (sales.top_cities_by_qty, sales.TOP_CITIES_BY_QTY_SQL),
     "sales_records_quarantine": (sales.sales_records_quarantine, sales.SALES_RECORDS_QUARANTINE_SQL),
     "dashboard_feed": (sales.dashboard_feed, sales.DASHBOARD_FEED_SQL),
+    "net_actuals_month_to_date": (sales.net_actuals_month_to_date, sales.NET_ACTUALS_MONTH_TO_DATE_SQL),
+    "actuals_restatement": (sales.actuals_restatement, sales.ACTUALS_RESTATEMENT_SQL),
+    "deflator_base_check": (sales.deflator_base_check, sales.DEFLATOR_BASE_CHECK_SQL),
+    "study_extract_profile": (sales.study_extract_profile, sales.STUDY_EXTRACT_PROFILE_SQL),
+    "projection_coverage": (sales.projection_coverage, sales.PROJECTION_COVERAGE_SQL),
+    "series_history_build": (closing.series_history_build, closing.SERIES_HISTORY_BUILD_SQL),
     "branch_summary": (projections.branch_summary, projections.BRANCH_SUMMARY_SQL),
     "exclude_base_and_gross": (projections.exclude_base_and_gross, projections.EXCLUDE_BASE_AND_GROSS_SQL),
     "branch_pivot": (projections.branch_pivot, projections.BRANCH_PIVOT_SQL),

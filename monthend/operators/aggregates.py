@@ -12,7 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthend.functions import city_key, city_name, code, parse_day, parse_slash_day, week_bucket
+from monthend.functions import (
+    city_key,
+    city_name,
+    code,
+    parse_day,
+    parse_slash_day,
+    relative_change,
+    to_quantity,
+    week_bucket,
+)
 from monthend.operators.enrich import with_management
 from monthend.operators.filters import SALES_DETAILS, exclude, scope
 
@@ -75,7 +84,7 @@ def sale_rows(
     return enriched.select(
         "month", parse_day("date_text").alias("date"),
         code("indicator").alias("indicator"), code("product").alias("product"), code("unit").alias("unit"), "management",
-        code("territory").alias("branch"), "loaded_at", "qty",
+        code("territory").alias("branch"), "loaded_at", to_quantity("qty").alias("qty"),
     )
 
 
@@ -160,7 +169,7 @@ def deflator(
         F.col("management"),
         week_bucket(parse_day("date_text")).alias("week"),
     ).agg(sum_if0(ind == "VL").alias("qty_vl"), sum_if0(ind == "VLL").alias("qty_vll"))
-    return agg.withColumn("pct", F.try_divide(F.col("qty_vll"), F.col("qty_vl")) - F.lit(1.0))
+    return agg.withColumn("pct", relative_change("qty_vll", "qty_vl"))
 
 
 def study_extract(fact: DataFrame, first: str, last: str, details: Sequence[str] = SALES_DETAILS) -> DataFrame:
@@ -307,7 +316,7 @@ def month_over_month(fact: DataFrame) -> DataFrame:
     )
     return joined.select(
         "month", "indicator", "product", "qty", "prev_qty",
-        (F.try_divide(F.col("qty"), F.col("prev_qty")) - F.lit(1.0)).alias("change"),
+        relative_change("qty", "prev_qty").alias("change"),
     )
 
 

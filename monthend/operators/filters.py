@@ -3,7 +3,6 @@ ones (month, dates) into the Parquet scan."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,20 +55,6 @@ def exclude(df: DataFrame, values_by_col: dict[str, Sequence[str]]) -> DataFrame
     return df.filter(cond)
 
 
-def since(df: DataFrame, date_col: str, start: dt.date | str) -> DataFrame:
-    """Rows on or after ``start``; NULL dates drop."""
-    return df.filter(F.col(date_col) >= F.lit(start).cast("date"))
-
-
-def slice_series(df: DataFrame, **equals: str | None) -> DataFrame:
-    """Rows equal to every set filter (exact text); ``None`` means not filtered."""
-    cond = F.lit(True)
-    for c, v in equals.items():
-        if v is not None:
-            cond = cond & (F.col(c) == F.lit(v))
-    return df.filter(cond)
-
-
 def match_type(df: DataFrame, pattern: str, markets: Sequence[str], regex: bool = False) -> DataFrame:
     """Rows whose type contains ``pattern`` (case-sensitive) and market is listed exactly."""
     t = F.col("type")
@@ -77,14 +62,6 @@ def match_type(df: DataFrame, pattern: str, markets: Sequence[str], regex: bool
     return df.filter(hit & F.col("market").isin(*markets))
 
 
-def split_at(series: DataFrame, cutoff: dt.date | str, date_col: str = "date") -> DataFrame:
-    """Tag every row ``train`` (strictly before ``cutoff``) or ``test``."""
-    return series.withColumn(
-        "part",
-        F.when(F.col(date_col) < F.lit(cutoff).cast("date"), F.lit("train")).otherwise(F.lit("test")),
-    )
-
-
 def label_series(df: DataFrame, columns: dict[str, str] | None = None, **labels: str) -> DataFrame:
     """Select and rename columns (``columns`` maps old to new names) and tag
     every row with constant series labels (``labels``)."""

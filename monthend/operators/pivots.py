@@ -94,3 +94,15 @@ def pivot_totals(
         row_total.alias("is_total_row"),
         col_total.alias("is_total_col"),
     )
+
+
+def widen(pivot: DataFrame, index: Sequence[str], columns: Sequence[str], value: str, total_label: str = "TOTAL") -> DataFrame:
+    """A long pivot with margins as readers see it: one column per column label, the total last.
+
+    Columns are named after the labels that the data hold, parts joined by " / ".
+    ``is_total_row`` stays, to tell the total row from a row of that name.
+    """
+    name = F.concat_ws(" / ", *[F.col(c).cast("string") for c in columns])
+    named = pivot.withColumn("_name", F.when(F.col("is_total_col"), F.lit(total_label)).otherwise(name))
+    labels = [r["_name"] for r in pivot.filter(~F.col("is_total_col")).select(name.alias("_name")).distinct().orderBy("_name").collect()]
+    return named.groupBy(*index, "is_total_row").pivot("_name", [*labels, total_label]).agg(F.first(value))

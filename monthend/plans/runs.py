@@ -18,6 +18,8 @@ from monthend.operators import aggregates as agg
 from monthend.operators import holt_winters as hw
 from monthend.operators import quality
 from monthend.operators import series as S
+from monthend.operators.filters import label_series
+from monthend.operators.pivots import widen
 from monthend.plans import forecasting as FC
 from monthend.plans import gross, projections, sales
 from monthend.plans.sqlparts import SALES_DETAILS as _DET
@@ -138,6 +140,14 @@ def projection_tables(spark: SparkSession, folder: str, month: str) -> dict[str,
     }
 
 
+def wide_projection_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both pivots of the report with a column per indicator and product, or per day."""
+    return {
+        "branch_pivot_wide": widen(tables["branch_pivot"], ["branch"], ["indicator", "product"], "qty"),
+        "daily_pivot_wide": widen(tables["daily_pivot"], ["indicator", "product", "management"], ["date"], "qty_final"),
+    }
+
+
 def _report_index(spark: SparkSession, tables: dict[str, DataFrame], paths: dict[str, str], run_date) -> DataFrame:
     """Row count of every published report table for the run date, read back."""
     parts = [
@@ -156,13 +166,32 @@ def projection_report(
     spark: SparkSession, folder: str, month: str = projections.REPORT_MONTH, run_date: str = RUN_DATE,
     out: str | None = None,
 ) -> DataFrame:
-    """Publish the four projection report tables for the run date; returns their row counts."""
+    """Publish the projection report for the run date; returns the row count of each table.
+
+    The tables are the branch detail, the daily detail and their pivots, long and wide.
+    """
     root = _out(spark, out, "projection_report")
     tables = projection_tables(spark, folder, month)
+    tables |= wide_projection_tables(tables)
     paths = write_report(tables, root, as_date(run_date))
     return _report_index(spark, tables, paths, run_date)
 
 
+def projection_report_wide(
+    spark: SparkSession, folder: str, month: str = projections.REPORT_MONTH, run_date: str = RUN_DATE,
+    out: str | None = None,
+) -> DataFrame:
+    """Publish the report's wide pivots for the run date; returns the one by branch.
+
+    Its columns are the branch, one per indicator and product, and the total.
+    """
+    root = _out(spark, out, "projection_report_wide")
+    tables = wide_projection_tables(projection_tables(spark, folder, month))
+    paths = write_report(tables, root, as_date(run_date))
+    published = read_written(spark, paths["branch_pivot_wide"], tables["branch_pivot_wide"].schema.add("run_date", "date"))
+    return published.filter(F.col("run_date") == F.lit(as_date(run_date))).drop("run_date")
+
+
 def daily_projection_run(
     spark: SparkSession, folder: str, as_of: str = RUN_DATE, base_month: str = "202308", out: str | None = None
 ) -> DataFrame:
@@ -188,33 +217,34 @@ def daily_projection_run(
 
 def model_study(
     spark: SparkSession, folder: str, indicator: str = "VLL", first: str = "202301", last: str = "202308",
-    cutoff: str = "2023-08-01", horizon: int = 31, ahead: int = 7,
+    cutoff: str = "2023-08-01", horizon: int = 31, ahead: int = 7, run_date: str = RUN_DATE, out: str | None = None,
 ) -> DataFrame:
-    """Study one indicator summed over all other dimensions.
+    """Study one indicator summed over all other dimensions; publishes ``profile`` and ``study``.
 
-    Densifies the study extract's daily totals, decomposes them at periods 7
+    Profiles the study extract, densifies its daily totals, decomposes them at periods 7
     and 30, backtests a hold-out month with estimated parameters and refits on
-    everything for ``ahead`` days.  One row per day: observed value,
+    everything for ``ahead`` days.  Returns the study, one row per day: observed value,
     components, hold-out forecast and refit forecast.
     """
-    ext = agg.study_extract(read_sales_records(spark, folder), first, last).filter(F.col("indicator") == indicator)
-    pts = S.daily_points(ext.withColumn("series", F.lit(indicator)), ["series"])
+    root = _out(spark, out, "model_study")
+    extract = agg.study_extract(read_sales_records(spark, folder), first, last)
+    pts = S.daily_points(label_series(extract.filter(F.col("indicator") == indicator), series=indicator), ["series"])
     arrays = S.series_arrays(pts, ["series"])
-    w = S.decompose_rows(arrays, ["series"], 7).select("date", "observed", F.col("trend").alias("trend_7"),
-                                                       F.col("seasonal").alias("seasonal_7"))
+    w = S.decompose_rows(arrays, ["series"], 7).select("date", F.col("trend").alias("trend_7"), F.col("seasonal").alias("seasonal_7"))
     mth = S.decompose_rows(arrays, ["series"], 30).select("date", F.col("trend").alias("trend_30"),
                                                           F.col("seasonal").alias("seasonal_30"))
     train = FC.training_part(arrays, ["series"], F.lit(as_date(cutoff)), horizon).filter(F.col("n") >= 14)
     back = FC.aligned_forecasts(hw.fit_estimated(train, ["series", "_act"], horizon=horizon), ["series"])
     refit = hw.forecast_rows(hw.fit_estimated(arrays, ["series"], horizon=ahead), ["series"])
-    days = S.series_rows(arrays, ["series"]).select("date", F.col("qty").alias("observed_dense"))
-    out = (
+    days = S.series_rows(arrays, ["series"]).select("date", F.col("qty").alias("observed"))
+    study = (
         days.join(w, "date", "left").join(mth, "date", "left")
         .join(back.select("date", F.col("forecast").alias("holdout_forecast")), "date", "full_outer")
         .join(refit.select("date", F.col("forecast").alias("refit_forecast")), "date", "full_outer")
     )
-    return out.select("date", F.coalesce("observed", "observed_dense").alias("observed"), "trend_7", "seasonal_7",
-                      "trend_30", "seasonal_30", "holdout_forecast", "refit_forecast")
+    paths = write_report({"profile": agg.profile(extract), "study": study}, root, as_date(run_date))
+    published = read_written(spark, paths["study"], study.schema.add("run_date", "date"))
+    return published.filter(F.col("run_date") == F.lit(as_date(run_date))).drop("run_date")
 
 
 def gross_statement(

@@ -28,6 +28,14 @@ def sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() * 16 * (len(table.columns) + 1) <= SENT_BYTES else table
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have yet."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in the edges (a, b); component is the smallest id reachable.
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.llm import decontaminate, jaccard_join, packing, secrets, toxicity
-from monthend.llm.components import sent, written
+from monthend.llm.components import sent, unused_name, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from the ``labels`` table, doesn't reject."""
     grammar = toxicity.learn_from(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, grammar)
-    return scored.where(F.col("toxicity") < toxicity.PREDICTED_FROM).select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, grammar, score).where(F.col(score) < toxicity.PREDICTED_FROM).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

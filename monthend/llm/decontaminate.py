@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthend.llm.shingles import WIDTH, shingle_sets
+from monthend.llm.shingles import WIDTH, runs_of, shingle_sets, text_words
 
 #: Share of an item's shingles that a document must hold.
 CONTAINED = 0.75
@@ -35,10 +35,16 @@ def sketch_size(n: int) -> int:
 
 
 class ItemIndex:
-    """Sketches of some items, with their whole shingle sets for verification."""
-
-    def __init__(self, ids: list[int], sets: list[np.ndarray]) -> None:
-        self.ids, self.sets = ids, sets
+    """Sketches of some items, with their whole shingle sets for verification; short items by their number of words."""
+
+    def __init__(self, ids: list[int | None], sets: list[np.ndarray], words: list[int]) -> None:
+        self.short: dict[int, list[tuple[int | None, np.uint64]]] = {}
+        for i, s, n in zip(ids, sets, words, strict=True):
+            if n < WIDTH:
+                self.short.setdefault(n, []).append((i, s[0]))
+        whole = [k for k, n in enumerate(words) if n >= WIDTH]
+        self.ids, self.sets = [ids[k] for k in whole], [sets[k] for k in whole]
+        sets = self.sets
         hashes = [s[: sketch_size(len(s))] for s in sets]
         owners = np.repeat(np.arange(len(sets)), [len(h) for h in hashes])
         flat = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
@@ -58,30 +64,39 @@ class ItemIndex:
         return found
 
 
+    def short_in(self, words: np.ndarray) -> list[tuple[int | None, float]]:
+        """The short items whose words stand in a document one after the other."""
+        found = []
+        for n, items in self.short.items():
+            runs = np.unique(runs_of(words, n))
+            found += [(i, 1.0) for i, run in items if len(runs) and runs[min(np.searchsorted(runs, run), len(runs) - 1)] == run]
+        return found
+
+
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
-    """The benchmark's items in blocks of bounded size; items under five words can't be told from chance."""
-    ids, sets, size = [], [], 0
-    rows = items.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator()
-    for row in rows:
-        tokens = next(shingle_sets(pa.array([row.text], pa.string())))
-        if len(row.text.split()) < WIDTH:
+    """The benchmark's items in blocks of bounded size; an item without words is left out."""
+    ids, sets, words, size = [], [], [], 0
+    for row in items.where("text is not null").select("item_id", "text").toLocalIterator():
+        text = pa.array([row.text], pa.string())
+        n = len(next(text_words(text)))
+        if not n:
             continue
         ids.append(row.item_id)
-        sets.append(tokens)
-        size += len(tokens)
+        sets.append(next(shingle_sets(text)))
+        words.append(n)
+        size += len(sets[-1])
         if size >= BLOCK_SHINGLES:
-            yield ItemIndex(ids, sets)
-            ids, sets, size = [], [], 0
+            yield ItemIndex(ids, sets, words)
+            ids, sets, words, size = [], [], [], 0
     if ids:
-        yield ItemIndex(ids, sets)
+        yield ItemIndex(ids, sets, words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for every benchmark item that a document holds.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  NULL and empty texts
-    hold nothing, items with fewer than five words are left out, and repeated items
-    are reported each under its own id.
+    hold nothing, and repeated items are reported each under its own id, which may be NULL.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, containment double"
@@ -91,11 +106,15 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                docs = batch.column("doc_id").to_pylist()
                 rows = [
                     (doc, item, share)
-                    for doc, tokens in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True)
+                    for doc, tokens in zip(docs, shingle_sets(batch.column("text")), strict=True)
                     for item, share in shared.value.contained_in(tokens)
                 ]
+                if shared.value.short:
+                    texts = zip(docs, text_words(batch.column("text")), strict=True)
+                    rows += [(doc, item, share) for doc, words in texts for item, share in shared.value.short_in(words)]
                 columns = list(zip(*rows, strict=True)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],

@@ -1,31 +1,30 @@
 """Identifies the language of texts with bit-sliced Bloom filters over character n-grams.
 
-One table holds a bit mask of languages in each slot; bit i of all slots together
-is language i's Bloom filter.  Combining the masks in an n-gram's slots gives all
+One table holds a bit mask of languages in each slot, in as many 64-bit words as the
+languages need; bit i of all slots together is language i's Bloom filter.  Combining the masks in an n-gram's slots gives all
 languages that contain it at once.  A text's hits per language, corrected for
 the filter's expected false positives, decide.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthend.llm.components import written
 from monthend.llm.shingles import mix
 
 GRAM = 3
 SLOT_BITS = 20
 HASHES = 2
-#: Languages at most, one bit each.
-MAX_LANGUAGES = 64
-#: Learning uses at most so many texts of each language, and so many characters of each.
+#: Learning uses at most about so many texts of each language, whole.
 TEXTS_PER_LANGUAGE = 2_000
-TEXT_CHARS = 4_000
 #: An n-gram belongs to a language if it makes up at least this share of the language's own...
 LEAST_SHARE = 2e-5
 #: ...and its share there is at least this part of its largest share in any language.
@@ -44,10 +43,14 @@ class LanguageFilters:
 
     def scores(self, grams: np.ndarray) -> np.ndarray:
         """Corrected share of the n-grams in each language: (observed - false rate) / (1 - false rate)."""
-        found = np.full(len(grams), ~np.uint64(0))
-        for slots in slots_of(grams):
-            found &= self.masks[slots]
-        bits = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.languages))], dtype=float)
+        bits = np.zeros(len(self.languages))
+        places = slots_of(grams)
+        for word, mask in enumerate(self.masks):
+            found = np.full(len(grams), ~np.uint64(0))
+            for slots in places:
+                found &= mask[slots]
+            for i in range(64 * word, min(64 * word + 64, len(bits))):
+                bits[i] = np.count_nonzero(found & np.uint64(1 << i % 64))
         return np.clip((bits / max(len(grams), 1) - self.false_rate) / (1 - self.false_rate + 1e-9), 0, 1)
 
     def decide(self, text: str | None) -> tuple[str, float]:
@@ -55,8 +58,7 @@ class LanguageFilters:
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), CHUNK_CHARS):
-            grams = grams_of(text[start : start + CHUNK_CHARS + GRAM - 1])
+        for grams in gram_chunks(text):
             total += self.scores(grams) * len(grams)
             n += len(grams)
         share = total / max(n, 1)
@@ -74,66 +76,75 @@ def grams_of(text: str) -> np.ndarray:
     return code[points[1 : len(points) - GRAM + 2] != 32]
 
 
+def gram_chunks(text: str) -> Iterator[np.ndarray]:
+    """The n-grams of a text of any length, part by part."""
+    for start in range(0, len(text), CHUNK_CHARS):
+        yield grams_of(text[start : start + CHUNK_CHARS + GRAM - 1])
+
+
 def slots_of(grams: np.ndarray) -> list[np.ndarray]:
     """The slots of each n-gram, one array per hash function."""
     mixed = mix(grams * np.uint64(0x9E3779B97F4A7C15))
     return [((mixed >> np.uint64(SLOT_BITS * k)) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64) for k in range(HASHES)]
 
 
-def build_filters(shares: dict[str, dict[int, float]]) -> LanguageFilters:
-    """Bloom filters of the n-grams that are common in each language."""
-    languages = tuple(sorted(shares))
-    highest: dict[int, float] = {}
-    for own in shares.values():
-        for gram, share in own.items():
-            highest[gram] = max(highest.get(gram, 0.0), share)
-    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+def build_filters(kept: dict[str, np.ndarray]) -> LanguageFilters:
+    """Bloom filters of each language's own n-grams."""
+    languages = tuple(sorted(kept))
+    masks = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
     rates = np.zeros(len(languages))
-    for bit, language in enumerate(languages):
-        kept = [g for g, s in shares[language].items() if s >= LEAST_SHARE and s >= LEAST_RATIO * highest[g]]
-        for slots in slots_of(np.array(kept, dtype=np.uint64)):
-            masks[slots] |= np.uint64(1 << bit)
-        rates[bit] = (np.count_nonzero(masks & np.uint64(1 << bit)) / len(masks)) ** HASHES
+    for i, language in enumerate(languages):
+        mask, bit = masks[i // 64], np.uint64(1 << i % 64)
+        for slots in slots_of(kept[language]):
+            mask[slots] |= bit
+        rates[i] = (np.count_nonzero(mask & bit) / len(mask)) ** HASHES
     return LanguageFilters(languages, masks, rates)
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of the texts of each language in a task."""
-    for batch in batches:
-        texts: dict[str, list[str]] = {}
-        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            texts.setdefault(language, []).append(text)
-        for language, own in texts.items():
-            grams, n = np.unique(grams_of(" ".join(own)), return_counts=True)
+    """N-gram counts of the texts of each language in a task, added up in parts of bounded size."""
+    waiting: dict[str, list[str]] = {}
+    sizes: Counter = Counter()
+
+    def counted(language: str) -> Iterator[pa.RecordBatch]:
+        for codes in gram_chunks(" ".join(waiting.pop(language))):
+            grams, n = np.unique(codes, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))],
                 names=["lang", "gram", "n"],
             )
+        del sizes[language]
+
+    for batch in batches:
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            waiting.setdefault(language, []).append(text.as_py())
+            sizes[language] += len(waiting[language][-1])
+            if sizes[language] >= CHUNK_CHARS:
+                yield from counted(language)
+            elif sizes.total() >= 8 * CHUNK_CHARS:
+                yield from counted(sizes.most_common(1)[0][0])
+    for language in list(waiting):
+        yield from counted(language)
 
 
 def learn_filters(docs: DataFrame) -> LanguageFilters:
-    """Filters from ``docs`` (doc_id, text, lang); a bounded sample of each language by a hash of the id.
+    """Filters from ``docs`` (doc_id, text, lang) for every language there; a bounded sample of each by a hash of the id.
 
-    The rarest languages beyond the mask's bits are left out.
+    An n-gram belongs to a language if it is common there, also compared with the others.
     """
     known = docs.where("lang is not null and text is not null and text != ''")
-    totals = known.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(MAX_LANGUAGES)
+    totals = known.groupBy(F.col("lang").alias("known_lang")).agg(F.count("*").alias("texts"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000.0
-    sample = known.join(F.broadcast(totals), "lang").where(chance < TEXTS_PER_LANGUAGE / F.col("texts"))
-    counted = (
-        sample.select("lang", F.substring("text", 1, TEXT_CHARS).alias("text"))
-        .mapInArrow(count_grams, "lang string, gram long, n long")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    )
+    sample = known.join(totals, F.col("lang") == F.col("known_lang")).where(chance < TEXTS_PER_LANGUAGE / F.col("texts"))
+    counted = sample.select("lang", "text").mapInArrow(count_grams, "lang string, gram long, n long")
+    counted = written(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    sizes = counted.groupBy("lang").agg(F.sum("n").alias("grams"))
+    highest = F.max("share").over(Window.partitionBy("gram"))
     # Shares below the least can't be kept, so at most 1 / LEAST_SHARE rows per language arrive.
-    lengths = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    least = F.create_map(*(F.lit(x) for lang, n in lengths.items() for x in (lang, n * LEAST_SHARE))) if lengths else None
-    if least is None:
-        return build_filters({})
-    shares: dict[str, dict[int, float]] = {lang: {} for lang in lengths}
-    for row in counted.where(F.col("n") >= least[F.col("lang")]).toLocalIterator():
-        shares[row["lang"]][row["gram"] & 0xFFFFFFFFFFFFFFFF] = row["n"] / lengths[row["lang"]]
-    return build_filters(shares)
+    own = counted.join(sizes, "lang").withColumn("share", F.col("n") / F.col("grams")).where(F.col("share") >= LEAST_SHARE).withColumn("highest", highest)
+    rows = own.where(F.col("share") >= LEAST_RATIO * F.col("highest")).select("lang", "gram").toPandas()
+    kept = {lang: part["gram"].to_numpy(np.int64).view(np.uint64) for lang, part in rows.groupby("lang")}
+    return build_filters(kept)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -107,11 +107,28 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             if b - a >= WIDTH:
                 yield np.unique(grams[a : b - WIDTH + 1])
             elif b > a:
-                yield short_shingle(words[a:b])
+                yield runs_of(words[a:b], b - a)
             else:
                 yield words[:0]
 
 
+def text_words(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each text of the column the hashes of its words, in order."""
+    data, offsets = text_buffers(column)
+    for low, high in chunks(offsets):
+        words, bounds = word_hashes(data, offsets[low : high + 1])
+        for i in range(high - low):
+            yield words[bounds[i] : bounds[i + 1]]
+
+
+def runs_of(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of each run of ``n`` words; that of a text with fewer than five words is its only shingle."""
+    total = np.full(max(len(words) - n + 1, 0), n, np.uint64)
+    for k in range(n):
+        total = total * np.uint64(_STEP) + words[k : k + len(total)]
+    return mix(total)
+
+
 def shingles_of(words: np.ndarray) -> np.ndarray:
     """The hash of the five words from each place on; text edges are the caller's concern."""
     n = max(len(words) - WIDTH + 1, 0)
@@ -120,11 +137,3 @@ def shingles_of(words: np.ndarray) -> np.ndarray:
         grams *= np.uint64(_STEP)
         grams += words[k : k + n]
     return mix(grams)
-
-
-def short_shingle(words: np.ndarray) -> np.ndarray:
-    """The single shingle of a text with fewer than five words."""
-    value = len(words)
-    for w in words.tolist():
-        value = (value * _STEP + w) & 0xFFFFFFFFFFFFFFFF
-    return mix(np.array([value], dtype=np.uint64))

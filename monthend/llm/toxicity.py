@@ -51,8 +51,8 @@ THREAT, NEAR_TARGET, MENTIONED, NEGATED, REPORTED = 0.8, 3.0, 0.6, 0.5, 0.6
 REACH, NEGATION_REACH = 4, 2
 #: Words up to which a threat follows its speaker, and the one threatened follows the threat.
 SPEAKER_REACH, THREATENED_REACH = 5, 1
-#: Words whose weights a task remembers.
-KNOWN_WORDS = 500_000
+#: Words whose weights, and different words whose counts, a task holds at once.
+KNOWN_WORDS, COUNTED_WORDS = 100_000, 50_000
 
 
 @dataclass(frozen=True)
@@ -244,7 +244,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
             counts.update((word, toxic) for word in set(WORD.findall(text.as_py().lower())))
-            if len(counts) > KNOWN_WORDS:
+            if len(counts) > COUNTED_WORDS:
                 yield counted()
                 counts.clear()
     if counts:
@@ -257,8 +257,8 @@ def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             words = WORD.findall(text.as_py().lower())
             uses = sorted(set(zip(words, ["", *words], [*words[1:], ""], strict=False)))
-            for start in range(0, len(uses), KNOWN_WORDS):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*uses[start : start + KNOWN_WORDS], strict=True)], names=["word", "before", "after"])
+            for start in range(0, len(uses), COUNTED_WORDS):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*uses[start : start + COUNTED_WORDS], strict=True)], names=["word", "before", "after"])
 
 
 def learn_grammar(sample: DataFrame) -> Grammar:

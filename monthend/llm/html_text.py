@@ -26,6 +26,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("head title script style noscript template svg math iframe object select option textarea button canvas audio video".split())
 #: A new one ends an open one of the same group.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
+#: Elements of a head; any other ends a head that wasn't closed.
+HEAD = frozenset("base basefont bgsound link meta title style script noscript template".split())
+#: Elements that can't stand in a button or a choice; they end one that wasn't closed.
+FLOW = frozenset("article aside blockquote footer h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
+CONTROLS = frozenset("button select option textarea".split())
+#: Parts of a page; a form around one of them is no form to fill in.
+PARTS = frozenset("article footer h1 header main nav section".split())
 NAME_WORD = re.compile(r"[a-z]+")
 
 
@@ -52,8 +59,13 @@ class BlockParser(HTMLParser):
         self.silent: list[str] = []
         self.links = 0
         self.fresh = True
+        self.forms = 0
+        #: Features of forms that hold parts of the page.
+        self.wrappers: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"] and tag not in HEAD or self.silent and tag in FLOW and CONTROLS.issuperset(self.silent):
+            self.silent.clear()
         if self.silent:
             if tag in SILENT:
                 self.silent.append(tag)
@@ -76,7 +88,10 @@ class BlockParser(HTMLParser):
             while self.open and self.open[-1][0] in endable:
                 self.open.pop()
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME_WORD.findall(v.lower())}
-        self.open.append((tag, (f"<{tag}>", *(f".{w}" for w in sorted(names)))))
+        if tag in PARTS:
+            self.wrappers.update(own[0] for name, own in self.open if name == "form")
+        self.forms += tag == "form"
+        self.open.append((tag, (f"<form> {self.forms}" if tag == "form" else f"<{tag}>", *(f".{w}" for w in sorted(names)))))
         self.path = self.joined()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -122,6 +137,9 @@ def page_blocks(html: str | None) -> list[tuple[Block, str]]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
+    for block in parser.blocks if parser.forms else ():
+        own = (n for n in block.path if n not in parser.wrappers)
+        block.path = tuple(dict.fromkeys("<form>" if n.startswith("<form>") else n for n in own))
     return [(b, t) for b in parser.blocks if (t := b.text())]
 
 
@@ -131,7 +149,7 @@ def text_features(block: Block, text: str) -> tuple[str, ...]:
     return (
         f"length {min(8, int(math.log2(len(text) + 1)))}", f"linked {linked}",
         "sentence" if text[-1] in ".!?:;\"»”" else "no sentence",
-        "rights" if "©" in text[:80] else "no rights",
+        "rights" if "©" in text else "no rights",
     )
 
 
@@ -217,7 +235,7 @@ BOILERPLATE = (
     '<form>{}</form>', '<form class="newsletter subscribe">{}</form>', '<form class="search login">{}</form>',
     '<section class="comments">{}</section>', '<div id="comments">{}</div>', '<div class="comment">{}</div>', '<ol class="comment-list">{}</ol>',
 )
-ARTICLE = ('<article>{}</article>', '<main>{}</main>', '<div class="content">{}</div>', '<div class="article">{}</div>', '<div class="post entry">{}</div>', '<main><article>{}</article></main>', '<div id="main"><article class="post">{}</article></div>', '<section>{}</section>')
+ARTICLE = ('<article>{}</article>', '<main>{}</main>', '<div class="content">{}</div>', '<div class="article">{}</div>', '<div class="post entry">{}</div>', '<main><article>{}</article></main>', '<div id="main"><article class="post">{}</article></div>', '<section>{}</section>', '<div class="story">{}</div>')
 ARTICLE_BLOCKS = ("h1", "h2", "h3", "p", "p", "p", "p", "li", "blockquote", "pre", "td", "figcaption", "div")
 OTHER_BLOCKS = ("p", "li", "div", "h3", "td", "article", "h2")
 
@@ -230,6 +248,11 @@ def composed_pages(n: int = 500, seed: int = 11) -> list[tuple[list[tuple[Block,
         count = rng.choice((1, 3, rng.randint(1, most), rng.randint(1, most)))
         return " ".join("".join(rng.choices("abcdeilmnorstu", k=rng.randint(1, 9))) for _ in range(count)) + rng.choice((".", ".", "", "!"))
 
+    def menu() -> str:
+        """Links in a container without a name."""
+        tag = rng.choice(("li", "div", "p"))
+        return "<div>" + "".join(f'<{tag}><a href="/x">0{words(3)}</a></{tag}>' for _ in range(rng.randint(2, 7))) + "</div>"
+
     def part(role: str) -> str:
         out = []
         for _ in range(rng.randint(1, 5)):
@@ -246,6 +269,7 @@ def composed_pages(n: int = 500, seed: int = 11) -> list[tuple[list[tuple[Block,
         for _ in range(rng.choice((0, 0, 1, 2))):
             inside += rng.choice(BOILERPLATE).format(part("0")) + rng.choice(("", part("1")))
         around = [rng.choice(BOILERPLATE).format(part("0")) for _ in range(rng.randint(0, 5))]
+        around += [menu() for _ in range(rng.choice((0, 0, 1)))]
         around.insert(rng.randint(0, len(around)), rng.choice(ARTICLE).format(inside))
         blocks = page_blocks("<html><body>" + "".join(around) + "</body></html>")
         # The first character of a block tells its role and is taken away again.

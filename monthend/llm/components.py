@@ -20,7 +20,7 @@ SENT_BYTES = 64 << 20
 
 
 def sent(table: DataFrame) -> DataFrame:
-    """A table of numbers to join by, sent to all tasks if it is small enough, so that what it meets stays in place.
+    """A table of numbers or short names to join by, sent to all tasks if it is small enough, so that what it meets stays in place.
 
     A larger one is left to a shuffle join.  A row in memory takes about 16 bytes a
     column and 16 of its own.

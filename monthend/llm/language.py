@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthend.llm.components import written
+from monthend.llm.components import sent, written
 from monthend.llm.shingles import mix
 
 GRAM = 3
@@ -135,13 +135,13 @@ def learn_filters(docs: DataFrame) -> LanguageFilters:
     known = docs.where("lang is not null and text is not null and text != ''")
     totals = known.groupBy(F.col("lang").alias("known_lang")).agg(F.count("*").alias("texts"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000.0
-    sample = known.join(totals, F.col("lang") == F.col("known_lang")).where(chance < TEXTS_PER_LANGUAGE / F.col("texts"))
+    sample = known.join(sent(totals), F.col("lang") == F.col("known_lang")).where(chance < TEXTS_PER_LANGUAGE / F.col("texts"))
     counted = sample.select("lang", "text").mapInArrow(count_grams, "lang string, gram long, n long")
     counted = written(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     sizes = counted.groupBy("lang").agg(F.sum("n").alias("grams"))
     highest = F.max("share").over(Window.partitionBy("gram"))
     # Shares below the least can't be kept, so at most 1 / LEAST_SHARE rows per language arrive.
-    own = counted.join(sizes, "lang").withColumn("share", F.col("n") / F.col("grams")).where(F.col("share") >= LEAST_SHARE).withColumn("highest", highest)
+    own = counted.join(sent(sizes), "lang").withColumn("share", F.col("n") / F.col("grams")).where(F.col("share") >= LEAST_SHARE).withColumn("highest", highest)
     rows = own.where(F.col("share") >= LEAST_RATIO * F.col("highest")).select("lang", "gram").toPandas()
     kept = {lang: part["gram"].to_numpy(np.int64).view(np.uint64) for lang, part in rows.groupby("lang")}
     return build_filters(kept)

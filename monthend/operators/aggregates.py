@@ -301,20 +301,12 @@ def month_over_month(fact: DataFrame) -> DataFrame:
         .groupBy("month", code("indicator").alias("indicator"), code("product").alias("product"))
         .agg(sum0("qty").alias("qty"))
     )
-    prev = monthly.select(
-        F.date_format(F.add_months(F.try_to_date(F.col("month"), "yyyyMM"), 1), "yyyyMM").alias("_next"),
-        F.col("indicator").alias("_ind"),
-        F.col("product").alias("_prod"),
-        F.col("qty").alias("prev_qty"),
-    )
-    joined = monthly.join(
-        prev,
-        (monthly["month"] == prev["_next"])
-        & (monthly["indicator"] == prev["_ind"])
-        & monthly["product"].eqNullSafe(prev["_prod"]),
-        "left",
-    )
-    return joined.select(
+    # Months as numbers, so that the one before is at a distance of one; a key has a row per month at most.
+    first = F.try_to_date(F.col("month"), "yyyyMM")
+    number = F.year(first) * 12 + F.month(first)
+    before = Window.partitionBy("indicator", "product").orderBy(number).rangeBetween(-1, -1)
+    with_prev = monthly.withColumn("prev_qty", F.when(number.isNotNull(), F.sum("qty").over(before)))
+    return with_prev.select(
         "month", "indicator", "product", "qty", "prev_qty",
         relative_change("qty", "prev_qty").alias("change"),
     )
@@ -354,8 +346,10 @@ def approx_distinct_cities(fact: DataFrame, lg_k: int = 14) -> DataFrame:
     With ``lg_k=14`` the relative standard error is about 0.8%; small groups
     stay in the sketch's exact list mode.
     """
+    # A sketch ignores empty strings, but a blank city is a city too.
+    city = F.concat(F.lit("="), city_key("city"))
     return (
-        fact.select(code("territory").alias("territory"), "month", city_key("city").alias("city"))
+        fact.select(code("territory").alias("territory"), "month", city.alias("city"))
         .groupBy("territory", "month")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("city"), lg_k)).alias("cities"))
     )

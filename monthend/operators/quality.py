@@ -160,24 +160,23 @@ def late_rows(fact: DataFrame, grace_days: int = 1) -> DataFrame:
 def unmatched_keys(fact: DataFrame, channel_map: DataFrame, region_map: DataFrame) -> DataFrame:
     """Channel and territory codes of the fact that the lookups do not resolve.
 
-    The fact is aggregated to one row per code first; only those few rows
-    meet the (broadcast) lookup keys in an anti join.
+    One aggregate reduces the fact to a row per code of either kind; only
+    those few rows meet the lookup keys in an anti join.
     """
-    def side(col: str, lookup: DataFrame, key: str, label: str) -> DataFrame:
-        per_value = (
-            fact.select(code(col).alias("value"), "qty")
-            .filter(F.col("value").isNotNull())
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("rows"), sum0("qty").alias("qty"))
-        )
-        keys = lookup.select(F.col(key).alias("value")).filter(F.col("value").isNotNull())
-        return per_value.join(keys, "value", "left_anti").select(
-            F.lit(label).alias("lookup"), "value", "rows", "qty"
-        )
-
-    return side("channel", channel_lookup(channel_map), "_channel_key", "channel").unionByName(
-        side("territory", region_lookup(region_map), "_territory_key", "territory")
+    kinds = ("channel", "territory")
+    codes = F.explode(F.array(*(F.struct(F.lit(c).alias("lookup"), code(c).alias("value")) for c in kinds)))
+    per_value = (
+        fact.select(codes.alias("_key"), "qty")
+        .select("_key.lookup", "_key.value", "qty")
+        .filter(F.col("value").isNotNull())
+        .groupBy("lookup", "value")
+        .agg(F.count(F.lit(1)).alias("rows"), sum0("qty").alias("qty"))
+    )
+    known = (
+        channel_lookup(channel_map).select(F.lit("channel").alias("lookup"), F.col("_channel_key").alias("value"))
+        .unionByName(region_lookup(region_map).select(F.lit("territory").alias("lookup"), F.col("_territory_key").alias("value")))
     )
+    return per_value.join(known, ["lookup", "value"], "left_anti").select("lookup", "value", "rows", "qty")
 
 
 def distinct_days(fact: DataFrame) -> DataFrame:

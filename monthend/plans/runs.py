@@ -29,6 +29,7 @@ from monthend.plans.sqlparts import enriched as _enriched
 from monthend.session import run_dir
 from monthend.sources import (
     append_rows,
+    by_month,
     export_csv,
     read_csv_export,
     read_sales_records,
@@ -333,7 +334,7 @@ def sales_records_ingest(spark: SparkSession, folder: str, out: str | None = Non
     root = _out(spark, out, "sales_records_ingest")
     checked = quality.validated(read_sales_records(spark, folder))
     clean = quality.drop_reloaded(quality.clean_rows(checked))
-    clean.write.mode("overwrite").partitionBy("month").parquet(f"{root}/clean")
+    by_month(clean).write.mode("overwrite").partitionBy("month").parquet(f"{root}/clean")
     checked.filter(F.col("reason").isNotNull()).select(
         "record_id", "date_text", "month", "qty", "indicator", "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine")

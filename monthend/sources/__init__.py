@@ -18,6 +18,8 @@ from monthend.sources.sinks import (
     write_report,
     stamp_load,
     append_changes,
+    by_month,
+    compact_changes,
     read_latest,
     read_refreshed,
     read_written,
@@ -42,6 +44,8 @@ __all__ = [
     "write_report",
     "stamp_load",
     "append_changes",
+    "by_month",
+    "compact_changes",
     "read_latest",
     "read_refreshed",
     "read_written",

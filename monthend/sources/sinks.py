@@ -59,6 +59,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: str, sep: str = ";")
 
 #: Which versions of a published table are complete, the newest with the highest number.
 VERSIONS_SCHEMA = "version long, folder string"
+#: Batches between two compactions of a change log.
+COMPACT_EVERY = 50
 
 
 def written_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -149,6 +151,15 @@ def stamp_load(status: DataFrame, at: dt.datetime | str) -> DataFrame:
     return status.withColumn("loaded_at", stamp)
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """The rows brought together by month before a write partitioned by it.
+
+    Spark sizes the tasks by their bytes: small months share one, a large one
+    is split, so the number of files follows the data and not the tasks.
+    """
+    return df.hint("rebalance", "month")
+
+
 def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
     """Record one batch of upserts; replaying the same batch replaces its rows.
 
@@ -158,19 +169,40 @@ def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
     replace_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
 
+def compact_changes(
+    spark: SparkSession, path: str, keys: list[str], schema: str, batch_id: int, every: int = COMPACT_EVERY
+) -> None:
+    """After every ``every``-th batch, keep the current rows as a table of their own.
+
+    :func:`read_latest` then starts from that table and reads only later batches,
+    so a read costs the current rows and at most ``every`` batches, however long the
+    stream has been running.  The log stays whole: a batch may be replayed, and
+    its folders up to the last compaction can be removed by a retention rule.
+    """
+    if (batch_id + 1) % every == 0:
+        current = read_latest(spark, path, keys, schema)
+        refresh_table(current.withColumn("batch_id", F.lit(batch_id).cast("long")), compacted_path(path))
+
+
+def compacted_path(path: str) -> str:
+    """Where the compacted rows of the change log at ``path`` are kept."""
+    return f"{path.rstrip('/')}-compacted"
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Current state of a merge-on-read table: the newest row of every key.
 
     ``schema`` declares the logged rows (``batch_id`` included); a table with
-    no batch yet reads as empty.
+    no batch yet reads as empty.  Batches that a compaction covers are not read.
     """
-    try:
-        log = read_written(spark, path, schema)
-        log.limit(0).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    log = written_or_none(spark, path, schema)
+    if log is None:
         log = spark.createDataFrame([], schema)
+    compacted = read_refreshed(spark, compacted_path(path), schema)
+    if compacted is not None:
+        covered = compacted.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            log = compacted.unionByName(log.filter(F.col("batch_id") > covered))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

@@ -3,8 +3,8 @@
 * Validated ingest: every micro-batch is validated; failures go to a
   quarantine table keyed by batch, clean rows are appended partitioned by
   month after an anti join on ``(month, record_id)`` against the clean table,
-  so a reloaded record (or a replayed batch) adds no row.  The anti join
-  touches only the months in the batch (dynamic partition pruning).
+  so a reloaded record (or a replayed batch) adds no row.  Only the clean
+  table's partitions of the batch's own months are read for it.
 * Month-to-date actuals: a stateful aggregate (state = one running sum per
   booking month, day and series, bounded by the calendar) in update mode;
   changed totals are upserted into a merge-on-read table.
@@ -32,6 +32,8 @@ from monthend.session import run_dir
 from monthend.sources import (
     SALES_RECORDS_SCHEMA,
     append_changes,
+    by_month,
+    compact_changes,
     read_latest,
     read_table,
     read_written,
@@ -91,6 +93,15 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 # ---------------------------------------------------------------- validated ingest
 
 
+def same_months(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by month that share a month with the batch.
+
+    The months go into the plan as values, so that files of other partitions are never opened.
+    """
+    months = [r["month"] for r in batch.select("month").distinct().collect()]
+    return table.filter(F.col("month").isin(months))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
     """Validate one micro-batch, quarantine its failures, append its new clean rows."""
     spark = batch.sparkSession
@@ -103,8 +114,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
         clean = quality.drop_reloaded(quality.clean_rows(checked))
         existing = written_or_none(spark, clean_path, clean.schema)
         if existing is not None:
-            clean = clean.join(existing.select("month", "record_id"), ["month", "record_id"], "left_anti")
-        clean.write.mode("append").partitionBy("month").parquet(clean_path)
+            known = same_months(existing, quality.clean_rows(checked)).select("month", "record_id")
+            clean = clean.join(known, ["month", "record_id"], "left_anti")
+        by_month(clean).write.mode("append").partitionBy("month").parquet(clean_path)
     finally:
         checked.unpersist()
 
@@ -144,12 +156,18 @@ def actuals_stream(stream: DataFrame, channel_map: DataFrame, region_map: DataFr
     ).agg(F.sum("qty").alias("qty"))
 
 
+def publish_actuals(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Upsert one batch of changed sums."""
+    append_changes(batch, path, batch_id)
+    compact_changes(batch.sparkSession, path, ACTUAL_KEYS, ACTUALS_LOG_SCHEMA, batch_id)
+
+
 def run_month_to_date_actuals(stream: DataFrame, channel_map: DataFrame, region_map: DataFrame, root: str,
                               available_now: bool = True):
     """Start the actuals stream; changed totals are upserted under ``root/actuals``."""
     path = f"{root}/actuals"
     writer = actuals_stream(stream, channel_map, region_map).writeStream.outputMode("update").foreachBatch(
-        lambda b, i: append_changes(b, path, i)
+        lambda b, i: publish_actuals(b, i, path)
     )
     return _run(writer, f"{root}/_checkpoint", available_now)
 
@@ -193,6 +211,7 @@ def publish_totals(batch: DataFrame, batch_id: int, root: str, after_days: int =
     """
     spark = batch.sparkSession
     append_changes(batch, f"{root}/totals", batch_id)
+    compact_changes(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA, batch_id)
     current = read_latest(spark, f"{root}/totals", TOTAL_KEYS, TOTALS_LOG_SCHEMA)
     seen = current.agg(F.max("last_loaded_at").alias("_seen"))
     closed = current.join(F.broadcast(seen), close_time(F.col("date"), after_days) <= F.col("_seen"), "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthend.operators import aggregates as agg
 from monthend.operators import quality
-from monthend.sources import read_sales_records, read_table
+from monthend.sources import append_changes, by_month, compact_changes, read_latest, read_sales_records, read_table
 from monthend.streaming import jobs
 from tests.conftest import normalise, tmp_folder
 
@@ -75,6 +75,56 @@ def test_daily_totals_independent_of_arrival(spark, odd):
     assert all(final[(r.indicator, r.date)] == r.rows for r in closed.collect())
 
 
+def test_ingest_reads_only_the_months_of_its_batch(spark, capsys):
+    path = tmp_folder()
+    table = spark.createDataFrame([(1, "202401"), (2, "202402"), (3, "202403")], "record_id long, month string")
+    table.write.mode("overwrite").partitionBy("month").parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    batch = spark.createDataFrame([(9, "202402"), (8, "202402"), (7, "202405")], table.schema)
+    near = jobs.same_months(stored, batch)
+    assert [r.record_id for r in near.collect()] == [2]
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "202402" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert jobs.same_months(stored, batch.limit(0)).count() == 0
+
+
+def test_compacted_log_gives_the_newest_rows_and_bears_replays(spark):
+    path, schema = f"{tmp_folder()}/log", "day string, qty double, batch_id bigint"
+
+    def publish(batch_id, rows):
+        append_changes(spark.createDataFrame(rows, "day string, qty double"), path, batch_id)
+        compact_changes(spark, path, ["day"], schema, batch_id, every=2)
+
+    def current():
+        return {r.day: r.qty for r in read_latest(spark, path, ["day"], schema).collect()}
+
+    assert current() == {}
+    publish(0, [("a", 1.0), (None, 5.0)])
+    assert current() == {"a": 1.0, None: 5.0}
+    publish(1, [("a", 2.0), ("b", None)])
+    compacted = {"a": 2.0, "b": None, None: 5.0}
+    assert current() == compacted
+    publish(1, [("a", 2.0), ("b", None)])
+    assert current() == compacted
+    # Batches that the compaction covers are no longer read.
+    append_changes(spark.createDataFrame([("a", -1.0)], "day string, qty double"), path, 0)
+    assert current() == compacted
+    publish(2, [("a", 3.0)])
+    assert current() == compacted | {"a": 3.0}
+    publish(3, [("c", 4.0)])
+    assert current() == compacted | {"a": 3.0, "c": 4.0}
+
+
+def test_clean_table_has_few_files_per_month(spark):
+    rows = spark.range(4000).selectExpr("id", "cast(202401 + id % 4 as string) as month").repartition(16)
+    path = tmp_folder()
+    by_month(rows).write.mode("overwrite").partitionBy("month").parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4000
+    assert len(stored.inputFiles()) == 4
+
+
 @pytest.mark.parametrize(
     "job", [jobs.stream_validated_ingest, jobs.stream_month_to_date_actuals, jobs.stream_daily_totals_with_lateness]
 )

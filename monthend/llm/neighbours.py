@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from monthend.llm.components import written
 
 NEIGHBOURS = 20
-QUERY_BLOCK = 512
+#: Vectors in a block.  Every block of queries is sent to every row of tiles and every block of candidates to
+#: every block of queries, so twice the size halves what is shuffled.
+QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 4096
 #: Candidate blocks that one task meets for a query block.
-TILES_IN_A_ROW = 16
+TILES_IN_A_ROW = 4
+#: Queries whose products with a candidate block are held at once.
+QUERIES_AT_ONCE = 256
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,8 +43,19 @@ def tile_neighbours(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, heaps: dict[int, list], k: int
 ) -> None:
     """Add a tile's nearest candidates to the queries' heaps of (score, -id)."""
+    coded = quantise(vectors)
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(first, first + QUERIES_AT_ONCE)
+        strip_neighbours(query_ids[part], queries[part], ids, vectors, coded, heaps, k)
+
+
+def strip_neighbours(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+    coded: tuple[np.ndarray, np.ndarray, np.ndarray], heaps: dict[int, list], k: int,
+) -> None:
+    """The tile's part for some of its queries; ``coded`` are the candidates as :func:`quantise` gives them."""
     a, scale_a, error_a = quantise(queries)
-    b, scale_b, error_b = quantise(vectors)
+    b, scale_b, error_b = coded
     exact_in = np.float32 if queries.shape[1] <= 1024 else np.float64  # sums of int8 products stay whole numbers
     estimate = (a.astype(exact_in) @ b.T.astype(exact_in)).astype(np.float64) * scale_a[:, None] * scale_b
     # |q.x - q'.x'| <= |q - q'| |x| + |q'| |x - x'|
@@ -130,22 +145,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     usable = vectors.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
     usable = usable.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.size("embedding").alias("dim"))
     packed = usable.mapInArrow(pack, "vec_id long, dim int, data binary")
-    candidates = written(blocks(packed, CANDIDATE_BLOCK), "blocks").withColumnRenamed("data", "vectors")
-    queries = written(blocks(packed.where(is_query), QUERY_BLOCK), "blocks").select(
-        "dim", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("queries")
+    candidates = written(blocks(packed, CANDIDATE_BLOCK), "blocks")
+    queries = written(blocks(packed.where(is_query), QUERY_BLOCK), "blocks")
+    # Each query block goes to every row of tiles, and each candidate block to every query block, in one shuffle.
+    row = F.floor(F.col("block") / TILES_IN_A_ROW)
+    query_blocks = queries.groupBy("dim").agg((F.max("n_blocks") - 1).alias("last"))
+    rows = candidates.groupBy("dim").agg(F.max(row).alias("last"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))
+    left = candidates.join(F.broadcast(query_blocks), "dim").select(
+        "dim", every.alias("query_block"), row.alias("row"), "ids", F.col("data").alias("vectors")
     )
-    # Each query block goes to every row of tiles, and each candidate block to every query block.
-    reach = candidates.groupBy("dim").agg(F.max("n_blocks").alias("n_blocks"))
-    tiles = (
-        queries.select("dim", "query_block").join(F.broadcast(reach), "dim")
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-        .select("dim", "query_block", "block")
-        .join(candidates.drop("n_blocks"), ["dim", "block"]).join(queries, ["dim", "query_block"])
+    right = queries.join(F.broadcast(rows), "dim").select(
+        "dim", F.col("block").alias("query_block"), every.alias("row"), F.col("ids").alias("query_ids"), F.col("data").alias("queries")
     )
-    row = F.floor(F.col("block") / TILES_IN_A_ROW)
-    partial = (
-        tiles.repartition("dim", "query_block", row).sortWithinPartitions("dim", "query_block")
-        .mapInArrow(join_tiles(k), "query_id long, vec_id long, score double")
+    # A merge join leaves the tiles of a query block side by side.
+    partial = left.join(right.hint("merge"), ["dim", "query_block", "row"]).mapInArrow(
+        join_tiles(k), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return partial.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

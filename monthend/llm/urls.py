@@ -11,9 +11,11 @@ labelled urls is allowed.  All of it is Spark SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthend.llm.components import written
+
 #: (verdict, host, path): a rule fits its host and all subdomains, and paths that begin with its path.
 RULES = (
     ("allow", "com", "/"),
@@ -76,39 +78,42 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
     # Values too rare for their place are wildcards too.
     places = templates.select("host", "template", "n", "labelled", "blocked", F.posexplode("template").alias("depth", "segment"))
     by_value = places.groupBy("host", "depth", "segment").agg(F.sum("n").alias("n"))
-    common = by_value.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("host", "depth"))).where(
-        F.col("share") >= KEPT_SHARE
-    )
+    in_place = by_value.groupBy("host", "depth").agg(F.sum("n").alias("all"))
+    common = by_value.join(in_place, ["host", "depth"]).where(F.col("n") / F.col("all") >= KEPT_SHARE)
     kept = common.groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("kept"))
-    general = templates.join(kept, "host", "left").withColumn(
-        "general",
+    general = templates.join(kept, "host", "left").select(
+        "host", "template", "n", "labelled", "blocked",
         F.transform(
             "template",
             lambda s, i: F.when(
                 F.coalesce(F.array_contains("kept", F.struct(i.alias("depth"), s.alias("segment"))), F.lit(False)), s
             ).otherwise(F.lit(WILDCARD)),
-        ),
+        ).alias("general"),
     )
+    general = written(general, "url-templates")
     leaves = general.groupBy("host", "general").agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "blocked")))
     # Every shorter prefix of a template is a branch, the empty one the host; the urls of the template itself are a leaf.
     nodes = leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("general")))).select(
         "host", "general", "depth", "labelled", "blocked",
         F.slice("general", F.lit(1), F.col("depth")).alias("branch"), (F.col("depth") == F.size("general")).alias("leaf"),
     )
-    branches = (
-        nodes.groupBy("host", "branch", "leaf")
-        .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-        .withColumn("parent", F.when(F.size("branch") > 0, F.slice("branch", F.lit(1), F.size("branch") - 1)))
+    totals = (F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    branches = nodes.groupBy("host", "depth", "branch", "leaf").agg(*totals).withColumn(
+        "parent", F.slice("branch", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0)))
     )
-    siblings = Window.partitionBy("host", "parent", "leaf")
-    share = F.sum("blocked").over(siblings) / F.greatest(F.sum("labelled").over(siblings), F.lit(1))
+    # Siblings have the same depth and parent.  Their totals are grouped and joined back, so a host of many paths is spread.
+    siblings = ["host", "depth", "parent", "leaf"]
+    level = branches.groupBy(siblings).agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("all_blocked"))
+    share = F.col("all_blocked") / F.greatest("all", F.lit(1))
     error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
     alike = (F.col("labelled") > 0) & (
         F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= MERGE_ERRORS * error
     )
-    group = Window.partitionBy("host", "parent", "leaf", F.when(alike, F.lit(None)).otherwise(F.col("branch")))
-    merged = branches.select(
-        "host", "branch", "leaf", F.sum("labelled").over(group).alias("labelled"), F.sum("blocked").over(group).alias("blocked")
+    compared = written(branches.join(level, siblings).withColumn("alike", alike).drop("all", "all_blocked"), "url-branches")
+    together = compared.where("alike").groupBy(siblings).agg(F.struct(*totals).alias("together"))
+    merged = compared.join(together, siblings, "left").select(
+        "host", "branch", "leaf",
+        *(F.when(F.col("alike"), F.col(f"together.{c}")).otherwise(F.col(c)).alias(c) for c in ("labelled", "blocked")),
     )
     # From the host down, each branch's share starts from its parent's.
     chain = (
@@ -128,21 +133,29 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
     ).select("host", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES, labels: DataFrame | None = None) -> DataFrame:
     """The pages with host, path, rule, verdict and purity.
 
     ``pages`` has page_id and url.  The longest rule that fits decides; its verdicts
     also label the template tree, which decides the rest.  A NULL url or one without
     ``://`` has an empty host and path and is judged like any other host.
+
+    ``labels`` (page_id, blocked) adds judgements from elsewhere, such as reviews of
+    some pages, as evidence on their templates where no rule fits.  A page labelled
+    both ways counts as blocked; NULLs count for nothing.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path")).select(
         "*", longest_rule(F.col("host"), F.col("path"), rules).alias("fit"), path_template(F.col("path")).alias("template")
     )
-    labelled = F.col("fit").isNotNull()
-    templates = judged.groupBy("host", "template").agg(
-        F.count("*").alias("n"), F.sum(labelled.cast("long")).alias("labelled"),
-        F.sum((labelled & (F.col("fit.verdict") == "block")).cast("long")).alias("blocked"),
+    blocked = F.col("fit.verdict") == "block"
+    evidence = judged
+    if labels is not None:
+        reviewed = labels.where("page_id is not null").groupBy("page_id").agg(F.max("blocked").alias("reviewed"))
+        evidence = judged.join(reviewed, "page_id", "left")
+        blocked = F.coalesce(blocked, "reviewed")
+    templates = evidence.groupBy("host", "template").agg(
+        F.count("*").alias("n"), F.count(blocked).alias("labelled"), F.count_if(blocked).alias("blocked")
     )
     purities = template_verdicts(templates)
     by_tree = F.when(F.col("purity") >= REJECTED_FROM, "block").otherwise("allow")

@@ -1,4 +1,6 @@
-from monthend.llm.urls import judge_urls
+import pytest
+
+from monthend.llm.urls import judge_urls, template_verdicts
 
 CASES = {  # url: (host, path, rule, verdict)
     None: ("", "", None, "allow"),
@@ -41,5 +43,26 @@ def test_only_labelled_urls_of_a_template_reject_it(spark):
     assert [found[i] for i in range(len(urls))] == list(urls.values())
 
 
+def test_labelled_pages_beyond_the_rules_teach_the_tree(spark):
+    urls = [f"http://a.org/{kind}/{i}" for kind in ("spam", "news") for i in range(20)] + ["http://a.net/es/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = [(i, True) for i in range(10)] + [(i, False) for i in range(20, 30)] + [(3, False), (3, None), (None, True), (99, True), (40, False)]
+    found = {r.page_id: r.verdict for r in judge_urls(pages, labels=spark.createDataFrame(labels, "page_id long, blocked boolean")).collect()}
+    assert [found[i] for i in range(41)] == ["block"] * 20 + ["allow"] * 20 + ["block"]
+    assert {r.verdict for r in judge_urls(pages.where("page_id < 40")).collect()} == {"allow"}
+
+
+def test_purities_equal_those_counted_by_hand(spark):
+    # Host h has the templates /a/* (4 of 5 blocked), /b/* (none of 5) and /c/* (nothing labelled).
+    rows = [("h", ["a", "*"], 50, 5, 4), ("h", ["b", "*"], 50, 5, 0), ("h", ["c", "*"], 50, 0, 0)]
+    templates = spark.createDataFrame(rows, "host string, template array<string>, n long, labelled long, blocked long")
+    found = {r.template[0]: r.purity for r in template_verdicts(templates).collect()}
+    # The siblings' share is 0.4, with an error of 0.219 for five labels: both are within two errors, so they are merged.
+    host = (4 + 4 * 0.3) / (10 + 4)
+    merged = (4 + 4 * host) / (10 + 4)
+    # The leaves under /a and /b have no siblings and keep their own counts.
+    assert found == {"a": pytest.approx((4 + 4 * merged) / 9), "b": 0.0, "c": None}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

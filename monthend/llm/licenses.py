@@ -1,14 +1,17 @@
 """Recognises licences in texts by a positional index of rare licence words.
 
-Licence templates are stored as postings: word, template and place.  A text's
-licence words are looked up there, its rarest first; words that keep the same
-distance to the text as to the template vote for one relative position.  A
-template counts where enough of its weight agrees on a position and its key
-phrase is in the text.  All of it is Spark SQL.
+The rarest words of each licence template are stored as postings: word, template
+and place.  A text's licence words are looked up there, its rarest first; words
+that keep the same distance to the text as to the template vote for one relative
+position.  A template counts where enough of its weight agrees on a position and
+its key phrase is in the text.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from monthend.llm.components import written
 
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: (label, key phrase, text) of the licence notices that are recognised in full.
+#: A licence to recognise: label, key phrase that must be there, and text.
+Template = tuple[str, str, str]
+#: Common licence notices.
 TEMPLATES = (
     ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
     ("gpl-3.0", "gnu general public license version 3", "this work is licensed under the gnu general public license version 3"),
@@ -34,6 +39,8 @@ TEMPLATES = (
 AGREEING = 0.6
 #: How many of its rarest words a text looks up for each template.
 RAREST = 8
+#: How many different words of a template are indexed, its rarest; a long licence's common words would meet every text.
+INDEXED = 64
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -68,51 +75,75 @@ def phrase_places(spaced: Column, phrase: str) -> Column:
     )
 
 
-def template_postings(spark: SparkSession) -> DataFrame:
-    """(word, template, place) of every word of every template."""
-    rows = [(w, label, i) for label, _, text in TEMPLATES for i, w in enumerate(text.split())]
-    return spark.createDataFrame(rows, "word string, template string, place int")
+def template_words(text: str) -> list[str]:
+    """The words of a licence text, cut as those of documents are."""
+    return [w for w in re.split(SEPARATORS, text.translate(str.maketrans(UPPER, LOWER))) if w]
+
 
+def scanned_texts(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """What one pass over the texts finds.
 
-def license_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, present, found): the template words of every text, and (at, word) of each where a key phrase is too."""
-    vocabulary = F.array(*map(F.lit, sorted({w for _, _, text in TEMPLATES for w in text.split()})))
-    keys = "|".join(sorted({key for _, key, _ in TEMPLATES}))
-    may_match = F.col("spaced").rlike(f"(^| )({keys}) ")
-    split = docs.select("doc_id", may_match.alias("may_match"), F.split(F.rtrim("spaced"), " ").alias("words"))
-    places = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
-    return split.select(
-        "doc_id", F.array_intersect("words", vocabulary).alias("present"),
-        F.when(F.col("may_match"), F.filter(places, lambda p: F.array_contains(vocabulary, p["word"]))).alias("found"),
+    Columns: doc_id, n_words, places of each phrase, keys (templates whose key phrase
+    is there), present (template words that are there) and words (all, if any key is there).
+    """
+    vocabulary = F.array(*map(F.lit, sorted({w for _, _, text in templates for w in template_words(text)}))).cast("array<string>")
+    spaced = F.col("spaced")
+    padded = F.concat(F.lit(" "), spaced)
+    keys = [F.when(F.contains(padded, F.lit(f" {' '.join(template_words(key))} ")), F.lit(label)) for label, key, _ in templates]
+    places = F.struct(*(phrase_places(spaced, p).alias(label) for p, label in PHRASES.items()))
+    return (
+        docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
+        .select(
+            "doc_id", word_count(spaced).alias("n_words"), places.alias("places"),
+            F.array_compact(F.array(*keys)).cast("array<string>").alias("keys"), F.split(F.rtrim("spaced"), " ").alias("words"),
+        )
+        .select(
+            "doc_id", "n_words", "places", "keys", F.array_intersect("words", vocabulary).alias("present"),
+            F.when(F.size("keys") > 0, F.col("words")).alias("words"),
+        )
     )
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def rare_word_index(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """(word, template, place, n, idf) of each template's rarest words, with ``n`` documents that hold the word.
+
+    Half a document is added, so that words in no document or in all of them have a weight.
+    """
+    rows = [(w, label, i) for label, _, text in templates for i, w in enumerate(template_words(text))]
+    postings = texts.sparkSession.createDataFrame(rows, "word string, template string, place int")
+    documents = texts.count()
+    frequency = texts.select(F.explode("present").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    rarity = F.dense_rank().over(Window.partitionBy("template").orderBy("n", "word"))
+    return (
+        postings.join(frequency, "word", "left").na.fill(0, ["n"])
+        .withColumn("idf", F.log(F.lit(documents + 1.0) / (F.col("n") + 0.5)))
+        .withColumn("rarity", rarity).where(F.col("rarity") <= INDEXED).drop("rarity")
+    )
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Licence findings of every document.
 
-    ``docs`` has doc_id (unique) and text.  Returns doc_id, n_words, places (word
-    positions of each listed phrase, one array per phrase), base_labels, templates
-    (labels of the notices found by position) and score (0 to 1: the best template's
-    agreeing weight, 1 where a phrase names the licence).  A NULL or empty text has
-    no words and no labels.
+    ``docs`` has doc_id (unique) and text.  ``templates`` are licences of any length as
+    (label, key phrase, text), with different labels; one without words is never found.
+    Returns doc_id, n_words, places (word positions of each listed phrase, one array per
+    phrase), base_labels, templates (labels of the licences found by position) and score
+    (0 to 1: the best template's agreeing weight, 1 where a phrase names the licence).  A
+    NULL or empty text has no words and no labels.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
-    words = written(license_words(docs), "license-words")
-    # Rarer words weigh more.  Half a document is added, so that words in no document or in all of them have a weight.
-    documents = words.count()
-    frequency = words.select(F.explode("present").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    postings = template_postings(spark).join(frequency, "word", "left").na.fill(0, ["n"])
-    postings = postings.withColumn("idf", F.log(F.lit(documents + 1.0) / (F.col("n") + 0.5)))
+    templates = [t for t in templates if template_words(t[1]) and template_words(t[2])]
+    texts = written(scanned_texts(docs, templates), "license-words")
+    index = written(rare_word_index(texts, templates), "license-index")
     rarest_first = ("n", "word", "place")
     rarity = F.row_number().over(Window.partitionBy("template").orderBy(*rarest_first))
-    weight = postings.withColumn("rarity", rarity).where(F.col("rarity") <= RAREST).groupBy("template").agg(F.sum("idf").alias("whole"))
+    weight = index.withColumn("rarity", rarity).where(F.col("rarity") <= RAREST).groupBy("template").agg(F.sum("idf").alias("whole"))
     # Of each template's words, those that are the rarest in this text; equal ranks are places of one posting.
     looked_up = F.dense_rank().over(Window.partitionBy("doc_id", "template").orderBy(*rarest_first))
     # One vote for each posting whose distance to the text is the same.
     votes = (
-        words.select("doc_id", F.inline("found"))
-        .join(F.broadcast(postings), "word")
+        texts.where(F.size("keys") > 0).select("doc_id", "keys", F.posexplode("words").alias("at", "word"))
+        .join(F.broadcast(index), "word")
+        .where(F.array_contains("keys", F.col("template")))
         .withColumn("rarity", looked_up)
         .where(F.col("rarity") <= RAREST)
         .groupBy("doc_id", "template", (F.col("at") - F.col("place")).alias("position"))
@@ -122,19 +153,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .agg(F.max(F.col("agreeing") / F.col("whole")).alias("share"))
         .where(F.col("share") >= AGREEING)
     )
-    by_document = votes.groupBy("doc_id").agg(F.collect_set(F.struct("template", "share")).alias("found"))
-    places = F.struct(*(phrase_places(F.col("spaced"), p).alias(label) for p, label in PHRASES.items()))
-    padded = F.concat(F.lit(" "), F.col("spaced"))
-    keys = F.array_compact(F.array(*(F.when(F.contains(padded, F.lit(f" {key} ")), F.lit(label)) for label, key, _ in TEMPLATES)))
-    scanned = docs.select("doc_id", word_count(F.col("spaced")).alias("n_words"), places.alias("places"), keys.alias("keys"))
-    scanned = scanned.join(by_document, "doc_id", "left")
-    found = F.filter(F.coalesce("found", F.expr("cast(array() as array<struct<template:string,share:double>>)")),
-                     lambda t: F.array_contains("keys", t["template"]))
+    by_document = votes.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("template")).alias("templates"), F.max("share").alias("share")
+    )
     named = F.array_compact(F.array(*(F.when(F.size(F.col("places")[label]) > 0, F.lit(label)) for label in PHRASES.values())))
-    return scanned.select("doc_id", "n_words", "places", named.alias("base_labels"), found.alias("found")).select(
-        "doc_id", "n_words", "places", "base_labels", F.transform("found", lambda t: t["template"]).alias("templates"),
-        F.when(F.size("base_labels") > 0, 1.0)
-        .otherwise(F.coalesce(F.array_max(F.transform("found", lambda t: t["share"])), F.lit(0.0))).alias("score"),
+    return (
+        texts.select("doc_id", "n_words", "places", named.alias("base_labels"))
+        .join(by_document, "doc_id", "left")
+        .select(
+            "doc_id", "n_words", "places", "base_labels",
+            F.coalesce("templates", F.expr("cast(array() as array<string>)")).alias("templates"),
+            F.when(F.size("base_labels") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+        )
     )
 
 

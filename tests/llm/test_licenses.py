@@ -34,3 +34,12 @@ def test_template_words_missing_from_the_table_still_weigh(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_own_templates_of_any_length(spark):
+    body = " ".join(f"Clause {i}: party{i} grants, to holder{i}, the right{i}." for i in range(300))
+    templates = [("house", "House License", f"The House License.\n{body}"), ("none", "...", "no key"), ("empty", "key", " ")]
+    texts = {1: f"intro words. THE house  license. {body} more", 2: "a house license is named here", 3: body, 4: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.templates for r in scan_licenses(docs, templates).collect()} == {1: ["house"], 2: [], 3: [], 4: []}
+    assert [r.templates for r in scan_licenses(docs, []).collect()] == [[]] * 4

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthend.session import run_dir
 
+#: Folders of the tables that ``written`` made, by table.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The frame as a table in the cluster's shared folder: lineage ends there and lost executors don't matter."""
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``written`` returned, once all that reads them is written; others stay."""
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            jvm = table.sparkSession.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 #: Size up to which a table is sent to all tasks.
@@ -45,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = written(both.where("a != b").distinct(), "edges")
-    labels = written(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")), "labels")
+    labels = before = written(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")), "labels")
     while True:
         near = (
             both.join(labels.select(F.col("id").alias("b"), "component"), "b")
@@ -63,5 +79,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "labels",
         )
         labels = stepped.select("id", "component")
+        discard(before)
+        before = stepped
         if stepped.where("component != old").isEmpty():
+            discard(both)
             return labels

@@ -13,6 +13,7 @@ enough are opened and compared member by member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthend.llm.components import connected_components, sent, written
+from monthend.llm.components import connected_components, discard, sent, written
 from monthend.llm.shingles import shingle_sets
 
 #: Two texts link when 100 * intersection >= PERCENT * union.
@@ -187,24 +188,26 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 
     # Near copies find each other through the most typical holder of their rare tokens, then through any other.
     apart = shared.withColumn("part", F.col("class"))
-    links, parts = None, None
+    found_links = []
     for hub in (F.min(F.struct("own", "class", "part", "n")), F.max(F.struct("class", "part", "n"))):
-        found = written(linked(docs, classes, hub_pairs(apart, hub)), "links")
-        links = found if links is None else links.unionByName(found)
-        parts = connected_components(links)
+        found_links.append(written(linked(docs, classes, hub_pairs(apart, hub)), "links"))
+        parts = connected_components(reduce(DataFrame.unionByName, found_links))
         part = written(
             classes.join(parts.withColumnRenamed("id", "class"), "class", "left").select(
                 "class", F.coalesce("component", "class").alias("part")
             ),
             "parts",
         )
-        apart = written(shared_tokens(shared.join(sent(part), "class"), "part"), "apart")
+        before, apart = apart, written(shared_tokens(shared.join(sent(part), "class"), "part"), "apart")
+        discard(before)
+    discard(shared)
 
     # The token-group matrix settles what is still apart.
     part = part.withColumn("salt", F.pmod(F.xxhash64("class"), F.lit(1 << 20)))
     sizes = part.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("splits"))
     part = written(part.join(sizes, "part").select("class", "part", F.xxhash64("part", F.col("salt") % F.col("splits")).alias("group")), "groups")
     probes = written(group_probes(apart.join(sent(part.select("class", "group")), "class")), "probes")
+    discard(apart)
     rows = written(part.join(probes.select("group").distinct(), "group", "left_semi").select("class", "group"), "members")
     wanted = rows.select("class").unionByName(probes.select(F.col("a").alias("class")))
     sets = written(sets_of(docs, classes, wanted), "sets")
@@ -217,10 +220,12 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         .select("a", "group")
     )
     pairs = opened.join(part.select("group", F.col("class").alias("b")), "group").select("a", "b")
-    links = links.unionByName(written(linked(docs, classes, pairs), "links"))
+    found_links.append(written(linked(docs, classes, pairs), "links"))
+    discard(sets, probes, rows, part)
 
     # Classes carry the smallest document of their component.
-    parts = connected_components(links)
+    parts = connected_components(reduce(DataFrame.unionByName, found_links))
+    discard(*found_links)
     whole = classes.join(parts.withColumnRenamed("id", "class"), "class", "left").select(
         "class", "doc_id", "n_copies", F.coalesce("component", "class").alias("part")
     )

@@ -1,0 +1,26 @@
+from pathlib import Path
+
+from monthend.llm.components import connected_components, discard, written
+from monthend.session import shared_dir
+
+
+def folders(spark):
+    return {p.name for p in Path(shared_dir(spark).removeprefix("file:")).iterdir()}
+
+
+def test_components_of_chains_and_loops_leave_one_table(spark):
+    chain = [(i, i + 1) for i in range(10, 40)]
+    edges = spark.createDataFrame([*chain, (3, 3), (5, 4), (4, 5), (4, 5)], "a long, b long")
+    before = folders(spark)
+    found = connected_components(edges)
+    assert len(folders(spark) - before) == 1
+    assert {tuple(r) for r in found.collect()} == {(i, 10) for i in range(10, 41)} | {(4, 4), (5, 4)}
+
+
+def test_only_own_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    kept = spark.read.parquet(f"{tmp_path}/kept")
+    before = folders(spark)
+    table = written(kept, "table")
+    discard(kept, table, table)
+    assert folders(spark) == before and kept.count() == 3

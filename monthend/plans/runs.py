@@ -332,9 +332,10 @@ def sales_records_ingest(spark: SparkSession, folder: str, out: str | None = Non
     """Load the raw fact with its declared schema, validate, drop reloaded copies,
     write the clean table partitioned by month and the failures to quarantine."""
     root = _out(spark, out, "sales_records_ingest")
-    checked = quality.validated(read_sales_records(spark, folder))
-    clean = quality.drop_reloaded(quality.clean_rows(checked))
-    by_month(clean).write.mode("overwrite").partitionBy("month").parquet(f"{root}/clean")
+    fact = read_sales_records(spark, folder)
+    checked = quality.validated(fact)
+    clean = quality.clean_rows(checked)
+    by_month(clean, months=fact, distinct=True).write.mode("overwrite").partitionBy("month").parquet(f"{root}/clean")
     checked.filter(F.col("reason").isNotNull()).select(
         "record_id", "date_text", "month", "qty", "indicator", "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine")

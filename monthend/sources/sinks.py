@@ -151,13 +151,36 @@ def stamp_load(status: DataFrame, at: dt.datetime | str) -> DataFrame:
     return status.withColumn("loaded_at", stamp)
 
 
-def by_month(df: DataFrame) -> DataFrame:
+#: Rows of one month that a task writes at most, on average; few enough to be sorted in memory.
+MONTH_ROWS = 1_000_000
+
+
+def by_month(df: DataFrame, months: DataFrame | None = None, distinct: bool = False, rows: int = MONTH_ROWS) -> DataFrame:
     """The rows brought together by month before a write partitioned by it.
 
-    Spark sizes the tasks by their bytes: small months share one, a large one
-    is split, so the number of files follows the data and not the tasks.
+    A month of more than ``rows`` rows is dealt over several tasks, smaller ones
+    share some, so the number of files follows the data.  With ``distinct``, repeated
+    rows are dropped on the way: equal rows meet in one task, so the rows are shuffled
+    only once.  ``months`` may name a table that has the month of every row of ``df``
+    and is cheaper to count.
     """
-    return df.hint("rebalance", "month")
+    sizes = (df if months is None else months).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    found = sizes.groupBy(F.when(F.col("n") > rows, F.col("month")).alias("month")).agg(F.sum("n").alias("n")).collect()
+    # A small month stays in one task and so in one file, however many tasks there are.
+    tasks = 1 + 16 * sum(r["n"] for r in found if r["month"] is None) // rows
+    large = []
+    for r in found:
+        if r["month"] is not None:
+            large.append((r["month"], tasks, -(-r["n"] // rows)))
+            tasks += large[-1][2]
+    shared = large[0][1] if large else tasks
+    split = df.sparkSession.createDataFrame(large, "month string, _first int, _tasks int")
+    task = F.coalesce(
+        F.col("_first") + F.pmod(F.xxhash64(*df.columns), F.col("_tasks")), F.pmod(F.xxhash64("month"), F.lit(shared))
+    )
+    dealt = df.join(F.broadcast(split), "month", "left").select(*df.columns, task.cast("int").alias("_task"))
+    dealt = dealt.repartitionById(tasks, F.col("_task"))
+    return (dealt.distinct() if distinct else dealt).select(*df.columns)
 
 
 def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:

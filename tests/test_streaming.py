@@ -125,6 +125,27 @@ def test_clean_table_has_few_files_per_month(spark):
     assert len(stored.inputFiles()) == 4
 
 
+def test_repeated_rows_are_dropped_in_the_shuffle_by_month(spark):
+    rows = spark.range(4000).selectExpr("id % 3000 as id", "if(id % 3000 < 2500, '202401', cast(202402 + id % 3 as string)) as month", "0.5D as qty")
+    dealt = by_month(rows.repartition(16), distinct=True, rows=1000)
+    path = tmp_folder()
+    dealt.write.mode("overwrite").partitionBy("month").parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("id").distinct().count() == 3000
+    # The large month is split, each small one is a single file.
+    files = [f.split("month=")[1][:6] for f in stored.inputFiles()]
+    assert {m: files.count(m) for m in files} == {"202401": 4, "202402": 1, "202403": 1, "202404": 1}
+
+
+def test_ingest_shuffles_whole_rows_once(spark, odd):
+    fact = read_sales_records(spark, odd)
+    clean = by_month(quality.clean_rows(quality.validated(fact)), months=fact, distinct=True)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(shuffled) == 1
+    assert normalise(clean.collect()) == normalise(quality.clean_records(fact).collect())
+
+
 @pytest.mark.parametrize(
     "job", [jobs.stream_validated_ingest, jobs.stream_month_to_date_actuals, jobs.stream_daily_totals_with_lateness]
 )

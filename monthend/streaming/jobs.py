@@ -103,22 +103,21 @@ def same_months(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
-    """Validate one micro-batch, quarantine its failures, append its new clean rows."""
-    spark = batch.sparkSession
-    checked = quality.validated(batch).persist()
-    try:
-        bad = checked.filter(F.col("reason").isNotNull()).select(
-            "record_id", "date_text", "month", "qty", "indicator", "reason"
-        )
-        replace_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_path, ["batch_id"])
-        clean = quality.drop_reloaded(quality.clean_rows(checked))
-        existing = written_or_none(spark, clean_path, clean.schema)
-        if existing is not None:
-            known = same_months(existing, quality.clean_rows(checked)).select("month", "record_id")
-            clean = clean.join(known, ["month", "record_id"], "left_anti")
-        by_month(clean).write.mode("append").partitionBy("month").parquet(clean_path)
-    finally:
-        checked.unpersist()
+    """Validate one micro-batch, quarantine its failures, append its new clean rows.
+
+    The batch is read again for each step: its files cost less to read than a copy of all rows to keep.
+    """
+    checked = quality.validated(batch)
+    bad = checked.filter(F.col("reason").isNotNull()).select(
+        "record_id", "date_text", "month", "qty", "indicator", "reason"
+    )
+    replace_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_path, ["batch_id"])
+    clean = quality.clean_rows(checked)
+    existing = written_or_none(batch.sparkSession, clean_path, clean.schema)
+    if existing is not None:
+        known = same_months(existing, clean).select("month", "record_id")
+        clean = clean.join(known, ["month", "record_id"], "left_anti")
+    by_month(clean, months=batch, distinct=True).write.mode("append").partitionBy("month").parquet(clean_path)
 
 
 def run_validated_ingest(stream: DataFrame, root: str, available_now: bool = True):
